@@ -26,16 +26,19 @@ def keep_latest(
     order: Sequence[str | Column],
     columns: Sequence[str] | None = None,
     keep_latest_non_null: Sequence[str] = (),
+    lowest: bool = False,
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
     ``columns`` are the output columns (default: all of ``df``). A column in
     ``keep_latest_non_null`` takes its value from the latest row in which it
-    is not NULL, instead of from the winning row.
+    is not NULL, instead of from the winning row. With ``lowest`` the row
+    with the smallest ``order`` tuple wins instead.
     """
     columns = list(columns or df.columns)
     ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in columns]), ordering).alias(_ROW)]
+    pick = F.min_by if lowest else F.max_by
+    aggs = [pick(F.struct(*[F.col(c) for c in columns]), ordering).alias(_ROW)]
     for c in keep_latest_non_null:
         aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"__nn_{c}"))
     out = df.groupBy(*keys).agg(*aggs)
