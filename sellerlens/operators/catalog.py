@@ -65,3 +65,59 @@ def product_commission(commissions: DataFrame, cards: DataFrame) -> DataFrame:
     products = latest_card(cards).where(F.col("nm_id").isNotNull()).select("nm_id", "subject_name")
     rates = commissions.drop("response_id")
     return rates.join(products, "subject_name", "inner").select(*PRODUCT_COMMISSION_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# The same views in plain SQL over the landed tables (DuckDB dialect).
+# --------------------------------------------------------------------------
+
+def _cards_sql() -> str:
+    from sellerlens.operators.loaders import STORED_CARDS_SQL
+
+    return f"nmids_list AS ({STORED_CARDS_SQL})"
+
+
+LATEST_CARD_BY_BARCODE_SQL = f"""
+WITH {_cards_sql()}
+SELECT nm_id, subject_id, subject_name, vendor_code, brand, title, barcode, tech_size, length, width, height
+FROM nmids_list
+QUALIFY row_number() OVER (PARTITION BY barcode, nm_id ORDER BY updated_at DESC NULLS FIRST, chrt_id DESC NULLS LAST) = 1
+"""
+
+LATEST_CARD_SQL = f"""
+WITH {_cards_sql()}
+SELECT nm_id, subject_id, subject_name, vendor_code, brand, title, length, width, height
+FROM nmids_list
+QUALIFY row_number() OVER (PARTITION BY nm_id ORDER BY updated_at DESC NULLS FIRST, chrt_id DESC NULLS LAST) = 1
+"""
+
+PRODUCT_VOLUME_SQL = f"""
+WITH {_cards_sql()},
+per_barcode AS (
+  SELECT * FROM nmids_list
+  QUALIFY row_number() OVER (PARTITION BY barcode ORDER BY updated_at DESC NULLS FIRST, chrt_id DESC NULLS LAST,
+                                                           nm_id DESC NULLS LAST) = 1
+)
+SELECT nm_id, avg(length) * avg(width) * avg(height) / 1000.0 AS total_volume_by_item,
+       avg(length) * avg(width) * avg(height) / 1000.0 - 1.0 AS volume_add_liter
+FROM per_barcode GROUP BY nm_id
+"""
+
+
+def _product_commission_sql() -> str:
+    from sellerlens.operators.loaders import STORED_COMMISSIONS_SQL
+
+    return f"""
+WITH {_cards_sql()}, tariffs_commission AS ({STORED_COMMISSIONS_SQL}),
+latest AS (
+  SELECT nm_id, subject_name FROM nmids_list
+  QUALIFY row_number() OVER (PARTITION BY nm_id ORDER BY updated_at DESC NULLS FIRST, chrt_id DESC NULLS LAST) = 1
+)
+SELECT c.upload_at, c.kgvp_marketplace, c.kgvp_supplier, c.kgvp_supplier_express, c.paid_storage_kgvp,
+       c.parent_id, c.parent_name, c.subject_id, c.subject_name, l.nm_id
+FROM tariffs_commission c JOIN latest l ON c.subject_name = l.subject_name
+WHERE l.nm_id IS NOT NULL
+"""
+
+
+PRODUCT_COMMISSION_SQL = _product_commission_sql()

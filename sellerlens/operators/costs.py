@@ -130,3 +130,35 @@ def logistics_daily(logistics: DataFrame, lagged: DataFrame) -> DataFrame:
         "date_on", "sa_article", "nm_id", "all_logistics", "count_sales", "count_return_sales", "count_orders",
         "redemption_percentage",
     )
+
+
+# --------------------------------------------------------------------------
+# The same views in plain SQL over the landed tables (DuckDB dialect).
+# --------------------------------------------------------------------------
+
+def _acceptance_daily_sql() -> str:
+    from sellerlens.operators.loaders import STORED_ACCEPTANCE_SQL
+
+    return f"""
+WITH acceptance_reports AS ({STORED_ACCEPTANCE_SQL})
+SELECT shk_create_date_on, nm_id, CAST(sum(count) AS BIGINT) AS count,
+       CAST(sum(CAST(total AS DECIMAL(38,10))) AS DOUBLE) AS total
+FROM acceptance_reports GROUP BY shk_create_date_on, nm_id
+"""
+
+
+def _storage_daily_sql() -> str:
+    from sellerlens.operators.loaders import STORED_STORAGE_SQL
+
+    return f"""
+WITH paid_storage AS ({STORED_STORAGE_SQL}),
+grouped AS (
+  SELECT date_on, vendor_code AS raw_code, nm_id, CAST(sum(CAST(warehouse_price AS DECIMAL(38,10))) AS DOUBLE) AS summ
+  FROM paid_storage GROUP BY date_on, vendor_code, nm_id
+)
+SELECT date_on, trim(lower(raw_code)) AS vendor_code, nm_id, summ FROM grouped
+"""
+
+
+ACCEPTANCE_DAILY_SQL = _acceptance_daily_sql()
+STORAGE_DAILY_SQL = _storage_daily_sql()

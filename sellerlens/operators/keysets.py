@@ -56,3 +56,31 @@ def backfill_range(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     """One row: one calendar month before the latest stored history day (1 January if none), to ``as_of``."""
     start = F.coalesce(F.add_months(F.max("dt_on"), -1), F.trunc(F.lit(as_of), "year"))
     return history.agg(start.alias("date_from")).select("date_from", F.lit(as_of).alias("date_to"))
+
+
+# --------------------------------------------------------------------------
+# Key sets in plain SQL over the landed tables (DuckDB dialect).
+# --------------------------------------------------------------------------
+
+def _product_universe_sql() -> str:
+    from sellerlens.operators.loaders import STORED_CARDS_SQL, STORED_STOCKS_SQL
+
+    return f"""
+WITH supplier_stocks AS ({STORED_STOCKS_SQL}), nmids_list AS ({STORED_CARDS_SQL})
+SELECT nm_id FROM supplier_stocks UNION SELECT nm_id FROM nmids_list
+"""
+
+
+def _fbs_stock_targets_sql() -> str:
+    from sellerlens.operators.loaders import STORED_CARDS_SQL, STORED_FBS_WAREHOUSES_SQL
+
+    return f"""
+WITH stat_fbs_warehouses AS ({STORED_FBS_WAREHOUSES_SQL}), nmids_list AS ({STORED_CARDS_SQL})
+SELECT w.warehouse_id, b.barcode
+FROM (SELECT DISTINCT warehouse_id FROM stat_fbs_warehouses WHERE warehouse_id IS NOT NULL) w,
+     (SELECT DISTINCT barcode FROM nmids_list WHERE barcode IS NOT NULL) b
+"""
+
+
+PRODUCT_UNIVERSE_SQL = _product_universe_sql()
+FBS_STOCK_TARGETS_SQL = _fbs_stock_targets_sql()

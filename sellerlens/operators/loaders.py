@@ -625,3 +625,183 @@ LOADERS: dict[str, Loader] = {
 }
 
 LOADERS_BY_TABLE: dict[str, Loader] = {loader.table: loader for loader in LOADERS.values()}
+
+
+# --------------------------------------------------------------------------
+# The stored tables restated in plain SQL over the landed tables (DuckDB
+# dialect), as an independent statement of each loader's result.
+# --------------------------------------------------------------------------
+
+STORED_ORDERS_SQL = """
+SELECT arrival_id, date AS date_on, last_change_date AS last_change_date_on, warehouse_name, warehouse_type,
+       country_name, oblast_okrug_name, region_name, supplier_article, nm_id, barcode, category, subject, brand,
+       tech_size, income_id, is_supply, is_realization, total_price, discount_percent, spp, finished_price,
+       price_with_disc, is_cancel, cancel_date AS cancel_date_at, order_type, sticker, g_number, srid
+FROM order_feed
+QUALIFY row_number() OVER (PARTITION BY srid, nm_id ORDER BY arrival_id DESC) = 1
+"""
+
+STORED_SALES_SQL = """
+SELECT arrival_id, date AS date_on, last_change_date AS last_change_date_at, warehouse_name, warehouse_type,
+       country_name, oblast_okrug_name, region_name, supplier_article, nm_id, barcode, category, subject, brand,
+       tech_size, income_id, is_supply, is_realization, total_price, discount_percent, spp, payment_sale_amount,
+       for_pay, finished_price, price_with_disc, sale_id, order_type, sticker, g_number, srid
+FROM sale_feed
+QUALIFY row_number() OVER (PARTITION BY sale_id, srid, nm_id ORDER BY arrival_id DESC) = 1
+"""
+
+STORED_STOCKS_SQL = """
+SELECT arrival_id, CAST(loaded_at AS DATE) AS date_receiving, last_change_date AS last_change_date_at,
+       warehouse_name, supplier_article, nm_id, barcode, quantity, in_way_to_client, in_way_from_client,
+       quantity_full, category, subject, brand, tech_size, price, discount, is_supply, is_realization, sc_code
+FROM stock_feed
+QUALIFY row_number() OVER (PARTITION BY nm_id, barcode, warehouse_name, CAST(loaded_at AS DATE)
+                           ORDER BY arrival_id DESC) = 1
+"""
+
+STORED_STORAGE_SQL = """
+SELECT arrival_id, date AS date_on, log_warehouse_coef, office_id, warehouse, warehouse_coef, gi_id, chrt_id, size,
+       barcode, subject, brand, vendor_code, nm_id, volume, calc_type, warehouse_price, barcodes_count,
+       pallet_place_code, pallet_count, original_date AS original_date_on
+FROM storage_feed
+QUALIFY row_number() OVER (PARTITION BY office_id, gi_id, chrt_id, calc_type, nm_id, date, original_date
+                           ORDER BY arrival_id DESC) = 1
+"""
+
+STORED_ACCEPTANCE_SQL = """
+SELECT arrival_id, income_id, nm_id, shk_create_date AS shk_create_date_on, count,
+       gi_create_date AS gi_create_date_on, subject_name, total
+FROM acceptance_feed
+QUALIFY row_number() OVER (PARTITION BY income_id, nm_id, shk_create_date ORDER BY arrival_id DESC) = 1
+"""
+
+STORED_AD_COSTS_SQL = r"""
+WITH parts AS (
+  SELECT *,
+         regexp_matches(trim(upd_time), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$') AS ok,
+         regexp_extract(trim(upd_time), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$', 1)
+           || ' ' ||
+         regexp_extract(trim(upd_time), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$', 2)
+           AS local_text,
+         regexp_extract(trim(upd_time), '(Z|[+-]\d{2}:\d{2})$', 1) AS zone
+  FROM ad_cost_feed
+), typed AS (
+  SELECT *,
+         CASE WHEN ok THEN
+           try_cast(local_text AS TIMESTAMP)
+           - to_minutes(CASE WHEN zone IN ('', 'Z') THEN 0
+                             ELSE (CASE WHEN zone LIKE '-%' THEN -1 ELSE 1 END)
+                                  * (CAST(substr(zone, 2, 2) AS INT) * 60 + CAST(substr(zone, 5, 2) AS INT)) END)
+         END AS upd_time_at
+  FROM parts
+)
+SELECT arrival_id, upd_num, upd_time_at, upd_sum, advert_id, camp_name, advert_type, payment_type, advert_status
+FROM typed
+WHERE upd_time_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY advert_id, upd_time_at, upd_num, payment_type ORDER BY arrival_id DESC) = 1
+"""
+
+STORED_CARDS_SQL = """
+WITH sized AS (
+  SELECT *, unnest(sizes) AS size, generate_subscripts(sizes, 1) AS size_pos FROM card_feed
+)
+SELECT arrival_id, nm_id, imt_id, nm_uuid, subject_id, subject_name, vendor_code, brand, title,
+       size.skus[1] AS barcode, size.chrt_id AS chrt_id, size.tech_size AS tech_size,
+       size.market_size AS market_size, dimensions.length AS length, dimensions.width AS width,
+       dimensions.height AS height, created_at, updated_at
+FROM sized
+QUALIFY row_number() OVER (PARTITION BY nm_id, size.chrt_id ORDER BY arrival_id DESC, size_pos DESC) = 1
+"""
+
+STORED_FUNNEL_SQL = """
+WITH days AS (
+  SELECT arrival_id, nm_id, imt_name, vendor_code, unnest(history) AS d, generate_subscripts(history, 1) AS day_pos
+  FROM funnel_feed
+)
+SELECT arrival_id, nm_id, imt_name, vendor_code, d.dt AS dt_on, d.open_card_count AS open_card_count,
+       d.add_to_cart_count AS add_to_cart_count, d.orders_count AS orders_count, d.orders_sum_rub AS orders_sum_rub,
+       d.buyouts_count AS buyouts_count, d.buyouts_sum_rub AS buyouts_sum_rub, d.buyout_percent AS buyout_percent,
+       d.add_to_cart_conversion AS add_to_cart_conversion, d.cart_to_order_conversion AS cart_to_order_conversion
+FROM days
+QUALIFY row_number() OVER (PARTITION BY nm_id, d.dt ORDER BY arrival_id DESC, day_pos DESC) = 1
+"""
+
+
+def _landed_records_sql(feed: str, path: str) -> str:
+    """Envelope elements of one landed feed, one row per element with its 0-based position."""
+    return f"""
+    SELECT response_id, loaded_at, request, pos - 1 AS position, rec
+    FROM (
+      SELECT response_id, loaded_at, request,
+             unnest(CAST(json_extract(body, '{path}') AS JSON[])) AS rec,
+             generate_subscripts(CAST(json_extract(body, '{path}') AS JSON[]), 1) AS pos
+      FROM (SELECT * FROM landed_responses WHERE feed = '{feed}' AND json_valid(body)
+            QUALIFY row_number() OVER (PARTITION BY response_id) = 1)
+      WHERE json_type(json_extract(body, '{path}')) = 'ARRAY'
+    )
+    """
+
+
+STORED_FBS_STOCKS_SQL = f"""
+SELECT response_id, CAST(loaded_at AS DATE) AS date_on,
+       TRY_CAST(json_extract_string(request, '$.warehouseId') AS BIGINT) AS warehouse_id,
+       TRY_CAST(json_extract_string(rec, '$.amount') AS INT) AS amount,
+       json_extract_string(rec, '$.sku') AS sku
+FROM ({_landed_records_sql('fbs_stocks', '$.stocks')})
+QUALIFY row_number() OVER (
+  PARTITION BY json_extract_string(rec, '$.sku'), CAST(loaded_at AS DATE),
+               TRY_CAST(json_extract_string(request, '$.warehouseId') AS BIGINT)
+  ORDER BY response_id DESC, position DESC) = 1
+"""
+
+STORED_FBS_WAREHOUSES_SQL = f"""
+SELECT response_id, name, office_id, warehouse_id, cargo_type, delivery_type FROM (
+  SELECT response_id, position,
+         json_extract_string(rec, '$.name') AS name,
+         TRY_CAST(json_extract_string(rec, '$.officeId') AS BIGINT) AS office_id,
+         TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS warehouse_id,
+         TRY_CAST(json_extract_string(rec, '$.cargoType') AS INT) AS cargo_type,
+         TRY_CAST(json_extract_string(rec, '$.deliveryType') AS INT) AS delivery_type
+  FROM ({_landed_records_sql('fbs_warehouses', '$')})
+)
+QUALIFY row_number() OVER (PARTITION BY warehouse_id, delivery_type, cargo_type, office_id
+                           ORDER BY response_id DESC, position DESC) = 1
+"""
+
+_DECIMAL_COMMA_SQL = (
+    "coalesce(CASE WHEN regexp_matches(trim(replace(json_extract_string(rec, '$.{0}'), ',', '.')), "
+    r"'^[+-]?(\d+(\.\d*)?|\.\d+)$') "
+    "THEN TRY_CAST(trim(replace(json_extract_string(rec, '$.{0}'), ',', '.')) AS DOUBLE) END, 0.0) AS {1}"
+)
+
+STORED_BOX_TARIFFS_SQL = f"""
+SELECT response_id, upload_at, warehouse_name, box_delivery_and_storage_expr, box_delivery_base,
+       box_delivery_liter, box_storage_base, box_storage_liter FROM (
+  SELECT response_id, position, CAST(loaded_at AS DATE) AS upload_at,
+         json_extract_string(rec, '$.warehouseName') AS warehouse_name,
+         {_DECIMAL_COMMA_SQL.format('boxDeliveryAndStorageExpr', 'box_delivery_and_storage_expr')},
+         {_DECIMAL_COMMA_SQL.format('boxDeliveryBase', 'box_delivery_base')},
+         {_DECIMAL_COMMA_SQL.format('boxDeliveryLiter', 'box_delivery_liter')},
+         {_DECIMAL_COMMA_SQL.format('boxStorageBase', 'box_storage_base')},
+         {_DECIMAL_COMMA_SQL.format('boxStorageLiter', 'box_storage_liter')}
+  FROM ({_landed_records_sql('box_tariffs', '$.response.data.warehouseList')})
+)
+QUALIFY row_number() OVER (PARTITION BY warehouse_name, upload_at ORDER BY response_id DESC, position DESC) = 1
+"""
+
+STORED_COMMISSIONS_SQL = f"""
+SELECT response_id, upload_at, kgvp_marketplace, kgvp_supplier, kgvp_supplier_express, paid_storage_kgvp,
+       parent_id, parent_name, subject_id, subject_name FROM (
+  SELECT response_id, position, CAST(loaded_at AS DATE) AS upload_at,
+         TRY_CAST(json_extract_string(rec, '$.kgvpMarketplace') AS DOUBLE) AS kgvp_marketplace,
+         TRY_CAST(json_extract_string(rec, '$.kgvpSupplier') AS DOUBLE) AS kgvp_supplier,
+         TRY_CAST(json_extract_string(rec, '$.kgvpSupplierExpress') AS DOUBLE) AS kgvp_supplier_express,
+         TRY_CAST(json_extract_string(rec, '$.paidStorageKgvp') AS DOUBLE) AS paid_storage_kgvp,
+         TRY_CAST(json_extract_string(rec, '$.parentID') AS INT) AS parent_id,
+         json_extract_string(rec, '$.parentName') AS parent_name,
+         TRY_CAST(json_extract_string(rec, '$.subjectID') AS INT) AS subject_id,
+         json_extract_string(rec, '$.subjectName') AS subject_name
+  FROM ({_landed_records_sql('commissions', '$.report')})
+)
+QUALIFY row_number() OVER (PARTITION BY parent_id, subject_id, upload_at ORDER BY response_id DESC, position DESC) = 1
+"""

@@ -171,3 +171,98 @@ def redemption_rolling(outcomes: DataFrame, days: int = 14) -> DataFrame:
         "date_on", "nm_id",
         F.when(F.col("s") == 0, F.lit(0.0)).otherwise(ratio).alias("redemption_percentage"),
     )
+
+
+# --------------------------------------------------------------------------
+# The same views in plain SQL over the landed tables (DuckDB dialect).
+# --------------------------------------------------------------------------
+
+def _stored_tables_sql() -> str:
+    from sellerlens.operators.loaders import STORED_ORDERS_SQL, STORED_SALES_SQL
+
+    return f"supplier_orders AS ({STORED_ORDERS_SQL}), supplier_sales AS ({STORED_SALES_SQL})"
+
+
+_ORDER_OUTCOMES_BODY = """
+o AS (SELECT * FROM supplier_orders
+      QUALIFY row_number() OVER (PARTITION BY srid ORDER BY last_change_date_on DESC NULLS FIRST,
+                                                            arrival_id DESC) = 1),
+s AS (SELECT * FROM supplier_sales WHERE sale_id LIKE 'S%'
+      QUALIFY row_number() OVER (PARTITION BY sale_id, srid ORDER BY last_change_date_at DESC NULLS FIRST,
+                                                                     arrival_id DESC) = 1),
+r AS (SELECT * FROM supplier_sales WHERE sale_id LIKE 'R%'
+      QUALIFY row_number() OVER (PARTITION BY sale_id, srid ORDER BY last_change_date_at DESC NULLS FIRST,
+                                                                     arrival_id DESC) = 1),
+sums AS (
+  SELECT CAST(o.date_on AS DATE) AS date_on, o.nm_id,
+         count(o.srid) AS count_orders,
+         sum(CAST(o.price_with_disc AS DECIMAL(38,10))) AS sum_orders,
+         count(CASE WHEN o.is_cancel THEN o.srid END) AS count_cancel_orders,
+         sum(CASE WHEN o.is_cancel THEN CAST(o.price_with_disc AS DECIMAL(38,10)) ELSE 0 END) AS sum_cancel_orders,
+         count(s.srid) AS count_sales,
+         coalesce(sum(CAST(s.price_with_disc AS DECIMAL(38,10))), 0) AS sum_sales,
+         count(r.srid) AS count_return_sales,
+         coalesce(sum(CAST(r.price_with_disc AS DECIMAL(38,10))), 0) AS sum_return_sales,
+         sum(CAST(o.finished_price AS DECIMAL(38,10))) AS sum_orders_after_spp,
+         sum(CAST(coalesce(s.finished_price, 0) AS DECIMAL(38,10))
+             - CAST(coalesce(r.finished_price, 0) AS DECIMAL(38,10))) AS sum_sales_after_spp
+  FROM o LEFT JOIN s ON o.srid = s.srid LEFT JOIN r ON o.srid = r.srid
+  GROUP BY CAST(o.date_on AS DATE), o.nm_id
+)
+"""
+
+_ORDER_OUTCOMES_SELECT = """
+SELECT date_on, nm_id, count_orders, CAST(sum_orders AS DOUBLE) AS sum_orders, count_cancel_orders,
+       CAST(sum_cancel_orders AS DOUBLE) AS sum_cancel_orders, count_sales, CAST(sum_sales AS DOUBLE) AS sum_sales,
+       count_return_sales, CAST(sum_return_sales AS DOUBLE) AS sum_return_sales,
+       count_orders - count_sales - count_cancel_orders AS count_item_in_way,
+       CAST(sum_orders - sum_sales - sum_cancel_orders AS DOUBLE) AS sum_item_in_way,
+       CAST(sum_orders_after_spp AS DOUBLE) AS sum_orders_after_spp,
+       CAST(sum_sales_after_spp AS DOUBLE) AS sum_sales_after_spp
+FROM sums
+"""
+
+ORDER_OUTCOMES_SQL = f"WITH {_stored_tables_sql()}, {_ORDER_OUTCOMES_BODY} {_ORDER_OUTCOMES_SELECT}"
+
+_WAREHOUSE_OUTCOMES_BODY = """
+wo AS (
+  SELECT CAST(o.date_on AS DATE) AS date, trim(lower(o.supplier_article)) AS supplierarticle, o.nm_id,
+         o.warehouse_name, o.warehouse_type,
+         count(DISTINCT o.srid) AS count_orders,
+         count(DISTINCT CASE WHEN o.is_cancel THEN o.srid END) AS count_cancel_orders,
+         count(DISTINCT CASE WHEN s.srid IS NOT NULL THEN o.srid END) AS count_sales,
+         count(DISTINCT CASE WHEN s.sale_id LIKE 'R%' THEN o.srid END) AS count_return_sales
+  FROM supplier_orders o LEFT JOIN supplier_sales s ON o.srid = s.srid
+  WHERE o.date_on >= TIMESTAMP '2024-08-01 00:00:00'
+  GROUP BY CAST(o.date_on AS DATE), trim(lower(o.supplier_article)), o.nm_id, o.warehouse_name, o.warehouse_type
+)
+"""
+
+WAREHOUSE_OUTCOMES_SQL = f"WITH {_stored_tables_sql()}, {_WAREHOUSE_OUTCOMES_BODY} SELECT * FROM wo"
+
+REDEMPTION_LAGGED_SQL = f"""
+WITH {_stored_tables_sql()}, {_WAREHOUSE_OUTCOMES_BODY}
+SELECT nm_id,
+       CASE WHEN sum(count_orders) = 0 THEN NULL
+            ELSE CAST(sum(count_sales) - sum(count_return_sales) AS DOUBLE) / CAST(sum(count_orders) AS DOUBLE)
+       END AS redemption_percentage
+FROM wo
+WHERE date BETWEEN DATE '2024-09-11' - INTERVAL 37 DAY AND DATE '2024-09-11' - INTERVAL 7 DAY
+GROUP BY nm_id
+"""
+
+# Written as the self-join on the date range that the window replaces;
+# rounding half up to 3 places is done in exact integer arithmetic.
+REDEMPTION_ROLLING_SQL = f"""
+WITH {_stored_tables_sql()}, {_ORDER_OUTCOMES_BODY}, oo AS ({_ORDER_OUTCOMES_SELECT}),
+framed AS (
+  SELECT d.date_on, d.nm_id, sum(s.count_sales) AS s, sum(s.count_sales) + sum(s.count_cancel_orders) AS t
+  FROM oo d JOIN oo s
+    ON s.nm_id = d.nm_id AND s.date_on BETWEEN d.date_on - INTERVAL 14 DAY AND d.date_on AND s.count_orders > 0
+  WHERE d.nm_id IS NOT NULL
+  GROUP BY d.date_on, d.nm_id
+)
+SELECT date_on, nm_id,
+       CASE WHEN s = 0 THEN 0.0 ELSE CAST((2000 * s + t) // (2 * t) AS DOUBLE) / 1000 END AS redemption_percentage
+FROM framed
+"""

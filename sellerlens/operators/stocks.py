@@ -31,3 +31,37 @@ def fbs_stocks_daily(fbs_stocks: DataFrame, cards_by_barcode: DataFrame) -> Data
         .groupBy("date_on", "nm_id")
         .agg(F.sum("amount").cast("bigint").alias("quantity"))
     )
+
+
+# --------------------------------------------------------------------------
+# The same views in plain SQL over the landed tables (DuckDB dialect).
+# --------------------------------------------------------------------------
+
+def _stocks_daily_sql() -> str:
+    from sellerlens.operators.loaders import STORED_STOCKS_SQL
+
+    return f"""
+WITH supplier_stocks AS ({STORED_STOCKS_SQL})
+SELECT date_receiving, nm_id, CAST(sum(quantity) AS BIGINT) AS summ,
+       CAST(sum(in_way_to_client) AS BIGINT) AS in_way_to_client,
+       CAST(sum(in_way_from_client) AS BIGINT) AS in_way_from_client,
+       CAST(sum(quantity_full) AS BIGINT) AS quantity_full
+FROM supplier_stocks GROUP BY date_receiving, nm_id
+"""
+
+
+def _fbs_stocks_daily_sql() -> str:
+    from sellerlens.operators.catalog import LATEST_CARD_BY_BARCODE_SQL
+    from sellerlens.operators.loaders import STORED_FBS_STOCKS_SQL
+
+    return f"""
+WITH stat_stocks_fbs AS ({STORED_FBS_STOCKS_SQL}), owners AS ({LATEST_CARD_BY_BARCODE_SQL})
+SELECT f.date_on, o.nm_id, CAST(sum(f.amount) AS BIGINT) AS quantity
+FROM stat_stocks_fbs f LEFT JOIN owners o ON f.sku = o.barcode
+WHERE f.amount > 0
+GROUP BY f.date_on, o.nm_id
+"""
+
+
+STOCKS_DAILY_SQL = _stocks_daily_sql()
+FBS_STOCKS_DAILY_SQL = _fbs_stocks_daily_sql()

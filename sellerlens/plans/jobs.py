@@ -310,3 +310,48 @@ def stock_summary(spark, data_dir, **filters):
 
 def stock_by_article(spark, data_dir, **filters):
     return reports.stock_by_article(_slice(spark, data_dir, **filters))
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[TableStore, str]:
+    run = new_run_folder(spark, label)
+    return TableStore(spark, f"{run}/store"), f"{run}/checkpoints"
+
+
+def stream_order_merge(spark, data_dir, max_files_per_trigger: int | None = None):
+    """Stream the landed order files into the stored orders table (catch-up run)."""
+    from sellerlens.streaming.merge import stream_merge
+
+    ensure_utc(spark)
+    store, checkpoints = _stream_folders(spark, "stream_order_merge")
+    return stream_merge(spark, data_dir, "load_orders", store, f"{checkpoints}/order_feed",
+                        glob="order_feed.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_ad_stats_merge(spark, data_dir, max_files_per_trigger: int | None = None):
+    """Stream the landed ad statistics into the stored ad-stats table (catch-up run)."""
+    from sellerlens.streaming.merge import stream_merge
+
+    ensure_utc(spark)
+    store, checkpoints = _stream_folders(spark, "stream_ad_stats_merge")
+    return stream_merge(spark, data_dir, "load_ad_stats", store, f"{checkpoints}/ad_stat_feed",
+                        glob="ad_stat_feed.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
+def incremental_refresh(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
+    """Stream every landed feed into its stored tables, then republish the mart."""
+    from sellerlens.sources.schemas import FEED_NAMES
+    from sellerlens.streaming.merge import incremental_refresh as _incremental_refresh
+
+    ensure_utc(spark)
+    store, checkpoints = _stream_folders(spark, "incremental_refresh")
+    sources = {feed: (data_dir, f"{feed}.parquet") for feed in FEED_NAMES}
+    return _incremental_refresh(spark, sources, store, checkpoints, as_of)
+
+
+def seller_dashboard(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, **filters):
+    """The whole report page for one filter choice, as one long frame (section, item, label, value)."""
+    from sellerlens.plans.dashboard import dashboard_long
+
+    return dashboard_long(product_day_mart(spark, data_dir, as_of), **filters)

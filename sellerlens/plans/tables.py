@@ -51,8 +51,28 @@ class Tables:
         return self._cache[table]
 
 
+def quarantine_table(loader: Loader) -> str:
+    return f"{loader.table}__rejected"
+
+
+def write_quarantine(store: TableStore, loader: Loader, batch: DataFrame) -> None:
+    """Add the rows ``loader`` rejects from ``batch``, with their reason, to its quarantine table."""
+    if loader.rejects is None:
+        return
+    rejected = loader.rejects(batch)
+    previous = store.read(quarantine_table(loader))
+    if previous is not None:
+        rejected = previous.unionByName(rejected).distinct()
+    store.write(quarantine_table(loader), rejected)
+
+
 def load_into_store(spark: SparkSession, data_dir: str, loader: Loader, store: TableStore) -> DataFrame:
-    """Merge the landed feed into the stored table and publish the new version atomically."""
+    """Merge the landed feed into the stored table and publish the new version atomically.
+
+    Rejected input rows go to the loader's quarantine table with their reason.
+    """
+    landed = landed_input(spark, data_dir, loader)
     stored = store.read(loader.table)
-    merged = merge_batch(loader, landed_input(spark, data_dir, loader), stored)
-    return store.write(loader.table, merged)
+    written = store.write(loader.table, merge_batch(loader, landed, stored))
+    write_quarantine(store, loader, landed)
+    return written

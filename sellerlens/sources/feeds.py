@@ -17,17 +17,24 @@ def read_feed_table(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def stream_feed_table(
-    spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    feed: str,
+    max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """A landed feed read as a stream of files.
 
-    ``path`` is a folder (or glob) that receives new Parquet files of one feed
-    as they land. Files are taken in modification order, oldest first, so
-    micro-batches follow arrival order.
+    ``path`` is a folder that receives new Parquet files of one feed as they
+    land; ``glob`` optionally restricts the file names taken from it. Files
+    are taken in modification order, oldest first, so micro-batches follow
+    arrival order.
     """
     reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
