@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep their stored tables and streaming checkpoints below it, so that
     every executor can read what another one wrote.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        jdir = spark.sparkContext.getCheckpointDir()
-        root = jdir if jdir else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for stored tables and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder for stored tables and checkpoints"
+            )
+        # A single-machine session has no shared folder to name; a scratch one will do.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sellerlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
