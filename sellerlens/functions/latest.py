@@ -1,10 +1,12 @@
 """Keep the latest row per key: the core of every merge.
 
-The latest row is chosen with a grouped ``max_by`` over an ordering struct
-instead of a ``row_number`` window. Grouping aggregates partially on the map
-side, so a hot key (one product or one repeated record making up a third of
-a batch) is already collapsed to one row per task before the shuffle; a
-window would send every copy of that key to one task and sort them there.
+The latest row is the first by a ``row_number`` window filtered to rank 1.
+Spark plans this as a window group limit: each task keeps only its own top
+row per key before the shuffle, so a hot key (one product or one repeated
+record making up a third of a batch) arrives at the reducer as one row per
+task, not as every copy. Unlike an aggregate over a struct of all columns,
+the window lets the optimizer prune every column a caller does not use,
+down to the Parquet scan.
 
 Grouping keys compare NULL equal to NULL, which is the merge rule of every
 stored table.
@@ -14,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW = "__row"
+_RANK = "__rank"
 
 
 def keep_latest(
@@ -36,17 +38,20 @@ def keep_latest(
     with the smallest ``order`` tuple wins instead.
     """
     columns = list(columns or df.columns)
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    pick = F.min_by if lowest else F.max_by
-    aggs = [pick(F.struct(*[F.col(c) for c in columns]), ordering).alias(_ROW)]
-    for c in keep_latest_non_null:
-        aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordering)).alias(f"__nn_{c}"))
-    out = df.groupBy(*keys).agg(*aggs)
-    return out.select(
-        *[
-            (F.col(f"__nn_{c}") if c in keep_latest_non_null else F.col(f"{_ROW}.{c}")).alias(c)
-            for c in columns
-        ]
+    ordering = [F.col(o) if isinstance(o, str) else o for o in order]
+    if lowest:
+        sort = [o.asc_nulls_first() for o in ordering]
+    else:
+        sort = [o.desc_nulls_last() for o in ordering]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    ranked = df.withColumn(_RANK, F.row_number().over(w))
+    if keep_latest_non_null:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = ranked.withColumns(
+            {f"__nn_{c}": F.first(F.col(c), ignorenulls=True).over(whole) for c in keep_latest_non_null}
+        )
+    return ranked.where(F.col(_RANK) == 1).select(
+        *[(F.col(f"__nn_{c}") if c in keep_latest_non_null else F.col(c)).alias(c) for c in columns]
     )
 
 
