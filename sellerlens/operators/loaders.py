@@ -434,8 +434,10 @@ AD_STAT_COLUMNS = _cols(
     "avg_position int, advert_id bigint, canceled int"
 )
 
-_INTEGRAL_TEXT = r"^\s*[+-]?\d+(\.0*)?\s*$"
-_NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# Patterns used inside SQL text, written without backslashes (SQL string
+# literals would consume them).
+_INTEGRAL_TEXT = "^ *[+-]?[0-9]+([.]0*)? *$"
+_NUMBER_TEXT = "^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def _kind(x: str) -> str:
