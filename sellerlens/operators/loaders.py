@@ -26,7 +26,7 @@ from sellerlens.functions.columns import (
     decimal_comma_to_double,
     parse_iso_utc,
 )
-from sellerlens.sources.archives import read_zipped_csv
+from sellerlens.sources.archives import read_csv_lines
 from sellerlens.sources.landed import read_feed_variant
 
 
@@ -234,60 +234,51 @@ HISTORY_COLUMNS = (
 )
 
 
-def _history_lines(cells: DataFrame) -> DataFrame:
-    """Long cells back to one row per CSV line, with presence flags per field."""
+def _typed_history(archives: DataFrame) -> DataFrame:
+    """Each CSV line typed field by field, with the first reason to drop it (NULL to keep).
+
+    The cells are first lifted into one column per field, so each cell is
+    looked up once and the typing below works on plain columns.
+    """
     fields = ["nmID", "dt", *HISTORY_INT_FIELDS, *HISTORY_DOUBLE_FIELDS]
-    aggs = []
-    for f in fields:
-        aggs.append(F.max(F.col("field") == f).alias(f"has_{f}"))
-        aggs.append(F.max(F.when(F.col("field") == f, F.col("value"))).alias(f"val_{f}"))
-    return cells.groupBy("archive_id", "line_no").agg(*aggs)
+    lifted = read_csv_lines(archives).select(
+        "archive_id", "line_no",
+        *[(F.array_position(F.col("fields"), f) > 0).alias(f"has_{f}") for f in fields],
+        *[F.trim(F.get(F.col("cells"), (F.array_position(F.col("fields"), f) - 1).cast("int"))).alias(f"val_{f}")
+          for f in fields],
+    )
+    out: list[Column] = [F.col("archive_id"), F.col("line_no")]
+    problems: list[tuple[str, str]] = [("nm_id", "nmID is not an integer"), ("dt_on", "dt is not a date")]
 
+    nm = F.col("val_nmID")
+    out.append(F.when(F.coalesce(nm.rlike(INTEGER_LITERAL), F.lit(False)), nm.try_cast("bigint")).alias("nm_id"))
+    day = F.col("val_dt")
+    out.append(F.when(F.coalesce(day.rlike(ISO_DATE), F.lit(False)), day.try_cast("date")).alias("dt_on"))
 
-def _typed_history(cells: DataFrame) -> DataFrame:
-    lines = _history_lines(cells)
-    problems: list[Column] = []
-    out: list[Column] = [F.col("archive_id"), F.col("line_no")]
+    for field, (name, typ) in [*HISTORY_INT_FIELDS.items(), *[(f, (n, "double")) for f, n in HISTORY_DOUBLE_FIELDS.items()]]:
+        present, text = F.col(f"has_{field}"), F.col(f"val_{field}")
+        numeric = F.coalesce(text.rlike(DECIMAL_NUMBER), F.lit(False))
+        # Fractions in integer metrics are truncated toward zero: 12.7 gives 12.
+        cast = text.try_cast("double") if typ == "double" else text.try_cast("decimal(38,10)").try_cast(typ)
+        out.append(F.when(~present, F.lit(0).cast(typ)).when(numeric, cast).alias(name))
+        problems.append((name, f"{field} is not a number"))
 
-    nm = F.trim(F.col("val_nmID"))
-    nm_ok = F.coalesce(nm.rlike(INTEGER_LITERAL), F.lit(False))
-    out.append(F.when(nm_ok, nm.try_cast("bigint")).alias("nm_id"))
-    problems.append(F.when(~nm_ok | nm.try_cast("bigint").isNull(), F.lit("nmID is not an integer")))
-
-    dt = F.trim(F.col("val_dt"))
-    dt_ok = F.coalesce(dt.rlike(ISO_DATE), F.lit(False))
-    out.append(F.when(dt_ok, dt.try_cast("date")).alias("dt_on"))
-    problems.append(F.when(~dt_ok | dt.try_cast("date").isNull(), F.lit("dt is not a date")))
-
-    def number(field: str) -> tuple[Column, Column]:
-        text = F.trim(F.col(f"val_{field}"))
-        present = F.coalesce(F.col(f"has_{field}"), F.lit(False))
-        ok = F.coalesce(text.rlike(DECIMAL_NUMBER), F.lit(False))
-        bad = present & ~ok
-        return present, text, bad
-
-    for field, (name, typ) in HISTORY_INT_FIELDS.items():
-        present, text, bad = number(field)
-        # Fractions are truncated toward zero: 12.7 gives 12.
-        value = text.try_cast("decimal(38,10)").try_cast(typ)
-        out.append(F.when(~present, F.lit(0).cast(typ)).otherwise(value).alias(name))
-        problems.append(F.when(bad | (present & value.isNull()), F.lit(f"{field} is not a number")))
-    for field, name in HISTORY_DOUBLE_FIELDS.items():
-        present, text, bad = number(field)
-        value = text.try_cast("double")
-        out.append(F.when(~present, F.lit(0.0)).otherwise(value).alias(name))
-        problems.append(F.when(bad | (present & value.isNull()), F.lit(f"{field} is not a number")))
-
-    return lines.select(*out, F.coalesce(*problems).alias("reason"))
+    typed = lifted.select(*out)
+    reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(msg)) for c, msg in problems])
+    return typed.withColumn("reason", reason)
 
 
 def prepare_funnel_history(archives: DataFrame) -> DataFrame:
-    typed = _typed_history(read_zipped_csv(archives))
-    return typed.where(F.col("reason").isNull()).select(*HISTORY_COLUMNS, "line_no")
+    typed = _typed_history(archives)
+    # Kept lines are emitted through a generator rather than a filter: a
+    # filter on the reason would be pushed below the typing and repeat every
+    # cast inside its condition.
+    kept = F.when(F.col("reason").isNull(), F.array(F.struct(*HISTORY_COLUMNS, "line_no"))).otherwise(F.array())
+    return typed.select(F.explode(kept).alias("line")).select("line.*")
 
 
 def reject_funnel_history(archives: DataFrame) -> DataFrame:
-    typed = _typed_history(read_zipped_csv(archives))
+    typed = _typed_history(archives)
     return typed.where(F.col("reason").isNotNull()).select("archive_id", "line_no", "reason")
 
 
@@ -444,10 +435,6 @@ def _kind(x: str) -> str:
     return f"regexp_extract(schema_of_variant({x}), '^[A-Z]+', 0)"
 
 
-def _get(obj: str, key: str) -> str:
-    return f"variant_get({obj}, '$.{key}')"
-
-
 def _int_ok(x: str) -> str:
     k = _kind(x)
     text = f"variant_get({x}, '$', 'string')"
@@ -470,49 +457,51 @@ def _str_ok(x: str) -> str:
     return f"({x} IS NULL OR {_kind(x)} IN ('VOID', 'STRING'))"
 
 
-def _arr_ok(x: str) -> str:
-    return f"({x} IS NULL OR {_kind(x)} IN ('VOID', 'ARRAY'))"
-
-
-def _obj_ok(x: str) -> str:
-    return f"({x} IS NULL OR {_kind(x)} IN ('VOID', 'OBJECT'))"
-
-
-def _elements(x: str) -> str:
-    return f"coalesce(try_variant_get({x}, '$', 'array<variant>'), array())"
+# The campaign object's containers, with every leaf kept as a VARIANT. Casting
+# a body to this shape fails (gives NULL) exactly when a container has the
+# wrong kind: the body or an element is not an object, or days, apps, nms or
+# boosterStats is not an array. Leaves are then checked one by one.
+_NM_FIELDS = ("name", "nmId", *AD_STAT_INT_FIELDS, *AD_STAT_FLOAT_FIELDS)
+AD_STAT_SHAPE = (
+    "struct<advertId: variant, views: variant, "
+    "days: array<struct<date: variant, views: variant, apps: array<struct<appType: variant, views: variant, "
+    "nms: array<struct<" + ", ".join(f"`{f}`: variant" for f in _NM_FIELDS) + ">>>>>>, "
+    "boosterStats: array<struct<date: variant, nm: variant, avg_position: variant>>>"
+)
 
 
-def _ad_stat_validity_sql() -> str:
-    """SQL predicate: every field of the campaign object has an acceptable kind."""
+def _ad_stat_leaves_sql() -> str:
+    """SQL predicate over the shaped campaign ``c``: every leaf has an acceptable kind."""
     nm_checks = " AND ".join(
-        [_obj_ok("n"), _str_ok(_get("n", "name")), _int_ok(_get("n", "nmId"))]
-        + [_int_ok(_get("n", f)) for f in AD_STAT_INT_FIELDS]
-        + [_float_ok(_get("n", f)) for f in AD_STAT_FLOAT_FIELDS]
+        [_str_ok("n.name"), _int_ok("n.nmId")]
+        + [_int_ok(f"n.`{f}`") for f in AD_STAT_INT_FIELDS]
+        + [_float_ok(f"n.`{f}`") for f in AD_STAT_FLOAT_FIELDS]
     )
     app_checks = " AND ".join(
-        [_obj_ok("a"), _int_ok(_get("a", "appType")), _int_ok(_get("a", "views")), _arr_ok(_get("a", "nms")),
-         f"forall({_elements(_get('a', 'nms'))}, n -> {nm_checks})"]
+        [_int_ok("a.appType"), _int_ok("a.views"), f"forall(coalesce(a.nms, array()), n -> n IS NULL OR ({nm_checks}))"]
     )
     day_checks = " AND ".join(
-        [_obj_ok("d"), _str_ok(_get("d", "date")), _int_ok(_get("d", "views")), _arr_ok(_get("d", "apps")),
-         f"forall({_elements(_get('d', 'apps'))}, a -> {app_checks})"]
-    )
-    booster_checks = " AND ".join(
-        [_obj_ok("b"), _str_ok(_get("b", "date")), _int_ok(_get("b", "nm")), _float_ok(_get("b", "avg_position"))]
+        [_str_ok("d.date"), _int_ok("d.views"), f"forall(coalesce(d.apps, array()), a -> a IS NULL OR ({app_checks}))"]
     )
+    booster_checks = " AND ".join([_str_ok("b.date"), _int_ok("b.nm"), _float_ok("b.avg_position")])
     return " AND ".join(
         [
-            f"{_kind('v')} = 'OBJECT'",
-            _int_ok(_get("v", "advertId")),
-            _int_ok(_get("v", "views")),
-            _arr_ok(_get("v", "days")),
-            _arr_ok(_get("v", "boosterStats")),
-            f"forall({_elements(_get('v', 'days'))}, d -> {day_checks})",
-            f"forall({_elements(_get('v', 'boosterStats'))}, b -> {booster_checks})",
+            _int_ok("c.advertId"),
+            _int_ok("c.views"),
+            f"forall(coalesce(c.days, array()), d -> d IS NULL OR ({day_checks}))",
+            f"forall(coalesce(c.boosterStats, array()), b -> b IS NULL OR ({booster_checks}))",
         ]
     )
 
 
+def _leaf(c: Column, typ: str) -> Column:
+    """A VARIANT leaf as a typed value (text first, so numeric strings count), NULL on mismatch."""
+    text = F.try_variant_get(c, "$", "string")
+    if typ in ("int", "bigint"):
+        return text.try_cast("decimal(38,10)").try_cast(typ)
+    return text.try_cast(typ)
+
+
 def _parse_day(text: Column) -> Column:
     """A day or booster date: ISO date-time (shifted to UTC) or a bare date."""
     t = F.trim(text)
@@ -521,10 +510,12 @@ def _parse_day(text: Column) -> Column:
 
 def _checked_ad_stats(feed: DataFrame) -> DataFrame:
     parsed = feed.select("arrival_id", "loaded_at", "body", F.try_parse_json("body").alias("v"))
-    return parsed.withColumn(
+    shaped = parsed.withColumn("c", F.try_variant_get("v", "$", AD_STAT_SHAPE))
+    return shaped.withColumn(
         "reason",
         F.when(F.col("v").isNull(), F.lit("body is not valid JSON"))
-        .when(~F.coalesce(F.expr(_ad_stat_validity_sql()), F.lit(False)), F.lit("a field has the wrong kind")),
+        .when(F.col("c").isNull(), F.lit("an object or array has the wrong kind"))
+        .when(~F.coalesce(F.expr(_ad_stat_leaves_sql()), F.lit(False)), F.lit("a field has the wrong kind")),
     )
 
 
@@ -532,39 +523,39 @@ def prepare_ad_stats(feed: DataFrame) -> DataFrame:
     valid = _checked_ad_stats(feed).where(F.col("reason").isNull())
     days = valid.select(
         "arrival_id",
-        _v(F.col("v"), "$.advertId", "bigint").alias("advert_id"),
-        F.try_variant_get("v", "$.boosterStats", "array<variant>").alias("boosters"),
-        F.posexplode(F.try_variant_get("v", "$.days", "array<variant>")).alias("day_pos", "day"),
+        _leaf(F.col("c.advertId"), "bigint").alias("advert_id"),
+        F.col("c.boosterStats").alias("boosters"),
+        F.posexplode("c.days").alias("day_pos", "day"),
     )
-    days = days.withColumn("date_text", F.try_variant_get("day", "$.date", "string")).where(
+    days = days.withColumn("date_text", F.try_variant_get("day.date", "$", "string")).where(
         F.col("date_text").isNotNull() & (F.trim("date_text") != "")
     ).withColumn("date_at", _parse_day(F.col("date_text"))).where(F.col("date_at").isNotNull())
     apps = days.select(
         "arrival_id", "advert_id", "boosters", "day_pos", "date_at",
-        F.posexplode(F.try_variant_get("day", "$.apps", "array<variant>")).alias("app_pos", "app"),
+        F.posexplode("day.apps").alias("app_pos", "app"),
     )
     nms = apps.select(
         "arrival_id", "advert_id", "boosters", "day_pos", "date_at", "app_pos",
-        _v(F.col("app"), "$.appType", "int").alias("app_type"),
-        F.posexplode(F.try_variant_get("app", "$.nms", "array<variant>")).alias("nm_pos", "nm"),
-    )
-    n = F.col("nm")
+        _leaf(F.col("app.appType"), "int").alias("app_type"),
+        F.posexplode("app.nms").alias("nm_pos", "nm"),
+    ).where(F.col("nm").isNotNull())
     flat = nms.select(
         "arrival_id", "advert_id", "boosters", "day_pos", "app_pos",
         F.col("nm_pos").cast("int").alias("nm_pos"), "date_at", "app_type",
-        F.try_variant_get(n, "$.name", "string").alias("name"),
-        _v(n, "$.nmId", "bigint").alias("nm_id"),
-        *[_v(n, f"$.{f}", "int").alias(f) for f in AD_STAT_INT_FIELDS],
-        *[_v(n, f"$.{f}", "double").alias(f) for f in AD_STAT_FLOAT_FIELDS],
+        F.try_variant_get("nm.name", "$", "string").alias("name"),
+        _leaf(F.col("nm.nmId"), "bigint").alias("nm_id"),
+        *[_leaf(F.col(f"nm.`{f}`"), "int").alias(f) for f in AD_STAT_INT_FIELDS],
+        *[_leaf(F.col(f"nm.`{f}`"), "double").alias(f) for f in AD_STAT_FLOAT_FIELDS],
     )
     # The booster position of this product and day: the last matching entry.
     matching = F.filter(
-        F.coalesce(F.col("boosters"), F.array().cast("array<variant>")),
-        lambda b: (_v(b, "$.nm", "bigint") == F.col("nm_id"))
-        & (_parse_day(F.try_variant_get(b, "$.date", "string")) == F.col("date_at")),
+        F.coalesce(F.col("boosters"), F.array()),
+        lambda b: b.isNotNull()
+        & (_leaf(b["nm"], "bigint") == F.col("nm_id"))
+        & (_parse_day(F.try_variant_get(b["date"], "$", "string")) == F.col("date_at")),
     )
     last = F.try_element_at(matching, F.lit(-1))
-    avg_position = F.round(_v(last, "$.avg_position", "double"), 0).try_cast("int")
+    avg_position = F.round(_leaf(last["avg_position"], "double"), 0).try_cast("int")
     return flat.withColumn("avg_position", avg_position).select(
         *AD_STAT_COLUMNS,
         F.col("day_pos").cast("int").alias("day_pos"),

@@ -60,13 +60,19 @@ def mart_slice(
     Dates are inclusive (default: the mart's whole range); a non-empty
     ``brands`` or ``subjects`` list keeps only rows whose value is in it.
     The filters are plain column predicates, so they reach the Parquet scan
-    of a published mart.
+    of a published mart; on a mart read with its ``month`` partition column
+    the date range also prunes whole month folders.
     """
     cond = F.col("nm_rep_date_on").isNotNull()
+    by_month = "month" in mart.columns
     if date_from is not None:
         cond = cond & (F.col("nm_rep_date_on") >= F.lit(date_from))
+        if by_month:
+            cond = cond & (F.col("month") >= F.lit(f"{date_from:%Y-%m}"))
     if date_to is not None:
         cond = cond & (F.col("nm_rep_date_on") <= F.lit(date_to))
+        if by_month:
+            cond = cond & (F.col("month") <= F.lit(f"{date_to:%Y-%m}"))
     if brands:
         cond = cond & F.col("brand_name").isin(list(brands))
     if subjects:

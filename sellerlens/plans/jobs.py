@@ -260,8 +260,18 @@ def register_views(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: Table
 
 # -- reports ---------------------------------------------------------------
 
+def published_mart(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Recompute and publish the mart, then read it back as reports do (with its month partitions).
+
+    Reports start from the stored mart, never from its lineage: filters
+    reach the Parquet scan and several reports share one computation.
+    """
+    store = _store(spark, "published_mart", store)
+    return refresh.publish_mart(store, _views(spark, data_dir, as_of).product_day_mart, with_month=True)
+
+
 def _slice(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, **filters) -> DataFrame:
-    return reports.mart_slice(product_day_mart(spark, data_dir, as_of), **filters)
+    return reports.mart_slice(published_mart(spark, data_dir, as_of), **filters)
 
 
 def mart_slice(spark, data_dir, **filters):
@@ -269,7 +279,7 @@ def mart_slice(spark, data_dir, **filters):
 
 
 def filter_facets(spark, data_dir):
-    return reports.filter_facets(product_day_mart(spark, data_dir))
+    return reports.filter_facets(published_mart(spark, data_dir))
 
 
 def kpi_summary(spark, data_dir, **filters):
@@ -354,4 +364,4 @@ def seller_dashboard(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, **filters)
     """The whole report page for one filter choice, as one long frame (section, item, label, value)."""
     from sellerlens.plans.dashboard import dashboard_long
 
-    return dashboard_long(product_day_mart(spark, data_dir, as_of), **filters)
+    return dashboard_long(published_mart(spark, data_dir, as_of), **filters)

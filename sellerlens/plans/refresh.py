@@ -33,21 +33,24 @@ def _refuse_duplicates(written: DataFrame) -> None:
         raise DuplicateProductDay(f"mart not published, product-days occur twice: {[tuple(r) for r in dupes]}")
 
 
-def publish_mart(store: TableStore, mart: DataFrame) -> DataFrame:
+def publish_mart(store: TableStore, mart: DataFrame, with_month: bool = False) -> DataFrame:
     """Store a recomputed mart and switch readers to it only if every product-day is unique.
 
     The mart is partitioned by month, so report filters on a date range
     prune whole folders. Readers keep the previous version until the check
-    passes; a failed check raises :class:`DuplicateProductDay`.
+    passes; a failed check raises :class:`DuplicateProductDay`. Returns the
+    published rows (with the ``month`` partition column if asked).
     """
-    with_month = mart.withColumn("month", F.date_format("nm_rep_date_on", "yyyy-MM"))
-    written = store.write(MART_TABLE, with_month, check=_refuse_duplicates, partition_by=["month"])
-    return written.select(*MART_COLUMNS)
+    by_month = mart.withColumn("month", F.date_format("nm_rep_date_on", "yyyy-MM"))
+    written = store.write(MART_TABLE, by_month, check=_refuse_duplicates, partition_by=["month"])
+    return written if with_month else written.select(*MART_COLUMNS)
 
 
-def read_published_mart(store: TableStore) -> DataFrame | None:
+def read_published_mart(store: TableStore, with_month: bool = False) -> DataFrame | None:
     mart = store.read(MART_TABLE)
-    return None if mart is None else mart.select(*MART_COLUMNS)
+    if mart is None:
+        return None
+    return mart if with_month else mart.select(*MART_COLUMNS)
 
 
 def full_refresh(

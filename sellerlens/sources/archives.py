@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-CELL_SCHEMA = "archive_id BIGINT, member STRING, line_no INT, field STRING, value STRING"
+LINE_SCHEMA = "archive_id BIGINT, member STRING, line_no INT, fields ARRAY<STRING>, cells ARRAY<STRING>"
 PROBLEM_SCHEMA = "archive_id BIGINT, member STRING, problem STRING"
 
-_BATCH_ROWS = 50_000
+_BATCH_ROWS = 20_000
 
 
 def _first_csv_member(zf: zipfile.ZipFile) -> str | None:
@@ -47,14 +48,13 @@ def _problem(content: bytes) -> tuple[str | None, str | None]:
     return member, None
 
 
-def _cells(archive_id: int, content: bytes) -> Iterator[tuple]:
+def _lines(archive_id: int, content: bytes) -> Iterator[tuple]:
     member, problem = _problem(content)
     if problem:
         return
     zf = zipfile.ZipFile(io.BytesIO(content))
     with zf.open(member) as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-        reader = csv.reader(text)
+        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
         header = None
         line_no = 0
         for row in reader:
@@ -64,19 +64,19 @@ def _cells(archive_id: int, content: bytes) -> Iterator[tuple]:
                 header = row
                 continue
             line_no += 1
-            for i, field in enumerate(header):
-                yield archive_id, member, line_no, field, (row[i] if i < len(row) else None)
+            cells = row[: len(header)] + [None] * (len(header) - len(row))
+            yield archive_id, member, line_no, header, cells
 
 
 def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     buf: list[tuple] = []
-    cols = ["archive_id", "member", "line_no", "field", "value"]
+    cols = ["archive_id", "member", "line_no", "fields", "cells"]
     for pdf in batches:
         for archive_id, content in zip(pdf["archive_id"], pdf["content"]):
             if content is None:
                 continue
-            for cell in _cells(int(archive_id), bytes(content)):
-                buf.append(cell)
+            for line in _lines(int(archive_id), bytes(content)):
+                buf.append(line)
                 if len(buf) >= _BATCH_ROWS:
                     yield pd.DataFrame(buf, columns=cols)
                     buf = []
@@ -95,15 +95,30 @@ def _archive_problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             yield pd.DataFrame(rows, columns=["archive_id", "member", "problem"])
 
 
+def read_csv_lines(archives: DataFrame) -> DataFrame:
+    """Data lines of the first ``.csv`` member of every archive, one row per line.
+
+    Columns: archive_id, member, line_no (data lines counted from 1, blank
+    lines skipped), fields (the header) and cells (the line's cells, cut or
+    padded with NULL to the header's length). Archives without a CSV member
+    give no rows.
+    """
+    return archives.select("archive_id", "content").mapInPandas(_explode_archives, LINE_SCHEMA)
+
+
 def read_zipped_csv(archives: DataFrame) -> DataFrame:
-    """Cells of the first ``.csv`` member of every archive.
+    """Cells of the first ``.csv`` member of every archive, in long form.
 
-    One row per data line and header field: archive_id, member, line_no
-    (data lines counted from 1, blank lines skipped), field (header text)
-    and value (cell text unchanged; NULL when the line is shorter than the
-    header; extra cells ignored). Archives without a CSV member give no rows.
+    One row per data line and header field: archive_id, member, line_no,
+    field (header text) and value (cell text unchanged; NULL when the line
+    is shorter than the header; extra cells ignored).
     """
-    return archives.select("archive_id", "content").mapInPandas(_explode_archives, CELL_SCHEMA)
+    lines = read_csv_lines(archives)
+    return lines.select(
+        "archive_id", "member", "line_no", F.posexplode(F.arrays_zip("fields", "cells")).alias("i", "cell")
+    ).select(
+        "archive_id", "member", "line_no", F.col("cell.fields").alias("field"), F.col("cell.cells").alias("value")
+    )
 
 
 def archive_problems(archives: DataFrame) -> DataFrame:
@@ -116,4 +131,4 @@ def distinct_archives(archives: DataFrame) -> DataFrame:
     return archives.dropDuplicates(["archive_id"]).select("archive_id", "loaded_at", "file_name", "content")
 
 
-__all__ = ["read_zipped_csv", "archive_problems", "distinct_archives"]
+__all__ = ["read_csv_lines", "read_zipped_csv", "archive_problems", "distinct_archives"]
