@@ -6,7 +6,7 @@ code generation; none of them calls Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO 8601 date-time as the feeds send it: date, 'T' or a space, time, an
@@ -98,3 +98,17 @@ def newest_first_key(ts: str | Column) -> Column:
     """Ordering key in which a NULL time counts as newer than any time."""
     x = col_(ts)
     return F.struct(x.isNull().alias("undated"), x.alias("ts"))
+
+
+def keep_where(df: DataFrame, condition: str | Column, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Written as a generator instead of a filter when ``condition`` reads
+    columns that are expensive to compute (parsed JSON, typed cells): the
+    optimizer pushes a filter below the projection that computes them and
+    repeats the whole computation inside the condition, while a generator
+    keeps each value computed once per row.
+    """
+    cond = col_(condition)
+    kept = F.when(cond, F.array(F.struct(*columns))).otherwise(F.array())
+    return df.select(F.explode(kept).alias("__kept")).select("__kept.*")

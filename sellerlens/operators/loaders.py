@@ -24,8 +24,10 @@ from sellerlens.functions.columns import (
     INTEGER_LITERAL,
     ISO_DATE,
     decimal_comma_to_double,
+    keep_where,
     parse_iso_utc,
 )
+from sellerlens.functions.latest import keep_latest
 from sellerlens.sources.archives import read_csv_lines
 from sellerlens.sources.landed import read_feed_variant
 
@@ -142,7 +144,7 @@ def _typed_ad_costs(feed: DataFrame) -> DataFrame:
 
 
 def prepare_ad_costs(feed: DataFrame) -> DataFrame:
-    return _typed_ad_costs(feed).where(F.col("upd_time_at").isNotNull()).select(*AD_COST_COLUMNS)
+    return keep_where(_typed_ad_costs(feed), F.col("upd_time_at").isNotNull(), AD_COST_COLUMNS)
 
 
 def reject_ad_costs(feed: DataFrame) -> DataFrame:
@@ -270,16 +272,11 @@ def _typed_history(archives: DataFrame) -> DataFrame:
 
 def prepare_funnel_history(archives: DataFrame) -> DataFrame:
     typed = _typed_history(archives)
-    # Kept lines are emitted through a generator rather than a filter: a
-    # filter on the reason would be pushed below the typing and repeat every
-    # cast inside its condition.
-    kept = F.when(F.col("reason").isNull(), F.array(F.struct(*HISTORY_COLUMNS, "line_no"))).otherwise(F.array())
-    return typed.select(F.explode(kept).alias("line")).select("line.*")
+    return keep_where(typed, F.col("reason").isNull(), [*HISTORY_COLUMNS, "line_no"])
 
 
 def reject_funnel_history(archives: DataFrame) -> DataFrame:
-    typed = _typed_history(archives)
-    return typed.where(F.col("reason").isNotNull()).select("archive_id", "line_no", "reason")
+    return keep_where(_typed_history(archives), F.col("reason").isNotNull(), ["archive_id", "line_no", "reason"])
 
 
 # --------------------------------------------------------------------------
@@ -352,8 +349,8 @@ def _campaign_elements(landed: DataFrame) -> DataFrame:
 
 
 def prepare_campaigns(landed: DataFrame) -> DataFrame:
-    return _campaign_elements(landed).where(F.col("change_time_at").isNotNull()).select(
-        *CAMPAIGN_COLUMNS, "group_pos", "element_pos"
+    return keep_where(
+        _campaign_elements(landed), F.col("change_time_at").isNotNull(), [*CAMPAIGN_COLUMNS, "group_pos", "element_pos"]
     )
 
 
@@ -436,37 +433,32 @@ def _kind(x: str) -> str:
 
 
 def _int_ok(x: str) -> str:
-    k = _kind(x)
-    text = f"variant_get({x}, '$', 'string')"
-    return (
-        f"({x} IS NULL OR {k} IN ('VOID', 'BIGINT') "
-        f"OR ({k} IN ('DECIMAL', 'DOUBLE', 'STRING') AND {text} RLIKE '{_INTEGRAL_TEXT}'))"
-    )
+    """Text of an integer field: an integer, an integral number, or a string of one."""
+    return f"({x} IS NULL OR {x} RLIKE '{_INTEGRAL_TEXT}')"
 
 
 def _float_ok(x: str) -> str:
-    k = _kind(x)
-    text = f"variant_get({x}, '$', 'string')"
-    return (
-        f"({x} IS NULL OR {k} IN ('VOID', 'BIGINT', 'DECIMAL', 'DOUBLE') "
-        f"OR ({k} = 'STRING' AND {text} RLIKE '{_NUMBER_TEXT}'))"
-    )
+    """Text of a float field: a number or a numeric string."""
+    return f"({x} IS NULL OR {x} RLIKE '{_NUMBER_TEXT}')"
 
 
 def _str_ok(x: str) -> str:
+    """A VARIANT leaf that must hold a string."""
     return f"({x} IS NULL OR {_kind(x)} IN ('VOID', 'STRING'))"
 
 
-# The campaign object's containers, with every leaf kept as a VARIANT. Casting
-# a body to this shape fails (gives NULL) exactly when a container has the
-# wrong kind: the body or an element is not an object, or days, apps, nms or
-# boosterStats is not an array. Leaves are then checked one by one.
-_NM_FIELDS = ("name", "nmId", *AD_STAT_INT_FIELDS, *AD_STAT_FLOAT_FIELDS)
+# The campaign object's shape. Casting a body to it fails (gives NULL) exactly
+# when a container has the wrong kind: the body or an element is not an
+# object, or days, apps, nms or boosterStats is not an array. Numeric leaves
+# are read as their text (a JSON number and a numeric string give the same
+# text, anything else fails the patterns below); date and name leaves stay
+# VARIANT so their kind can be checked.
+_NM_NUMERIC = (*AD_STAT_INT_FIELDS, *AD_STAT_FLOAT_FIELDS)
 AD_STAT_SHAPE = (
-    "struct<advertId: variant, views: variant, "
-    "days: array<struct<date: variant, views: variant, apps: array<struct<appType: variant, views: variant, "
-    "nms: array<struct<" + ", ".join(f"`{f}`: variant" for f in _NM_FIELDS) + ">>>>>>, "
-    "boosterStats: array<struct<date: variant, nm: variant, avg_position: variant>>>"
+    "struct<advertId: string, views: string, "
+    "days: array<struct<date: variant, views: string, apps: array<struct<appType: string, views: string, "
+    "nms: array<struct<name: variant, nmId: string, " + ", ".join(f"`{f}`: string" for f in _NM_NUMERIC) + ">>>>>>, "
+    "boosterStats: array<struct<date: variant, nm: string, avg_position: string>>>"
 )
 
 
@@ -495,8 +487,8 @@ def _ad_stat_leaves_sql() -> str:
 
 
 def _leaf(c: Column, typ: str) -> Column:
-    """A VARIANT leaf as a typed value (text first, so numeric strings count), NULL on mismatch."""
-    text = F.try_variant_get(c, "$", "string")
+    """The text of a numeric leaf as a typed value, NULL on mismatch."""
+    text = F.trim(c)
     if typ in ("int", "bigint"):
         return text.try_cast("decimal(38,10)").try_cast(typ)
     return text.try_cast(typ)
@@ -519,44 +511,61 @@ def _checked_ad_stats(feed: DataFrame) -> DataFrame:
     )
 
 
+def _booster_positions(valid: DataFrame) -> DataFrame:
+    """The last booster entry per campaign object, product and day, with its rounded position."""
+    entries = valid.select("arrival_id", F.posexplode("c.boosterStats").alias("booster_pos", "b")).select(
+        "arrival_id", "booster_pos",
+        _leaf(F.col("b.nm"), "bigint").alias("b_nm_id"),
+        _parse_day(F.try_variant_get("b.date", "$", "string")).alias("b_date_at"),
+        F.round(_leaf(F.col("b.avg_position"), "double"), 0).try_cast("int").alias("b_avg_position"),
+    ).where(F.col("b_nm_id").isNotNull() & F.col("b_date_at").isNotNull())
+    return keep_latest(
+        entries, ["arrival_id", "b_nm_id", "b_date_at"], ["booster_pos"],
+        ("arrival_id", "b_nm_id", "b_date_at", "b_avg_position"),
+    ).withColumnRenamed("arrival_id", "b_arrival_id")
+
+
 def prepare_ad_stats(feed: DataFrame) -> DataFrame:
-    valid = _checked_ad_stats(feed).where(F.col("reason").isNull())
+    """One row per product of each valid campaign object, with its booster position.
+
+    The booster position is looked up with an equi-join on (object, product,
+    day) against the last booster entry of each, so the cost stays linear in
+    the entries instead of comparing every product with every entry.
+    """
+    valid = keep_where(_checked_ad_stats(feed), F.col("reason").isNull(), ["arrival_id", "c"])
     days = valid.select(
         "arrival_id",
         _leaf(F.col("c.advertId"), "bigint").alias("advert_id"),
-        F.col("c.boosterStats").alias("boosters"),
         F.posexplode("c.days").alias("day_pos", "day"),
     )
     days = days.withColumn("date_text", F.try_variant_get("day.date", "$", "string")).where(
         F.col("date_text").isNotNull() & (F.trim("date_text") != "")
     ).withColumn("date_at", _parse_day(F.col("date_text"))).where(F.col("date_at").isNotNull())
     apps = days.select(
-        "arrival_id", "advert_id", "boosters", "day_pos", "date_at",
-        F.posexplode("day.apps").alias("app_pos", "app"),
+        "arrival_id", "advert_id", "day_pos", "date_at", F.posexplode("day.apps").alias("app_pos", "app"),
     )
     nms = apps.select(
-        "arrival_id", "advert_id", "boosters", "day_pos", "date_at", "app_pos",
+        "arrival_id", "advert_id", "day_pos", "date_at", "app_pos",
         _leaf(F.col("app.appType"), "int").alias("app_type"),
         F.posexplode("app.nms").alias("nm_pos", "nm"),
     ).where(F.col("nm").isNotNull())
     flat = nms.select(
-        "arrival_id", "advert_id", "boosters", "day_pos", "app_pos",
+        "arrival_id", "advert_id", "day_pos", "app_pos",
         F.col("nm_pos").cast("int").alias("nm_pos"), "date_at", "app_type",
         F.try_variant_get("nm.name", "$", "string").alias("name"),
         _leaf(F.col("nm.nmId"), "bigint").alias("nm_id"),
         *[_leaf(F.col(f"nm.`{f}`"), "int").alias(f) for f in AD_STAT_INT_FIELDS],
         *[_leaf(F.col(f"nm.`{f}`"), "double").alias(f) for f in AD_STAT_FLOAT_FIELDS],
     )
-    # The booster position of this product and day: the last matching entry.
-    matching = F.filter(
-        F.coalesce(F.col("boosters"), F.array()),
-        lambda b: b.isNotNull()
-        & (_leaf(b["nm"], "bigint") == F.col("nm_id"))
-        & (_parse_day(F.try_variant_get(b["date"], "$", "string")) == F.col("date_at")),
+    boosters = _booster_positions(valid)
+    joined = flat.join(
+        boosters,
+        (flat.arrival_id == boosters.b_arrival_id)
+        & (flat.nm_id == boosters.b_nm_id)
+        & (flat.date_at == boosters.b_date_at),
+        "left",
     )
-    last = F.try_element_at(matching, F.lit(-1))
-    avg_position = F.round(_leaf(last["avg_position"], "double"), 0).try_cast("int")
-    return flat.withColumn("avg_position", avg_position).select(
+    return joined.withColumnRenamed("b_avg_position", "avg_position").select(
         *AD_STAT_COLUMNS,
         F.col("day_pos").cast("int").alias("day_pos"),
         F.col("app_pos").cast("int").alias("app_pos"),
@@ -565,9 +574,7 @@ def prepare_ad_stats(feed: DataFrame) -> DataFrame:
 
 
 def reject_ad_stats(feed: DataFrame) -> DataFrame:
-    return _checked_ad_stats(feed).where(F.col("reason").isNotNull()).select(
-        "arrival_id", "loaded_at", "reason", "body"
-    )
+    return keep_where(_checked_ad_stats(feed), F.col("reason").isNotNull(), ["arrival_id", "loaded_at", "reason", "body"])
 
 
 # --------------------------------------------------------------------------
