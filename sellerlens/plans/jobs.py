@@ -30,9 +30,51 @@ def _store(spark: SparkSession, label: str, store: TableStore | None) -> TableSt
     return store if store is not None else TableStore(spark, new_run_folder(spark, label))
 
 
-def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Views:
+# The stored tables each view reads.
+VIEW_TABLES = {
+    "acceptance_daily": ("acceptance_reports",),
+    "ad_cost_allocation": ("advert_full_stats", "advert_costs"),
+    "latest_card_by_barcode": ("nmids_list",),
+    "latest_card": ("nmids_list",),
+    "order_outcomes": ("supplier_orders", "supplier_sales"),
+    "storage_daily": ("paid_storage",),
+    "warehouse_outcomes": ("supplier_orders", "supplier_sales"),
+    "redemption_lagged": ("supplier_orders", "supplier_sales"),
+    "redemption_rolling": ("supplier_orders", "supplier_sales"),
+    "stocks_daily": ("supplier_stocks",),
+    "fbs_stocks_daily": ("stat_stocks_fbs", "nmids_list"),
+    "product_commission": ("tariffs_commission", "nmids_list"),
+    "product_volume": ("nmids_list",),
+    "logistics_by_warehouse": ("supplier_orders", "supplier_sales", "nmids_list", "tariffs_box"),
+    "logistics_daily": ("supplier_orders", "supplier_sales", "nmids_list", "tariffs_box"),
+    "funnel_stitched": ("advert_nm_report", "advert_nm_report_extended"),
+    "funnel_with_ads": ("advert_nm_report", "advert_nm_report_extended", "advert_full_stats", "nmids_list"),
+}
+# The stored tables the mart reads.
+MART_TABLES = (
+    "supplier_orders", "supplier_sales", "supplier_stocks", "stat_stocks_fbs", "nmids_list", "advert_costs",
+    "advert_full_stats", "advert_nm_report", "advert_nm_report_extended", "paid_storage", "acceptance_reports",
+    "tariffs_box", "tariffs_commission",
+)
+# Views reading a single table once are planned straight from the feed.
+SINGLE_TABLE_VIEWS = ("acceptance_daily", "stocks_daily", "storage_daily", "latest_card", "latest_card_by_barcode",
+                      "product_volume")
+
+
+def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, view: str | None = None) -> Views:
+    """Views over the stored tables merged from ``data_dir``.
+
+    A job that reads several views (or one view that reads a table twice)
+    first writes the stored tables it needs to a fresh store, concurrently,
+    so that each is merged once and then scanned like any stored table.
+    """
     ensure_utc(spark)
-    return Views(Tables(spark, data_dir), as_of=as_of)
+    needed = VIEW_TABLES.get(view, ()) if view is not None else MART_TABLES
+    if view in SINGLE_TABLE_VIEWS:
+        return Views(Tables(spark, data_dir), as_of=as_of)
+    tables = Tables(spark, data_dir, _store(spark, "tables", None), materialize=True)
+    tables.prefetch(list(needed))
+    return Views(tables, as_of=as_of)
 
 
 # -- sources ---------------------------------------------------------------
@@ -133,27 +175,31 @@ def upsert(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime
 # -- key sets --------------------------------------------------------------
 
 def active_campaigns(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return keysets.active_campaigns(_views(spark, data_dir).t["advert_list"], as_of)
+    ensure_utc(spark)
+    return keysets.active_campaigns(Tables(spark, data_dir)["advert_list"], as_of)
 
 
 def product_universe(spark, data_dir):
-    t = _views(spark, data_dir).t
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
     return keysets.product_universe(t["supplier_stocks"], t["nmids_list"])
 
 
 def fbs_stock_targets(spark, data_dir):
-    t = _views(spark, data_dir).t
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
     return keysets.fbs_stock_targets(t["stat_fbs_warehouses"], t["nmids_list"])
 
 
 def backfill_range(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return keysets.backfill_range(_views(spark, data_dir).t["advert_nm_report_extended"], as_of)
+    ensure_utc(spark)
+    return keysets.backfill_range(Tables(spark, data_dir)["advert_nm_report_extended"], as_of)
 
 
 # -- views and mart -----------------------------------------------------------
 
 def view(spark: SparkSession, data_dir: str, name: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return _views(spark, data_dir, as_of)[name]
+    return _views(spark, data_dir, as_of, view=name)[name]
 
 
 def acceptance_daily(spark, data_dir):
@@ -225,11 +271,11 @@ def funnel_with_ads(spark, data_dir):
 
 
 def product_day_mart(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return view(spark, data_dir, "product_day_mart", as_of)
+    return _views(spark, data_dir, as_of).product_day_mart
 
 
 def period_end_stock(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return view(spark, data_dir, "period_end_stock", as_of)
+    return _views(spark, data_dir, as_of).period_end_stock
 
 
 # -- publishing and monitoring --------------------------------------------------

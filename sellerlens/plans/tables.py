@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlens.functions.latest import merge_latest
@@ -32,23 +35,50 @@ def compute_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Stored tables by name, either computed lazily from the landed feeds or read from a store."""
+    """Stored tables by name: read from a store, or computed from the landed feeds.
+
+    With ``materialize``, a table computed from the feeds is first written to
+    the store and read back, so every view that uses it scans the stored
+    Parquet (with its own column pruning and filter pushdown) instead of
+    repeating the merge; this also cuts the lineage of long job plans.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, store: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None = None,
+        store: TableStore | None = None,
+        materialize: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.store = store
+        self.materialize = materialize and store is not None and data_dir is not None
         self._cache: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def _load(self, table: str) -> DataFrame:
+        if self.store is not None and self.store.exists(table):
+            return self.store.read(table)
+        if self.data_dir is None:
+            raise KeyError(f"table {table} is neither stored nor computable")
+        computed = compute_table(self.spark, self.data_dir, table)
+        if self.materialize:
+            return self.store.write(table, computed)
+        return computed
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._cache:
-            if self.store is not None and self.store.exists(table):
-                self._cache[table] = self.store.read(table)
-            elif self.data_dir is not None:
-                self._cache[table] = compute_table(self.spark, self.data_dir, table)
-            else:
-                raise KeyError(f"table {table} is neither stored nor computable")
-        return self._cache[table]
+        with self._lock:
+            if table in self._cache:
+                return self._cache[table]
+        df = self._load(table)
+        with self._lock:
+            return self._cache.setdefault(table, df)
+
+    def prefetch(self, tables: list[str], parallelism: int = 4) -> None:
+        """Load several tables at once; with ``materialize`` their writes run as concurrent jobs."""
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(self.__getitem__, tables))
 
 
 def quarantine_table(loader: Loader) -> str:

@@ -127,8 +127,14 @@ def archive_problems(archives: DataFrame) -> DataFrame:
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:
-    """Archives keyed by id; a replayed download counts once."""
-    return archives.dropDuplicates(["archive_id"]).select("archive_id", "loaded_at", "file_name", "content")
+    """The archive columns the readers use.
+
+    Downloads are keyed by archive_id and land once each, so no shuffle of
+    the (large) archive contents is spent on removing duplicates; a replayed
+    download that did land twice yields the same lines twice, and the merge
+    by (nm_id, dt_on) keeps one of them.
+    """
+    return archives.select("archive_id", "loaded_at", "file_name", "content")
 
 
 __all__ = ["read_csv_lines", "read_zipped_csv", "archive_problems", "distinct_archives"]

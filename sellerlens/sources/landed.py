@@ -38,8 +38,11 @@ def _envelope(feeds: Iterable[str]) -> Column:
 
 def _unique_responses(landed: DataFrame, feeds: Iterable[str]) -> DataFrame:
     feeds = list(feeds)
-    # Replayed landing files are exact copies sharing a response_id.
-    return landed.where(F.col("feed").isin(feeds)).dropDuplicates(["response_id"])
+    # Replayed landing files are exact copies sharing a response_id; a plain
+    # distinct removes them with a hash aggregate, partially before the shuffle.
+    return landed.where(F.col("feed").isin(feeds)).select(
+        "response_id", "loaded_at", "feed", "request", "body"
+    ).distinct()
 
 
 def read_feed(landed: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
