@@ -84,3 +84,18 @@ FROM (SELECT DISTINCT warehouse_id FROM stat_fbs_warehouses WHERE warehouse_id I
 
 PRODUCT_UNIVERSE_SQL = _product_universe_sql()
 FBS_STOCK_TARGETS_SQL = _fbs_stock_targets_sql()
+
+
+def _active_campaigns_sql() -> str:
+    from sellerlens.operators.loaders import STORED_CAMPAIGNS_SQL
+
+    return f"""
+WITH advert_list AS ({STORED_CAMPAIGNS_SQL})
+SELECT advert_id FROM advert_list
+WHERE change_time_at >= TIMESTAMP '2024-09-11 00:00:00' - INTERVAL 90 DAY
+QUALIFY row_number() OVER (PARTITION BY advert_id ORDER BY change_time_at DESC, response_id DESC) = 1
+        AND advert_status IN (7, 9, 11)
+"""
+
+
+ACTIVE_CAMPAIGNS_SQL = _active_campaigns_sql()

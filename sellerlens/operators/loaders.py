@@ -805,3 +805,42 @@ SELECT response_id, upload_at, kgvp_marketplace, kgvp_supplier, kgvp_supplier_ex
 )
 QUALIFY row_number() OVER (PARTITION BY parent_id, subject_id, upload_at ORDER BY response_id DESC, position DESC) = 1
 """
+
+
+def _iso_utc_sql(text: str) -> str:
+    """DuckDB expression: ISO 8601 text to a zoneless UTC timestamp, NULL when it does not parse."""
+    t = f"trim({text})"
+    pattern = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$'"
+    zone = f"regexp_extract({t}, {pattern}, 4)"
+    return (
+        f"CASE WHEN regexp_matches({t}, {pattern}) THEN "
+        f"try_cast(regexp_extract({t}, {pattern}, 1) || ' ' || regexp_extract({t}, {pattern}, 2) AS TIMESTAMP) "
+        f"- to_minutes(CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE "
+        f"(CASE WHEN {zone} LIKE '-%' THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({zone}, 2, 2) AS INT) * 60 + CAST(substr({zone}, 5, 2) AS INT)) END) END"
+    )
+
+
+STORED_CAMPAIGNS_SQL = f"""
+WITH groups AS ({_landed_records_sql('campaigns', '$.adverts')}),
+elements AS (
+  SELECT response_id, position AS group_pos,
+         TRY_CAST(json_extract_string(rec, '$.type') AS INT) AS advert_type,
+         TRY_CAST(json_extract_string(rec, '$.status') AS INT) AS advert_status,
+         TRY_CAST(json_extract_string(rec, '$.count') AS INT) AS advert_count,
+         unnest(CAST(json_extract(rec, '$.advert_list') AS JSON[])) AS e,
+         generate_subscripts(CAST(json_extract(rec, '$.advert_list') AS JSON[]), 1) AS element_pos
+  FROM groups
+  WHERE json_type(json_extract(rec, '$.advert_list')) = 'ARRAY'
+),
+typed AS (
+  SELECT response_id, group_pos, element_pos, advert_type, advert_status, advert_count,
+         TRY_CAST(json_extract_string(e, '$.advertId') AS BIGINT) AS advert_id,
+         {_iso_utc_sql("json_extract_string(e, '$.changeTime')")} AS change_time_at
+  FROM elements
+)
+SELECT response_id, advert_type, advert_status, advert_count, advert_id, change_time_at
+FROM typed
+WHERE change_time_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY advert_id ORDER BY response_id DESC, group_pos DESC, element_pos DESC) = 1
+"""

@@ -21,6 +21,8 @@ STATEMENTS = {
     "load_fbs_warehouses": (jobs.load_fbs_warehouses, loaders.STORED_FBS_WAREHOUSES_SQL),
     "load_box_tariffs": (jobs.load_box_tariffs, loaders.STORED_BOX_TARIFFS_SQL),
     "load_commissions": (jobs.load_commissions, loaders.STORED_COMMISSIONS_SQL),
+    "load_campaigns": (jobs.load_campaigns, loaders.STORED_CAMPAIGNS_SQL),
+    "active_campaigns": (jobs.active_campaigns, keysets.ACTIVE_CAMPAIGNS_SQL),
     "upsert": (jobs.upsert, loaders.STORED_ORDERS_SQL),
     "stream_order_merge": (jobs.stream_order_merge, loaders.STORED_ORDERS_SQL),
     "order_outcomes": (jobs.order_outcomes, orders.ORDER_OUTCOMES_SQL),
