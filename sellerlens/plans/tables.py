@@ -75,9 +75,10 @@ class Tables:
         with self._lock:
             return self._cache.setdefault(table, df)
 
-    def prefetch(self, tables: list[str], parallelism: int = 4) -> None:
+    def prefetch(self, tables: list[str], parallelism: int | None = None) -> None:
         """Load several tables at once; with ``materialize`` their writes run as concurrent jobs."""
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        workers = parallelism or max(1, min(len(tables), self.spark.sparkContext.defaultParallelism))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
             list(pool.map(self.__getitem__, tables))
 
 
