@@ -35,9 +35,9 @@ def ad_cost_allocation(stats: DataFrame, costs: DataFrame) -> DataFrame:
         F.col("bill").isNotNull() & F.col("total").isNotNull() & (F.col("total") != 0),
         round_half_up(share, 2).cast(_MONEY),
     ).otherwise(F.col("spend"))
-    return joined.groupBy(F.col("day").alias("date_at"), "nm_id").agg(
+    return joined.groupBy("nm_id", F.col("day").alias("date_at")).agg(
         F.sum(allocated).cast("double").alias("stat_cost_real")
-    )
+    ).select("date_at", "nm_id", "stat_cost_real")
 
 
 FUNNEL_WITH_ADS_COLUMNS = (

@@ -23,9 +23,9 @@ def _dsum(c: str | Column) -> Column:
 
 def acceptance_daily(acceptance: DataFrame) -> DataFrame:
     """Units received and acceptance fee per scan day and product."""
-    return acceptance.groupBy("shk_create_date_on", "nm_id").agg(
+    return acceptance.groupBy("nm_id", "shk_create_date_on").agg(
         F.sum("count").cast("bigint").alias("count"), _dsum("total").alias("total")
-    )
+    ).select("shk_create_date_on", "nm_id", "count", "total")
 
 
 def storage_daily(storage: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def order_outcomes(orders: DataFrame, sales: DataFrame) -> DataFrame:
     rows = o.join(s, o.srid == s.s_srid, "left").join(r, o.srid == r.r_srid, "left")
     cancel = F.coalesce(F.col("is_cancel"), F.lit(False))
     zero = F.lit(0).cast(_MONEY)
-    agg = rows.groupBy(F.to_date("date_on").alias("date_on"), "nm_id").agg(
+    agg = rows.groupBy("nm_id", F.to_date("date_on").alias("date_on")).agg(
         F.count("srid").alias("count_orders"),
         _dsum(F.col("price_with_disc")).alias("sum_orders"),
         F.count(F.when(cancel, F.col("srid"))).alias("count_cancel_orders"),

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 
 def stocks_daily(stocks: DataFrame) -> DataFrame:
-    """Marketplace stock per snapshot day and product, summed over warehouses and sizes."""
-    return stocks.groupBy("date_receiving", "nm_id").agg(
+    """Marketplace stock per snapshot day and product, summed over warehouses and sizes.
+
+    Grouped by product first, then day, like every per-product-day view, so
+    the mart joins them all on one hash partitioning.
+    """
+    return stocks.groupBy("nm_id", "date_receiving").agg(
         F.sum("quantity").cast("bigint").alias("summ"),
         F.sum("in_way_to_client").cast("bigint").alias("in_way_to_client"),
         F.sum("in_way_from_client").cast("bigint").alias("in_way_from_client"),
         F.sum("quantity_full").cast("bigint").alias("quantity_full"),
-    )
+    ).select("date_receiving", "nm_id", "summ", "in_way_to_client", "in_way_from_client", "quantity_full")
 
 
 def fbs_stocks_daily(fbs_stocks: DataFrame, cards_by_barcode: DataFrame) -> DataFrame:
@@ -28,8 +32,9 @@ def fbs_stocks_daily(fbs_stocks: DataFrame, cards_by_barcode: DataFrame) -> Data
     positive = fbs_stocks.where(F.col("amount") > 0).select("date_on", "sku", "amount")
     return (
         positive.join(owners, positive.sku == owners.c_barcode, "left")
-        .groupBy("date_on", "nm_id")
+        .groupBy("nm_id", "date_on")
         .agg(F.sum("amount").cast("bigint").alias("quantity"))
+        .select("date_on", "nm_id", "quantity")
     )
 
 
