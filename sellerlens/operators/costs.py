@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerlens.functions.columns import money_sum
+
 # Warehouse types as the order feed names them, and the name prefix of the
 # tariffs that price shipments from the seller's own warehouses.
 SELLER_WAREHOUSE = "Склад продавца"
@@ -13,18 +15,11 @@ SELLER_TARIFF_PREFIX = "Маркетплейс"
 # Flat fee of a return trip, charged on the share of orders not bought out.
 RETURN_FEE = 50.0
 
-_MONEY = "decimal(38,10)"
-
-
-def _dsum(c: str | Column) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(_MONEY)).cast("double")
-
 
 def acceptance_daily(acceptance: DataFrame) -> DataFrame:
     """Units received and acceptance fee per scan day and product."""
     return acceptance.groupBy("nm_id", "shk_create_date_on").agg(
-        F.sum("count").cast("bigint").alias("count"), _dsum("total").alias("total")
+        F.sum("count").cast("bigint").alias("count"), money_sum("total").alias("total")
     ).select("shk_create_date_on", "nm_id", "count", "total")
 
 
@@ -34,18 +29,11 @@ def storage_daily(storage: DataFrame) -> DataFrame:
     Groups use the vendor code exactly as stored; the reported code is
     lower-cased and trimmed, so two spellings of one code give two rows.
     """
-    return storage.groupBy("date_on", "vendor_code", "nm_id").agg(_dsum("warehouse_price").alias("summ")).select(
+    return storage.groupBy("date_on", "vendor_code", "nm_id").agg(money_sum("warehouse_price").alias("summ")).select(
         "date_on", F.trim(F.lower(F.col("vendor_code"))).alias("vendor_code"), "nm_id", "summ"
     )
 
 
-LOGISTICS_COLUMNS = (
-    "date_on", "sa_article", "nm_id", "warehouse_name", "warehouse_type", "count_orders", "count_cancel_orders",
-    "count_sales", "count_return_sales", "total_volume_by_item", "volume_add_liter", "box_delivery_base",
-    "box_delivery_liter", "reverse_logistics", "all_logistics",
-)
-
-
 def logistics_by_warehouse(
     warehouse_rows: DataFrame,
     volume: DataFrame,
@@ -120,7 +108,7 @@ def logistics_by_warehouse(
 def logistics_daily(logistics: DataFrame, lagged: DataFrame) -> DataFrame:
     """Logistics cost, sales, returns and orders per day, article and product, with the lagged rate."""
     daily = logistics.groupBy("date_on", "sa_article", "nm_id").agg(
-        _dsum("all_logistics").alias("all_logistics"),
+        money_sum("all_logistics").alias("all_logistics"),
         F.sum("count_sales").alias("count_sales"),
         F.sum("count_return_sales").alias("count_return_sales"),
         F.sum("count_orders").alias("count_orders"),

@@ -21,8 +21,10 @@ from sellerlens.plans.tables import Tables, load_into_store
 from sellerlens.plans.views import Views
 from sellerlens.session import ensure_utc, new_run_folder
 from sellerlens.sources.feeds import read_feed_table
+from sellerlens.sources.archives import archive_problems, distinct_archives
+from sellerlens.sources.archives import read_zipped_csv as _read_zipped_csv
 from sellerlens.sources.landed import read_feed as _read_feed
-from sellerlens.sources.archives import distinct_archives, read_zipped_csv as _read_zipped_csv
+from sellerlens.sources.landed import rejected_responses
 from sellerlens.sources.store import TableStore
 
 
@@ -79,13 +81,19 @@ def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, v
 
 # -- sources ---------------------------------------------------------------
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Envelope records of the landed responses; responses that yield none are quarantined with the reason."""
     ensure_utc(spark)
-    return _read_feed(read_feed_table(spark, data_dir, "landed_responses"))
+    landed = read_feed_table(spark, data_dir, "landed_responses")
+    _store(spark, "read_feed", store).write("landed_responses__rejected", rejected_responses(landed))
+    return _read_feed(landed)
 
 
-def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_zipped_csv(distinct_archives(read_feed_table(spark, data_dir, "funnel_archive")))
+def read_zipped_csv(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Cells of the archived reports; archives without a CSV member are recorded with the problem."""
+    archives = distinct_archives(read_feed_table(spark, data_dir, "funnel_archive"))
+    _store(spark, "read_zipped_csv", store).write("funnel_archive__problems", archive_problems(archives))
+    return _read_zipped_csv(archives)
 
 
 # -- loaders: merge the whole feed into a stored table ------------------------

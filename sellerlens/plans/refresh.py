@@ -14,6 +14,9 @@ from sellerlens.operators.mart import MART_COLUMNS
 from sellerlens.operators.orders import DEFAULT_AS_OF
 from sellerlens.plans.tables import Tables, load_into_store
 from sellerlens.plans.views import VIEW_NAMES, Views
+from sellerlens.sources.archives import archive_problems, distinct_archives
+from sellerlens.sources.feeds import read_feed_table
+from sellerlens.sources.landed import rejected_responses
 from sellerlens.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -58,7 +61,7 @@ def full_refresh(
     data_dir: str,
     store: TableStore,
     as_of: dt.date = DEFAULT_AS_OF,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Run all fifteen loaders, then republish the mart from whatever is stored.
 
@@ -76,8 +79,10 @@ def full_refresh(
             log.exception("loader %s failed; %s keeps its previous version", loader.name, loader.table)
             return loader.table, "failed"
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    workers = parallelism or max(1, min(len(LOADERS), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         statuses = dict(pool.map(run, LOADERS.values()))
+    _quarantine_sources(spark, data_dir, store)
     try:
         publish_mart(store, Views(Tables(spark, data_dir=None, store=store), as_of=as_of).product_day_mart)
     except Exception:
@@ -89,6 +94,17 @@ def full_refresh(
     return spark.createDataFrame(rows, "table_name STRING, status STRING, row_count BIGINT")
 
 
+def _quarantine_sources(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+    """Keep the landed responses and archives that yield no records, with the reason."""
+    try:
+        landed = read_feed_table(spark, data_dir, "landed_responses")
+        store.write("landed_responses__rejected", rejected_responses(landed))
+        archives = distinct_archives(read_feed_table(spark, data_dir, "funnel_archive"))
+        store.write("funnel_archive__problems", archive_problems(archives))
+    except Exception:
+        log.exception("could not record rejected responses and archives")
+
+
 def table_freshness(tables: Tables, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Row count, loaded flag, latest date and freshness (under 48 hours) of every stored table.
 

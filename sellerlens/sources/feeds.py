@@ -36,14 +36,3 @@ def stream_feed_table(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
-
-
-class Feeds:
-    """Lazy access to the landed feed tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getitem__(self, feed: str) -> DataFrame:
-        return read_feed_table(self.spark, self.data_dir, feed)
