@@ -87,3 +87,48 @@ def funnel_with_ads(stitched: DataFrame, stats: DataFrame, cards: DataFrame) ->
             for c in FUNNEL_WITH_ADS_COLUMNS
         ]
     )
+
+
+CAMPAIGN_DAY_COLUMNS = (
+    "date_on", "advert_id", "views", "clicks", "atbs", "orders", "shks", "sum_price", "reported_spend",
+    "billed_spend", "spend", "ctr_pct", "cpc", "cost_per_order", "drr_pct",
+)
+
+
+def campaign_daily_efficiency(stats: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per campaign and day: reach, clicks, orders and what they cost, before spend is spread over products.
+
+    ``spend`` is the day's bill when there is one, else the spend the
+    statistics report. Ratios are NULL when their base is zero: ``ctr_pct``
+    = clicks / views x 100, ``cpc`` = spend / clicks, ``cost_per_order`` =
+    spend / orders, ``drr_pct`` = spend / ordered value x 100 (the ad cost
+    share of sales).
+    """
+    day_stats = stats.groupBy("advert_id", F.to_date("date_at").alias("date_on")).agg(
+        F.sum("views").cast("bigint").alias("views"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        F.sum("atbs").cast("bigint").alias("atbs"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("shks").cast("bigint").alias("shks"),
+        F.sum(F.col("sum_price").cast(_MONEY)).cast("double").alias("sum_price"),
+        F.sum(F.col("sum").cast(_MONEY)).cast("double").alias("reported_spend"),
+    )
+    bills = costs.groupBy(F.col("advert_id").alias("b_advert_id"), F.to_date("upd_time_at").alias("b_date")).agg(
+        F.sum("upd_sum").cast("double").alias("billed_spend")
+    )
+    joined = day_stats.join(
+        bills, (day_stats.advert_id == bills.b_advert_id) & (day_stats.date_on == bills.b_date), "left"
+    )
+    spend = F.coalesce(F.col("billed_spend"), F.col("reported_spend"))
+
+    def ratio(num, den, scale: float = 1.0):
+        return F.try_divide(num * F.lit(scale), F.when(den != 0, den.cast("double")))
+
+    return joined.withColumn("spend", spend).select(
+        "date_on", "advert_id", "views", "clicks", "atbs", "orders", "shks", "sum_price", "reported_spend",
+        "billed_spend", "spend",
+        ratio(F.col("clicks").cast("double"), F.col("views"), 100.0).alias("ctr_pct"),
+        ratio(F.col("spend"), F.col("clicks")).alias("cpc"),
+        ratio(F.col("spend"), F.col("orders")).alias("cost_per_order"),
+        ratio(F.col("spend"), F.col("sum_price"), 100.0).alias("drr_pct"),
+    )

@@ -36,6 +36,7 @@ def _store(spark: SparkSession, label: str, store: TableStore | None) -> TableSt
 VIEW_TABLES = {
     "acceptance_daily": ("acceptance_reports",),
     "ad_cost_allocation": ("advert_full_stats", "advert_costs"),
+    "campaign_daily_efficiency": ("advert_full_stats", "advert_costs"),
     "latest_card_by_barcode": ("nmids_list",),
     "latest_card": ("nmids_list",),
     "order_outcomes": ("supplier_orders", "supplier_sales"),
@@ -218,6 +219,11 @@ def ad_cost_allocation(spark, data_dir):
     return view(spark, data_dir, "ad_cost_allocation")
 
 
+def campaign_daily_efficiency(spark, data_dir):
+    """Per campaign and day: views, clicks, orders and their cost (billed spend where billed)."""
+    return view(spark, data_dir, "campaign_daily_efficiency")
+
+
 def latest_card_by_barcode(spark, data_dir):
     return view(spark, data_dir, "latest_card_by_barcode")
 

@@ -96,6 +96,10 @@ class Views:
     def logistics_daily(self) -> DataFrame:
         return costs.logistics_daily(self.logistics_by_warehouse, self.redemption_lagged)
 
+    @cached_property
+    def campaign_daily_efficiency(self) -> DataFrame:
+        return ads.campaign_daily_efficiency(self.t["advert_full_stats"], self.t["advert_costs"])
+
     @cached_property
     def funnel_stitched(self) -> DataFrame:
         return funnel.funnel_stitched(self.t["advert_nm_report"], self.t["advert_nm_report_extended"])

@@ -76,3 +76,25 @@ def test_daily_expected_sales_weights_each_product(spark, views, mart):
         assert got.loc[day, "redemption_weighted_orders"] == pytest.approx(row["eu"])
         assert got.loc[day, "redemption_weighted_revenue"] == pytest.approx(row["er"])
         assert got.loc[day, "commission_amount"] == pytest.approx(row["k"])
+
+
+def test_campaign_daily_efficiency_against_pandas(spark, views):
+    got = views.campaign_daily_efficiency.toPandas()
+    stats = views.t["advert_full_stats"].toPandas()
+    costs = views.t["advert_costs"].toPandas()
+    stats["date_on"] = stats["date_at"].dt.date
+    costs["date_on"] = costs["upd_time_at"].dt.date
+    day = stats.groupby(["advert_id", "date_on"], dropna=False).agg(
+        views=("views", "sum"), clicks=("clicks", "sum"), orders=("orders", "sum"), reported=("sum", "sum"))
+    bills = costs.groupby(["advert_id", "date_on"], dropna=False)["upd_sum"].sum()
+    assert len(got) == len(day)
+    for r in got.to_dict("records"):
+        exp = day.loc[(r["advert_id"], r["date_on"])]
+        assert r["views"] == exp["views"] and r["clicks"] == exp["clicks"] and r["orders"] == exp["orders"]
+        bill = bills.get((r["advert_id"], r["date_on"]))
+        spend = float(bill) if bill is not None else float(exp["reported"])
+        assert r["spend"] == pytest.approx(spend)
+        if exp["orders"]:
+            assert r["cost_per_order"] == pytest.approx(spend / exp["orders"])
+        else:
+            assert r["cost_per_order"] is None or math.isnan(r["cost_per_order"])
