@@ -31,8 +31,8 @@ def parse_iso_utc(c: str | Column) -> Column:
     The shift is explicit arithmetic on the offset, so the result does not
     depend on the session time zone.
     """
-    text = F.trim(col_(c))
-    ok = text.rlike(ISO_DATETIME)
+    text = col_(c)
+    ok = F.coalesce(text.rlike(ISO_DATETIME), F.lit(False))
     local = F.concat_ws(
         " ", F.regexp_extract(text, ISO_DATETIME, 1), F.regexp_extract(text, ISO_DATETIME, 2)
     )

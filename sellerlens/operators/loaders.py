@@ -678,12 +678,12 @@ QUALIFY row_number() OVER (PARTITION BY income_id, nm_id, shk_create_date ORDER
 STORED_AD_COSTS_SQL = r"""
 WITH parts AS (
   SELECT *,
-         regexp_matches(trim(upd_time), '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$') AS ok,
-         regexp_extract(trim(upd_time), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$', 1)
+         regexp_matches(upd_time, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$') AS ok,
+         regexp_extract(upd_time, '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$', 1)
            || ' ' ||
-         regexp_extract(trim(upd_time), '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$', 2)
+         regexp_extract(upd_time, '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$', 2)
            AS local_text,
-         regexp_extract(trim(upd_time), '(Z|[+-]\d{2}:\d{2})$', 1) AS zone
+         regexp_extract(upd_time, '(Z|[+-]\d{2}:\d{2})$', 1) AS zone
   FROM ad_cost_feed
 ), typed AS (
   SELECT *,
@@ -809,7 +809,7 @@ QUALIFY row_number() OVER (PARTITION BY parent_id, subject_id, upload_at ORDER B
 
 def _iso_utc_sql(text: str) -> str:
     """DuckDB expression: ISO 8601 text to a zoneless UTC timestamp, NULL when it does not parse."""
-    t = f"trim({text})"
+    t = text
     pattern = r"'^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?$'"
     zone = f"regexp_extract({t}, {pattern}, 4)"
     return (
