@@ -112,3 +112,17 @@ def keep_where(df: DataFrame, condition: str | Column, columns: list[str] | tupl
     cond = col_(condition)
     kept = F.when(cond, F.array(F.struct(*columns))).otherwise(F.array())
     return df.select(F.explode(kept).alias("__kept")).select("__kept.*")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many tasks as the cluster has cores before CPU-heavy decoding.
+
+    Landed JSON bodies and report archives are few, large rows; a small
+    landed file is read as one partition, which would leave their parsing to
+    one core. When the input already has enough partitions (as a large
+    landing does) it is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -26,6 +26,7 @@ from sellerlens.functions.columns import (
     decimal_comma_to_double,
     keep_where,
     parse_iso_utc,
+    spread_for_cpu,
 )
 from sellerlens.functions.latest import keep_latest
 from sellerlens.sources.archives import read_csv_lines
@@ -501,7 +502,7 @@ def _parse_day(text: Column) -> Column:
 
 
 def _checked_ad_stats(feed: DataFrame) -> DataFrame:
-    parsed = feed.select("arrival_id", "loaded_at", "body", F.try_parse_json("body").alias("v"))
+    parsed = spread_for_cpu(feed).select("arrival_id", "loaded_at", "body", F.try_parse_json("body").alias("v"))
     shaped = parsed.withColumn("c", F.try_variant_get("v", "$", AD_STAT_SHAPE))
     return shaped.withColumn(
         "reason",

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerlens.functions.columns import spread_for_cpu
+
 LINE_SCHEMA = "archive_id BIGINT, member STRING, line_no INT, fields ARRAY<STRING>, cells ARRAY<STRING>"
 PROBLEM_SCHEMA = "archive_id BIGINT, member STRING, problem STRING"
 
@@ -103,7 +105,7 @@ def read_csv_lines(archives: DataFrame) -> DataFrame:
     padded with NULL to the header's length). Archives without a CSV member
     give no rows.
     """
-    return archives.select("archive_id", "content").mapInPandas(_explode_archives, LINE_SCHEMA)
+    return spread_for_cpu(archives.select("archive_id", "content")).mapInPandas(_explode_archives, LINE_SCHEMA)
 
 
 def read_zipped_csv(archives: DataFrame) -> DataFrame:
