@@ -87,11 +87,19 @@ def full_refresh(
         publish_mart(store, Views(Tables(spark, data_dir=None, store=store), as_of=as_of).product_day_mart)
     except Exception:
         log.exception("mart not republished; readers keep the previous mart")
-    rows = []
+    # All row counts in one job: a union of one-row aggregates over the current versions.
+    parts = []
     for loader in LOADERS.values():
         stored = store.read(loader.table)
-        rows.append((loader.table, statuses[loader.table], stored.count() if stored is not None else 0))
-    return spark.createDataFrame(rows, "table_name STRING, status STRING, row_count BIGINT")
+        count = stored.agg(F.count(F.lit(1)).alias("row_count")) if stored is not None else None
+        if count is None:
+            count = spark.createDataFrame([(0,)], "row_count BIGINT")
+        parts.append(count.select(F.lit(loader.table).alias("table_name"),
+                                  F.lit(statuses[loader.table]).alias("status"), "row_count"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 def _quarantine_sources(spark: SparkSession, data_dir: str, store: TableStore) -> None:

@@ -11,6 +11,7 @@ from sellerlens.functions.latest import merge_latest
 from sellerlens.operators.loaders import LOADERS, LOADERS_BY_TABLE, Loader
 from sellerlens.sources.archives import distinct_archives
 from sellerlens.sources.feeds import read_feed_table
+from sellerlens.sources.schemas import FEED_SCHEMAS
 from sellerlens.sources.store import TableStore
 
 
@@ -28,6 +29,13 @@ def merge_batch(loader: Loader, batch: DataFrame, stored: DataFrame | None = Non
     )
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """A stored table with no rows, typed as its loader writes it."""
+    loader = LOADERS.get(table) or LOADERS_BY_TABLE[table]
+    feed = spark.createDataFrame([], FEED_SCHEMAS[loader.feed])
+    return merge_batch(loader, feed)
+
+
 def compute_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as its loader builds it from the whole landed feed (not written)."""
     loader = LOADERS.get(name) or LOADERS_BY_TABLE[name]
@@ -61,7 +69,8 @@ class Tables:
         if self.store is not None and self.store.exists(table):
             return self.store.read(table)
         if self.data_dir is None:
-            raise KeyError(f"table {table} is neither stored nor computable")
+            # Never stored (its loader has not succeeded yet): an empty table with the stored columns.
+            return empty_table(self.spark, table)
         computed = compute_table(self.spark, self.data_dir, table)
         if self.materialize:
             return self.store.write(table, computed)
