@@ -169,37 +169,41 @@ def daily_trend(slice_: DataFrame) -> DataFrame:
 def kpi_vs_previous(slice_: DataFrame) -> DataFrame:
     """Figures of the second-latest day, and whole-period revenue and order deltas against it.
 
-    The slice is first reduced to one row per day; the final aggregate then
-    holds at most one entry per calendar day of the slice.
+    The slice is reduced to one row per day; the latest and second-latest
+    days come from one-row aggregates (broadcast, a single row whatever the
+    data size) and the previous day's figures from an equi-join on its date,
+    so no list of days is gathered into one row.
     """
     daily = daily_trend(slice_)
-    days = daily.agg(
-        F.sort_array(
-            F.collect_list(F.struct("date", "opens", "carts", "orders", "revenue", "adv_spend")), asc=False
-        ).alias("days"),
-        _zsum("revenue").alias("revenue"),
-        _zsum("orders").alias("orders"),
+    totals = daily.agg(
+        F.max("date").alias("last_day"), _zsum("revenue").alias("revenue"), _zsum("orders").alias("orders")
     )
-    prev = F.try_element_at(F.col("days"), F.lit(2))
+    earlier = daily.join(F.broadcast(totals.select("last_day")), F.col("date") < F.col("last_day"), "inner")
+    prev_day = earlier.agg(F.max("date").alias("prev_date"), F.max("last_day").alias("prev_of"))
+    prev = daily.join(F.broadcast(prev_day), daily.date == prev_day.prev_date, "inner").select(
+        F.col("prev_of").alias("last_day"), "prev_date",
+        *[F.col(c).alias(f"{c}_prev") for c in ("opens", "carts", "orders", "revenue", "adv_spend")],
+    )
+    row = totals.join(prev, "last_day", "left")
 
-    def prev_field(name: str, typ: str) -> Column:
-        return F.coalesce(prev[name].cast(typ), F.lit(0).cast(typ))
+    def z(name: str, typ: str) -> Column:
+        return F.coalesce(F.col(name).cast(typ), F.lit(0).cast(typ))
 
-    revenue_prev = prev_field("revenue", "bigint")
-    orders_prev = prev_field("orders", "bigint")
+    revenue_prev = z("revenue_prev", "bigint")
+    orders_prev = z("orders_prev", "bigint")
 
     def pct(delta: Column, base: Column) -> Column:
         return F.when(base == 0, F.lit(0.0)).otherwise(delta / base.cast("double") * 100)
 
     delta_revenue = (F.col("revenue") - revenue_prev).cast("double")
     delta_orders = (F.col("orders") - orders_prev).cast("double")
-    return days.select(
-        prev["date"].alias("prev_date"),
-        prev_field("opens", "bigint").alias("opens_prev"),
-        prev_field("carts", "bigint").alias("carts_prev"),
+    return row.select(
+        "prev_date",
+        z("opens_prev", "bigint").alias("opens_prev"),
+        z("carts_prev", "bigint").alias("carts_prev"),
         orders_prev.alias("orders_prev"),
         revenue_prev.alias("revenue_prev"),
-        prev_field("adv_spend", "double").alias("adv_spend_prev"),
+        z("adv_spend_prev", "double").alias("adv_spend_prev"),
         F.when(orders_prev == 0, F.lit(0.0))
         .otherwise(revenue_prev.cast("double") / orders_prev.cast("double")).alias("avg_price_prev"),
         delta_revenue.alias("delta_revenue"),
