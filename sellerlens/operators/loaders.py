@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.columns import (
@@ -28,7 +28,6 @@ from sellerlens.functions.columns import (
     parse_iso_utc,
     spread_for_cpu,
 )
-from sellerlens.functions.latest import keep_latest
 from sellerlens.sources.archives import read_csv_lines
 from sellerlens.sources.landed import read_feed_variant
 
@@ -455,10 +454,11 @@ def _str_ok(x: str) -> str:
 # text, anything else fails the patterns below); date and name leaves stay
 # VARIANT so their kind can be checked.
 _NM_NUMERIC = (*AD_STAT_INT_FIELDS, *AD_STAT_FLOAT_FIELDS)
+_NM_SHAPE = "struct<name: variant, nmId: string, " + ", ".join(f"`{f}`: string" for f in _NM_NUMERIC) + ">"
 AD_STAT_SHAPE = (
     "struct<advertId: string, views: string, "
     "days: array<struct<date: variant, views: string, apps: array<struct<appType: string, views: string, "
-    "nms: array<struct<name: variant, nmId: string, " + ", ".join(f"`{f}`: string" for f in _NM_NUMERIC) + ">>>>>>, "
+    f"nms: array<{_NM_SHAPE}>>>>>, "
     "boosterStats: array<struct<date: variant, nm: string, avg_position: string>>>"
 )
 
@@ -512,65 +512,88 @@ def _checked_ad_stats(feed: DataFrame) -> DataFrame:
     )
 
 
-def _booster_positions(valid: DataFrame) -> DataFrame:
-    """The last booster entry per campaign object, product and day, with its rounded position."""
-    entries = valid.select("arrival_id", F.posexplode("c.boosterStats").alias("booster_pos", "b")).select(
-        "arrival_id", "booster_pos",
-        _leaf(F.col("b.nm"), "bigint").alias("b_nm_id"),
-        _parse_day(F.try_variant_get("b.date", "$", "string")).alias("b_date_at"),
-        F.round(_leaf(F.col("b.avg_position"), "double"), 0).try_cast("int").alias("b_avg_position"),
-    ).where(F.col("b_nm_id").isNotNull() & F.col("b_date_at").isNotNull())
-    return keep_latest(
-        entries, ["arrival_id", "b_nm_id", "b_date_at"], ["booster_pos"],
-        ("arrival_id", "b_nm_id", "b_date_at", "b_avg_position"),
-    ).withColumnRenamed("arrival_id", "b_arrival_id")
+def _entries() -> Column:
+    """Every product entry and every booster entry of a campaign object, as one array.
+
+    Product entries carry their day's date and app type and their positions;
+    booster entries their product, date, position and average position.
+    Exploding this one array keeps each object's parsing and validation to a
+    single pass.
+    """
+    empty = F.array()
+    null_text = F.lit(None).cast("string")
+    null_int = F.lit(None).cast("int")
+
+    def product(d: Column, di: Column, a: Column, ai: Column, n: Column, ni: Column) -> Column:
+        return F.named_struct(
+            F.lit("kind"), F.lit(0), F.lit("day_pos"), di, F.lit("app_pos"), ai, F.lit("nm_pos"), ni,
+            F.lit("date_text"), F.try_variant_get(d["date"], "$", "string"), F.lit("app_type"), a["appType"],
+            F.lit("nm"), n, F.lit("b_nm"), null_text, F.lit("b_date"), null_text, F.lit("b_avg"), null_text,
+        )
+
+    def booster(b: Column, bi: Column) -> Column:
+        return F.named_struct(
+            F.lit("kind"), F.lit(1), F.lit("day_pos"), bi, F.lit("app_pos"), null_int, F.lit("nm_pos"), null_int,
+            F.lit("date_text"), null_text, F.lit("app_type"), null_text, F.lit("nm"), F.lit(None).cast(_NM_SHAPE),
+            F.lit("b_nm"), b["nm"], F.lit("b_date"), F.try_variant_get(b["date"], "$", "string"),
+            F.lit("b_avg"), b["avg_position"],
+        )
+
+    products = F.flatten(F.flatten(F.transform(
+        F.coalesce(F.col("c.days"), empty),
+        lambda d, di: F.transform(
+            F.coalesce(d["apps"], empty),
+            lambda a, ai: F.transform(
+                F.coalesce(a["nms"], empty), lambda n, ni: product(d, di, a, ai, n, ni)
+            ),
+        ),
+    )))
+    boosters = F.transform(F.coalesce(F.col("c.boosterStats"), empty), booster)
+    return F.concat(products, boosters)
 
 
 def prepare_ad_stats(feed: DataFrame) -> DataFrame:
     """One row per product of each valid campaign object, with its booster position.
 
-    The booster position is looked up with an equi-join on (object, product,
-    day) against the last booster entry of each, so the cost stays linear in
-    the entries instead of comparing every product with every entry.
+    Products and booster entries of an object come out of one explode; the
+    booster position of a product and day is then the one of its last
+    booster entry, found with a window over (object, product, day), so the
+    cost stays linear in the entries and each object is parsed once.
     """
     valid = keep_where(_checked_ad_stats(feed), F.col("reason").isNull(), ["arrival_id", "c"])
-    days = valid.select(
-        "arrival_id",
-        _leaf(F.col("c.advertId"), "bigint").alias("advert_id"),
-        F.posexplode("c.days").alias("day_pos", "day"),
-    )
-    days = days.withColumn("date_text", F.try_variant_get("day.date", "$", "string")).where(
-        F.col("date_text").isNotNull() & (F.trim("date_text") != "")
-    ).withColumn("date_at", _parse_day(F.col("date_text"))).where(F.col("date_at").isNotNull())
-    apps = days.select(
-        "arrival_id", "advert_id", "day_pos", "date_at", F.posexplode("day.apps").alias("app_pos", "app"),
+    rows = valid.select(
+        "arrival_id", _leaf(F.col("c.advertId"), "bigint").alias("advert_id"), F.explode(_entries()).alias("e")
     )
-    nms = apps.select(
-        "arrival_id", "advert_id", "day_pos", "date_at", "app_pos",
-        _leaf(F.col("app.appType"), "int").alias("app_type"),
-        F.posexplode("app.nms").alias("nm_pos", "nm"),
-    ).where(F.col("nm").isNotNull())
-    flat = nms.select(
-        "arrival_id", "advert_id", "day_pos", "app_pos",
-        F.col("nm_pos").cast("int").alias("nm_pos"), "date_at", "app_type",
-        F.try_variant_get("nm.name", "$", "string").alias("name"),
-        _leaf(F.col("nm.nmId"), "bigint").alias("nm_id"),
-        *[_leaf(F.col(f"nm.`{f}`"), "int").alias(f) for f in AD_STAT_INT_FIELDS],
-        *[_leaf(F.col(f"nm.`{f}`"), "double").alias(f) for f in AD_STAT_FLOAT_FIELDS],
+    is_product = F.col("e.kind") == 0
+    date_text = F.col("e.date_text")
+    typed = rows.select(
+        "arrival_id", "advert_id", is_product.alias("is_product"),
+        F.col("e.day_pos").alias("day_pos"), F.col("e.app_pos").alias("app_pos"), F.col("e.nm_pos").alias("nm_pos"),
+        (date_text.isNotNull() & (F.trim(date_text) != "")).alias("dated"),
+        F.when(is_product, _parse_day(date_text)).otherwise(_parse_day(F.col("e.b_date"))).alias("date_at"),
+        F.when(is_product, _leaf(F.col("e.nm.nmId"), "bigint")).otherwise(_leaf(F.col("e.b_nm"), "bigint"))
+        .alias("nm_id"),
+        F.round(_leaf(F.col("e.b_avg"), "double"), 0).try_cast("int").alias("b_avg_position"),
+        _leaf(F.col("e.app_type"), "int").alias("app_type"),
+        F.try_variant_get("e.nm.name", "$", "string").alias("name"),
+        *[_leaf(F.col(f"e.nm.`{f}`"), "int").alias(f) for f in AD_STAT_INT_FIELDS],
+        *[_leaf(F.col(f"e.nm.`{f}`"), "double").alias(f) for f in AD_STAT_FLOAT_FIELDS],
+        F.col("e.nm").isNotNull().alias("has_nm"),
     )
-    boosters = _booster_positions(valid)
-    joined = flat.join(
-        boosters,
-        (flat.arrival_id == boosters.b_arrival_id)
-        & (flat.nm_id == boosters.b_nm_id)
-        & (flat.date_at == boosters.b_date_at),
-        "left",
+    same_product_day = Window.partitionBy("arrival_id", "nm_id", "date_at")
+    booster_entry = ~F.col("is_product") & F.col("nm_id").isNotNull() & F.col("date_at").isNotNull()
+    last_position = F.max_by(
+        F.when(booster_entry, F.col("b_avg_position")), F.when(booster_entry, F.col("day_pos"))
+    ).over(same_product_day)
+    # Product rows of dated days only; days without a date are skipped.
+    with_positions = typed.withColumn("avg_position", last_position).where(
+        F.col("is_product") & F.col("has_nm") & F.col("dated") & F.col("date_at").isNotNull()
     )
-    return joined.withColumnRenamed("b_avg_position", "avg_position").select(
+    return with_positions.select(
         *AD_STAT_COLUMNS,
         F.col("day_pos").cast("int").alias("day_pos"),
         F.col("app_pos").cast("int").alias("app_pos"),
-        "nm_pos",
+        F.col("nm_pos").cast("int").alias("nm_pos"),
     )
 
 
