@@ -98,3 +98,10 @@ def test_store_readers_see_only_committed_versions(spark, scratch):
     assert [r.x for r in store.read("t").collect()] == [1]
     store.write("t", spark.createDataFrame([(3,)], "x int"))
     assert [r.x for r in store.read("t").collect()] == [3]
+
+
+def test_incremental_refresh_publishes_the_batch_mart(spark, sf0001):
+    streamed = jobs.incremental_refresh(spark, sf0001)
+    batch = jobs.product_day_mart(spark, sf0001)
+    assert streamed.columns == batch.columns
+    assert _sorted_rows(streamed) == _sorted_rows(batch)
