@@ -98,3 +98,9 @@ def test_campaign_daily_efficiency_against_pandas(spark, views):
             assert r["cost_per_order"] == pytest.approx(spend / exp["orders"])
         else:
             assert r["cost_per_order"] is None or math.isnan(r["cost_per_order"])
+
+
+def test_rolling_buyout_rate_is_a_fraction(views):
+    rates = views.redemption_rolling.agg({"redemption_percentage": "min"}).first()[0], \
+        views.redemption_rolling.agg({"redemption_percentage": "max"}).first()[0]
+    assert 0.0 <= rates[0] <= rates[1] <= 1.0
