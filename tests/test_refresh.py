@@ -36,3 +36,25 @@ def test_a_failed_loader_leaves_its_table_and_the_others_run(spark, sf0001, scra
     mart = refresh.read_published_mart(store)
     assert mart is not None and mart.count() > 0
     assert mart.where("fs_count_orders_oper IS NOT NULL").count() == 0
+
+
+def test_table_freshness_against_a_given_time(spark, scratch):
+    import datetime as dt
+
+    from sellerlens.plans.tables import Tables, empty_table
+
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    orders = empty_table(spark, "supplier_orders")
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 9, 10, 12, 0)), (2, dt.datetime(2024, 9, 12, 1, 0))],
+                                 "arrival_id bigint, date_on timestamp_ntz")
+    store.write("supplier_orders", orders.unionByName(rows, allowMissingColumns=True).select(*orders.columns))
+    tariffs = spark.createDataFrame([(1, dt.date(2024, 9, 8), "W")], "response_id bigint, upload_at date, warehouse_name string")
+    store.write("tariffs_box", tariffs)
+    got = {r.table_name: r for r in refresh.table_freshness(Tables(spark, store=store), dt.datetime(2024, 9, 11)).collect()}
+    assert len(got) == 15
+    o = got["supplier_orders"]
+    assert (o.row_count, o.loaded, o.last_update, o.is_fresh) == (2, True, dt.datetime(2024, 9, 12, 1, 0), True)
+    t = got["tariffs_box"]
+    assert (t.row_count, t.last_update, t.is_fresh) == (1, dt.datetime(2024, 9, 8), False)
+    cards = got["nmids_list"]
+    assert (cards.row_count, cards.loaded, cards.date_column, cards.last_update, cards.is_fresh) == (0, False, None, None, False)
