@@ -313,3 +313,13 @@ def test_read_feed_records_parse_back(spark, sf001):
         for k in envelopes[g["feed"]]:
             node = node[k]
         assert json.loads(g["record"]) == node[g["position"]]
+
+
+def test_ad_stats_and_history_on_odd_rows(spark, odd_dir):
+    feed = [r.asDict() for r in read_feed_table(spark, odd_dir, "ad_stat_feed").collect()]
+    expected = brute_force_ad_stats(feed)
+    _compare([r.asDict() for r in jobs.load_ad_stats(spark, odd_dir).collect()], expected, list(expected[0].keys()))
+    archives = [r.asDict() for r in read_feed_table(spark, odd_dir, "funnel_archive").collect()]
+    expected = brute_force_history(archives)
+    got = [r.asDict() for r in jobs.load_funnel_history(spark, odd_dir).collect()]
+    _compare(got, expected, list(expected[0].keys()))
