@@ -161,10 +161,6 @@ def brute_force_ad_stats(rows):
     return [v[1] for v in best.values()]
 
 
-def _key(row, cols):
-    return tuple((row[c] is None, str(row[c])) for c in cols)
-
-
 def _compare(got_rows, expected_rows, cols):
     got = sorted((tuple(r[c] for c in cols) for r in got_rows), key=lambda t: [(x is None, str(x)) for x in t])
     exp = sorted((tuple(r[c] for c in cols) for r in expected_rows), key=lambda t: [(x is None, str(x)) for x in t])
