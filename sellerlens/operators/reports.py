@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.columns import nz, round_half_even
@@ -410,3 +410,28 @@ def stock_by_article(slice_: DataFrame, limit: int = 1000) -> DataFrame:
         .orderBy("stk_quantity_full", "sa_name")
         .limit(limit)
     )
+
+
+def stock_turnover_by_product(mart: DataFrame, days: int = 7) -> DataFrame:
+    """Per product and day: stock on hand over the average daily orders of the last ``days`` days.
+
+    ``avg_daily_orders`` averages the funnel's orders over that day and the
+    ``days - 1`` before it (days without a mart row count as no orders);
+    turnover days are stock divided by it, NULL without orders. Computed with
+    a range window per product, whose rows are bounded by the calendar.
+    """
+    w = Window.partitionBy("nm_rep_nm_id").orderBy(F.unix_date("nm_rep_date_on")).rangeBetween(-(days - 1), 0)
+    orders = F.coalesce(F.sum(F.coalesce(F.col("nm_rep_orders_count"), F.lit(0))).over(w), F.lit(0))
+    avg_daily = orders.cast("double") / days
+    base = mart.where(F.col("nm_rep_nm_id").isNotNull() & F.col("nm_rep_date_on").isNotNull())
+    with_avg = base.select(
+        F.col("nm_rep_nm_id").alias("nm_id"), F.col("nm_rep_date_on").alias("date_on"),
+        F.col("stk_quantity_full").alias("fbo_stock"), F.col("stkf_quantity").alias("fbs_stock"),
+        avg_daily.alias("avg_daily_orders"),
+    )
+    per_day = F.when(F.col("avg_daily_orders") > 0, F.col("avg_daily_orders"))
+    return with_avg.select(
+        "nm_id", "date_on", "fbo_stock", "fbs_stock", "avg_daily_orders",
+        F.try_divide(F.col("fbo_stock").cast("double"), per_day).alias("fbo_turnover_days"),
+        F.try_divide(F.col("fbs_stock").cast("double"), per_day).alias("fbs_turnover_days"),
+    )

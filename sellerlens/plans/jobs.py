@@ -378,6 +378,11 @@ def stock_summary(spark, data_dir, **filters):
     return reports.stock_summary(_slice(spark, data_dir, **filters))
 
 
+def stock_turnover_by_product(spark, data_dir):
+    """Per product and day: FBO and FBS stock over the average daily orders of the last week."""
+    return reports.stock_turnover_by_product(published_mart(spark, data_dir))
+
+
 def stock_by_article(spark, data_dir, **filters):
     return reports.stock_by_article(_slice(spark, data_dir, **filters))
 

@@ -250,3 +250,19 @@ def test_filter_facets_default_brands(spark):
     assert r.default_brands == ["B", "C", "F", "D", "E"]
     assert (r.min_date, r.max_date, r.default_start) == (D(2024, 7, 1), D(2024, 7, 9), D(2024, 7, 1))
     assert reports.filter_facets(mart.limit(0)).count() == 0
+
+
+def test_stock_turnover_by_product_uses_the_last_week_of_orders(spark):
+    mart = spark.createDataFrame(
+        [(1, D(2024, 7, 1), 7, 70, 14), (1, D(2024, 7, 5), 7, 70, None), (1, D(2024, 7, 9), 0, 10, 0),
+         (2, D(2024, 7, 1), 0, 5, 1), (None, D(2024, 7, 1), 3, 1, 1)],
+        "nm_rep_nm_id bigint, nm_rep_date_on date, nm_rep_orders_count bigint, stk_quantity_full bigint, "
+        "stkf_quantity bigint",
+    )
+    got = {(r.nm_id, r.date_on): (r.avg_daily_orders, r.fbo_turnover_days, r.fbs_turnover_days)
+           for r in reports.stock_turnover_by_product(mart).collect()}
+    assert got[(1, D(2024, 7, 1))] == (1.0, 70.0, 14.0)
+    assert got[(1, D(2024, 7, 5))] == (2.0, 35.0, None)     # 7-01 and 7-05 lie in the week ending 7-05
+    assert got[(1, D(2024, 7, 9))] == (1.0, 10.0, 0.0)      # 7-01 has left the window
+    assert got[(2, D(2024, 7, 1))] == (0.0, None, None)     # no orders: no turnover
+    assert len(got) == 4
