@@ -50,7 +50,7 @@ def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame
     Every row and column stays; a text can become empty. Chunks are compared byte by
     byte; a repeat within one document goes too. Rows with one id, and all rows with a
     null id, count as one document each; null ids rank last. Null texts stay null.
-    ``removed_chunks`` is added: how many chunks went.
+    ``removed_chunks`` says how many chunks went; it replaces a column of that name.
     """
 
     @F.pandas_udf(T.ArrayType(CHUNK))
@@ -97,7 +97,11 @@ def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame
         "row", strip("text", "repeated").alias("new")
     )
     return stripped.select(
-        *(F.col("new.text" if name == "text" else f"row.`{name}`").alias(name) for name in docs.columns),
+        *(
+            F.col("new.text" if name == "text" else f"row.`{name}`").alias(name)
+            for name in docs.columns
+            if name != "removed_chunks"
+        ),
         F.col("new.removed").alias("removed_chunks"),
     )
 
