@@ -61,10 +61,10 @@ def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return trigger, join(most[:-2], two[48:])
 
 
-def phrases(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window, trigger hash and content hash of each phrase; the windows' hashes are left out."""
+def phrases(text: bytes) -> tuple[np.ndarray, ...]:
+    """First and last window, trigger hash and content hash of each phrase, and the hash of each window."""
     parts = [_segment(text[at : at + SEGMENT + LENGTH - 1], at) for at in range(0, len(text) - LENGTH + 1, SEGMENT)]
-    return tuple(np.concatenate(column) for column in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64),) * 4
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64),) * 5
 
 
 def _segment(text: bytes, offset: int) -> tuple[np.ndarray, ...]:
@@ -77,7 +77,7 @@ def _segment(text: bytes, offset: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(place)) - 1
     kind = join(trigger[place[first]], trigger[place[first]])
     content = join(whole[first], whole[last] + (last - first).astype(np.uint64))
-    return first + offset, last + offset, kind, content
+    return first + offset, last + offset, kind, content, whole
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -165,7 +165,7 @@ def numbered(ids: list, lengths: list[int]) -> np.ndarray:
 
 
 def parse_batch(chunk: str, ids: list, texts: list[bytes], buckets: int) -> pd.DataFrame:
-    found = [phrases(text) for text in texts]
+    found = [phrases(text)[:4] for text in texts]
     kind, content = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.uint64) for i in (2, 3))
     keys = np.empty(len(kind), [("trigger", np.uint32), ("content", np.uint64)])
     keys["trigger"], keys["content"] = kind & np.uint64(2**32 - 1), content
@@ -177,13 +177,14 @@ def open_windows(chunk: str, ids: list, texts: list[bytes], chosen: np.ndarray,
     """The windows of the phrases numbered ``chosen``."""
     keys, docs, places, before, offset = [], [], [], 0, 0
     for doc_id, text in zip(ids, texts, strict=True):
-        first, last, _, _ = phrases(text)
+        first, last, _, _, hashes = phrases(text)
         own = chosen[np.searchsorted(chosen, before) : np.searchsorted(chosen, before + len(first))] - before
-        for i in own:
-            a, b = int(first[i]), int(last[i])
-            keys.append(window_hashes(np.frombuffer(text[a : b + LENGTH], np.uint8))[1])
-            places.append(np.arange(a, b + 1) + offset)
-            docs.append(numbered([doc_id], [b + 1 - a]))
+        if len(own):
+            size = (last[own] - first[own] + 1).astype(np.int64)
+            place = np.repeat(first[own].astype(np.int64) - np.cumsum(size) + size, size) + np.arange(size.sum())
+            keys.append(hashes[place])
+            places.append(place + offset)
+            docs.append(numbered([doc_id], [len(place)]))
         before, offset = before + len(first), offset + len(text)
     if not keys:
         return deal(chunk, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
@@ -195,7 +196,7 @@ def covered(texts: list[bytes], gone: np.ndarray, windows: np.ndarray) -> Iterat
     """For each text which of its bytes go, by the phrases and the single windows that do."""
     before, offset = 0, 0
     for text in texts:
-        first, last, _, _ = phrases(text)
+        first, last = phrases(text)[:2]
         own = gone[np.searchsorted(gone, before) : np.searchsorted(gone, before + len(first))] - before
         single = windows[np.searchsorted(windows, offset) : np.searchsorted(windows, offset + len(text))] - offset
         step = np.zeros(len(text) + 1, np.int64)
@@ -245,10 +246,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     parsed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(parse, dealt)
     judged = stored(parsed.groupBy("bucket").applyInPandas(judge_phrases, "chunk string, gone binary, open binary"), "phrases")
-    opened = judged.select("chunk", "open").groupBy("chunk").applyInPandas(windows, dealt)
+    # A chunk means much work for few shuffled bytes, so the number of tasks follows the chunks.
+    tasks = max(1, judged.select("chunk").distinct().count())
+    opened = judged.select("chunk", "open").repartition(tasks, "chunk").groupBy("chunk").applyInPandas(windows, dealt)
     single = opened.groupBy("bucket").applyInPandas(judge_windows, "chunk string, gone binary")
     gone = judged.select("chunk", "gone", F.lit(False).alias("single")).union(single.select("chunk", "gone", F.lit(True)))
-    return gone.groupBy("chunk").applyInPandas(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return gone.repartition(tasks, "chunk").groupBy("chunk").applyInPandas(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
