@@ -9,7 +9,9 @@ from sellerlens.llm.common import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of the links (a, b): root is the least node that can be reached.
+    """(node, root) for the nodes of the links (a, b), where root is the least node that can be reached.
+
+    A root itself has no row.
 
     Each round points all neighbours of a node at the least of them, first for the
     larger and then for the smaller neighbours, until the graph is a set of stars.

@@ -22,14 +22,17 @@ CHUNK = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("bo
 
 
 def line_chunks(text: str, lines_per_chunk: int) -> list[str]:
-    """Cut a text after the lines where the rolling hash is divisible by ``lines_per_chunk``, so about as long."""
+    """Cut a text after lines where the rolling hash is divisible by ``lines_per_chunk``; a chunk has two lines at least.
+
+    Only the last chunk of a text can be a single line.
+    """
     chunks, current, before = [], [], 0
     for line in text.split("\n"):
         here = xxh64_intdigest(line)
         current.append(line)
         rolled = (before * MULTIPLIER + here) % 2**64
         before = here
-        if (rolled >> 32) % lines_per_chunk == 0:
+        if len(current) > 1 and (rolled >> 32) % lines_per_chunk == 0:
             chunks.append("\n".join(current))
             current = []
     return [*chunks, "\n".join(current)] if current else chunks
