@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,33 @@ from tokenizers import Tokenizer
 
 from sellerlens.llm.common import documents
 
-WORD = "[^ \\t-\\r]+"
+WORD_GAP = "[ \\t-\\r]+"
+WORDS_AT_ONCE = 10_000
 
 
 def load_tokenizer(tokenizer_json: str) -> Tokenizer:
     """The tokenizer of a definition in JSON, without truncation and padding."""
+    # Spark already runs a task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+def encode_table(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each word has.
+
+    The tokenizer's results are much larger than the ids, so words go through it in blocks.
+    """
+    ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        block = [e.ids for e in tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(block), np.int32))
+        lengths.append(np.fromiter(map(len, block), np.int64))
+    return np.concatenate(ids), np.concatenate(lengths)
+
+
 def encode(docs: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFrame:
     """doc_id and the token ids of every whole text, special tokens in the text included.
 
@@ -42,11 +59,8 @@ def encode(docs: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFra
         for batch in batches:
             words = batch.column("words")
             table = words.flatten().dictionary_encode()
-            found = tokenizer.encode_batch(table.dictionary.to_pylist(), add_special_tokens=False)
-            ids_of_words = [encoding.ids for encoding in found]
-            length = np.array([len(ids) for ids in ids_of_words], np.int64)
+            flat, length = encode_table(tokenizer, table.dictionary)
             first = np.cumsum(length) - length
-            flat = np.fromiter((i for ids in ids_of_words for i in ids), np.int32, length.sum())
 
             position = table.indices.to_numpy(zero_copy_only=False)
             end = np.cumsum(length[position]) if len(position) else np.zeros(0, np.int64)
@@ -56,7 +70,7 @@ def encode(docs: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFra
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", column])
 
-    words = docs.select("doc_id", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)).alias("words"))
+    words = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), WORD_GAP).alias("words"))
     return words.mapInArrow(encode_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {column} array<int>")
 
 
