@@ -109,10 +109,9 @@ def write_quarantine(store: TableStore, loader: Loader, batch: DataFrame) -> Non
 def load_into_store(spark: SparkSession, data_dir: str, loader: Loader, store: TableStore) -> DataFrame:
     """Merge the landed feed into the stored table and publish the new version atomically.
 
-    Rejected input rows go to the loader's quarantine table with their reason.
+    Rejected input rows go to the loader's quarantine table with their reason,
+    first, so that a load which fails anywhere leaves its table as it was.
     """
     landed = landed_input(spark, data_dir, loader)
-    stored = store.read(loader.table)
-    written = store.write(loader.table, merge_batch(loader, landed, stored))
     write_quarantine(store, loader, landed)
-    return written
+    return store.write(loader.table, merge_batch(loader, landed, store.read(loader.table)))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,32 +44,37 @@ def _problem(content: bytes) -> tuple[str | None, str | None]:
     if member is None:
         return None, "no .csv member"
     try:
-        with zf.open(member) as raw:
-            for _ in io.TextIOWrapper(raw, encoding="utf-8", newline=""):
-                pass
+        for _ in _rows(zf, member):
+            pass
     except UnicodeDecodeError:
         return member, "member is not UTF-8"
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, csv.Error) as error:
+        return member, f"member cannot be read: {error}"
     return member, None
 
 
+def _rows(zf: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)  # a cell may have any length
+    with zf.open(member) as raw:
+        yield from csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
+
+
 def _lines(archive_id: int, content: bytes) -> Iterator[tuple]:
     member, problem = _problem(content)
     if problem:
         return
     zf = zipfile.ZipFile(io.BytesIO(content))
-    with zf.open(member) as raw:
-        reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-        header = None
-        line_no = 0
-        for row in reader:
-            if not row:
-                continue
-            if header is None:
-                header = row
-                continue
-            line_no += 1
-            cells = row[: len(header)] + [None] * (len(header) - len(row))
-            yield archive_id, member, line_no, header, cells
+    header = None
+    line_no = 0
+    for row in _rows(zf, member):
+        if not row:
+            continue
+        if header is None:
+            header = row
+            continue
+        line_no += 1
+        cells = row[: len(header)] + [None] * (len(header) - len(row))
+        yield archive_id, member, line_no, header, cells
 
 
 def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,6 +11,14 @@ def feed_path(data_dir: str, feed: str) -> str:
     return f"{data_dir.rstrip('/')}/{feed}.parquet"
 
 
+def landing_path(data_dir: str, feed: str) -> str:
+    """Where a stream finds a feed: one file, or a folder that receives part files.
+
+    Written as a pattern, because a stream takes a plain path to be a folder.
+    """
+    return f"{data_dir.rstrip('/')}/{feed}.{{parquet}}"
+
+
 def read_feed_table(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """One landed feed table, read with its fixed schema."""
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(data_dir, feed))

@@ -3,7 +3,7 @@
 Layout under the store root::
 
     <root>/<table>/v<time>-<token>/part-*.parquet   one folder per version
-    <root>/<table>/_commits/v<time>-<token>          empty marker, written last
+    <root>/<table>/_commits/v<time>-<token>          marker with the schema, written last
 
 A write goes to a fresh version folder; only after it (and any check on it)
 has succeeded is the commit marker created. Readers take the newest version
@@ -18,11 +18,13 @@ less rewriting; plain Parquet keeps the jobs free of extra dependencies.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableStore:
@@ -42,9 +44,19 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
-    def _touch(self, path: str) -> None:
+    def _create(self, path: str, text: str) -> None:
         fs, p = self._path(path)
-        fs.create(p, False).close()
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def _content(self, path: str) -> str:
+        fs, p = self._path(path)
+        stream = fs.open(p)
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     # -- versions --------------------------------------------------------
     def table_dir(self, table: str) -> str:
@@ -63,8 +75,13 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame | None:
         """The current version of ``table``, or None if it was never published."""
-        path = self.current_path(table)
-        return self.spark.read.parquet(path) if path else None
+        version = self.current_version(table)
+        if version is None:
+            return None
+        # A partitioned table without rows has no file to take a schema from.
+        schema = self._content(f"{self.table_dir(table)}/_commits/{version}")
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else self.spark.read
+        return reader.parquet(f"{self.table_dir(table)}/{version}")
 
     def write(
         self,
@@ -85,8 +102,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        written = self.spark.read.parquet(path)
+        partitions = partition_by or []
+        schema = df.select(*(c for c in df.columns if c not in partitions), *partitions).schema
+        written = self.spark.read.schema(schema).parquet(path)
         if check is not None:
             check(written)
-        self._touch(f"{self.table_dir(table)}/_commits/{version}")
+        self._create(f"{self.table_dir(table)}/_commits/{version}", schema.json())
         return written
