@@ -453,11 +453,11 @@ def _str_ok(x: str) -> str:
 # are read as their text (a JSON number and a numeric string give the same
 # text, anything else fails the patterns below); date and name leaves stay
 # VARIANT so their kind can be checked.
-_NM_NUMERIC = (*AD_STAT_INT_FIELDS, *AD_STAT_FLOAT_FIELDS)
-_NM_SHAPE = "struct<name: variant, nmId: string, " + ", ".join(f"`{f}`: string" for f in _NM_NUMERIC) + ">"
+_METRICS = ", ".join(f"`{f}`: string" for f in (*AD_STAT_INT_FIELDS, *AD_STAT_FLOAT_FIELDS))
+_NM_SHAPE = f"struct<name: variant, nmId: string, {_METRICS}>"
 AD_STAT_SHAPE = (
-    "struct<advertId: string, views: string, "
-    "days: array<struct<date: variant, views: string, apps: array<struct<appType: string, views: string, "
+    f"struct<advertId: string, {_METRICS}, "
+    f"days: array<struct<date: variant, {_METRICS}, apps: array<struct<appType: string, {_METRICS}, "
     f"nms: array<{_NM_SHAPE}>>>>>, "
     "boosterStats: array<struct<date: variant, nm: string, avg_position: string>>>"
 )
@@ -465,22 +465,24 @@ AD_STAT_SHAPE = (
 
 def _ad_stat_leaves_sql() -> str:
     """SQL predicate over the shaped campaign ``c``: every leaf has an acceptable kind."""
-    nm_checks = " AND ".join(
-        [_str_ok("n.name"), _int_ok("n.nmId")]
-        + [_int_ok(f"n.`{f}`") for f in AD_STAT_INT_FIELDS]
-        + [_float_ok(f"n.`{f}`") for f in AD_STAT_FLOAT_FIELDS]
-    )
+
+    def metrics(level: str) -> list[str]:
+        return [_int_ok(f"{level}.`{f}`") for f in AD_STAT_INT_FIELDS] + [
+            _float_ok(f"{level}.`{f}`") for f in AD_STAT_FLOAT_FIELDS
+        ]
+
+    nm_checks = " AND ".join([_str_ok("n.name"), _int_ok("n.nmId"), *metrics("n")])
     app_checks = " AND ".join(
-        [_int_ok("a.appType"), _int_ok("a.views"), f"forall(coalesce(a.nms, array()), n -> n IS NULL OR ({nm_checks}))"]
+        [_int_ok("a.appType"), *metrics("a"), f"forall(coalesce(a.nms, array()), n -> n IS NULL OR ({nm_checks}))"]
     )
     day_checks = " AND ".join(
-        [_str_ok("d.date"), _int_ok("d.views"), f"forall(coalesce(d.apps, array()), a -> a IS NULL OR ({app_checks}))"]
+        [_str_ok("d.date"), *metrics("d"), f"forall(coalesce(d.apps, array()), a -> a IS NULL OR ({app_checks}))"]
     )
     booster_checks = " AND ".join([_str_ok("b.date"), _int_ok("b.nm"), _float_ok("b.avg_position")])
     return " AND ".join(
         [
             _int_ok("c.advertId"),
-            _int_ok("c.views"),
+            *metrics("c"),
             f"forall(coalesce(c.days, array()), d -> d IS NULL OR ({day_checks}))",
             f"forall(coalesce(c.boosterStats, array()), b -> b IS NULL OR ({booster_checks}))",
         ]
@@ -598,7 +600,17 @@ def prepare_ad_stats(feed: DataFrame) -> DataFrame:
 
 
 def reject_ad_stats(feed: DataFrame) -> DataFrame:
-    return keep_where(_checked_ad_stats(feed), F.col("reason").isNotNull(), ["arrival_id", "loaded_at", "reason", "body"])
+    """Campaign objects that are rejected whole, and those with days that cannot be stored for lack of a readable date."""
+
+    def unreadable(day: Column) -> Column:
+        text = F.try_variant_get(day["date"], "$", "string")
+        return text.isNotNull() & (F.trim(text) != "") & _parse_day(text).isNull()
+
+    lost_days = F.coalesce(F.exists("c.days", unreadable), F.lit(False))
+    checked = _checked_ad_stats(feed).withColumn(
+        "reason", F.coalesce("reason", F.when(lost_days, F.lit("the date of a day cannot be read; its other days are stored")))
+    )
+    return keep_where(checked, F.col("reason").isNotNull(), ["arrival_id", "loaded_at", "reason", "body"])
 
 
 # --------------------------------------------------------------------------

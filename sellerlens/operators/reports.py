@@ -361,14 +361,17 @@ def period_totals(economics: DataFrame) -> DataFrame:
 
 
 def metric_matrix(economics: DataFrame) -> DataFrame:
-    """Metrics as rows in display order, one dd.MM.yyyy column per day (newest first), the total last."""
+    """Metrics as rows in display order, one dd.MM.yyyy column per day (newest first), the period total last.
+
+    ``rule`` says how the total sums up a metric.
+    """
     long = metric_long(economics)
     days = [r["date_on"] for r in long.select("date_on").distinct().orderBy(F.col("date_on").desc()).collect()]
     labels = [d.strftime("%d.%m.%Y") for d in days]
     wide = long.groupBy("position", "metric").pivot("label", labels).agg(F.first("value"))
     totals = period_totals(economics)
     return totals.join(wide.drop("position"), "metric", "left").select(
-        "position", "metric", *[F.col(f"`{lb}`") for lb in labels], "total", "rule"
+        "position", "metric", "rule", *[F.col(f"`{lb}`") for lb in labels], "total"
     ).orderBy("position")
 
 
