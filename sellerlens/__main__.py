@@ -15,8 +15,8 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from sellerlens.operators.orders import DEFAULT_AS_OF
-from sellerlens.plans import jobs, refresh
+from sellerlens.plans import refresh
+from sellerlens.plans.tables import Tables
 from sellerlens.session import build_session
 from sellerlens.sources.schemas import FEED_NAMES
 from sellerlens.sources.store import TableStore
@@ -30,8 +30,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--data", required=True, help="landing folder")
         p.add_argument("--store", help="folder of the stored tables")
         p.add_argument("--checkpoints", help="folder of the stream checkpoints")
-        p.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF)
-        p.add_argument("--now", type=dt.datetime.fromisoformat, default=refresh.DEFAULT_NOW)
+        p.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="day of the run (default: today)")
+        p.add_argument("--now", type=dt.datetime.fromisoformat, default=dt.datetime.now(), help="time to judge freshness by (default: now)")
         p.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> None:
         mart = incremental_refresh(spark, sources, store, args.checkpoints, args.as_of)
         print(f"published mart: {mart.count()} product-days")
     else:
-        jobs.table_freshness(spark, args.data, args.now).show(truncate=False)
+        store = TableStore(spark, args.store) if args.store else None
+        tables = Tables(spark, None if store else args.data, store)
+        refresh.table_freshness(tables, args.now).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -61,7 +61,7 @@ def product_day_mart(
     rolling: DataFrame,
     storage: DataFrame,
     acceptance: DataFrame,
-    commission: DataFrame,
+    commissions: DataFrame,
     outcomes: DataFrame,
     card: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
@@ -72,7 +72,7 @@ def product_day_mart(
     the joins never multiply funnel rows. All of them join on the same two
     columns, so the funnel side keeps its hash partitioning from one join to
     the next; only the incoming side is shuffled (or broadcast when adaptive
-    execution finds it small). The product-level card join comes last.
+    execution finds it small). The joins on the card and on its category come last.
     """
     base = stitched.groupBy(F.col("nm_id").alias("nm_rep_nm_id"), F.col("dt_on").alias("nm_rep_date_on")).agg(
         F.sum("open_card_count").cast("bigint").alias("nm_rep_open_card_count"),
@@ -86,10 +86,11 @@ def product_day_mart(
     storage_day = storage.groupBy("nm_id", "date_on").agg(
         F.sum(F.col("summ").cast("decimal(38,10)")).cast("double").alias("summ")
     )
-    commission_day = keep_latest(
-        commission, ["nm_id", "upload_at"], ("subject_id", "parent_id"),
-        ("nm_id", "upload_at", "paid_storage_kgvp", "subject_name"), lowest=True,
-    )
+    # Rates belong to a category and a day; products meet them through the category of their card.
+    category_day = keep_latest(
+        commissions, ["subject_name", "upload_at"], ("subject_id", "parent_id"),
+        ("subject_name", "upload_at", "paid_storage_kgvp"), lowest=True,
+    ).toDF("tc_subject_name", "tc_upload_at", "tc_paid_storage_kgvp")
     sides = [
         _keyed(allocation, "nm_id", "date_at", adv_fs_sum="stat_cost_real"),
         _keyed(stocks, "nm_id", "date_receiving", stk_date_on="date_receiving", stk_summ="summ",
@@ -101,8 +102,6 @@ def product_day_mart(
         _keyed(storage_day, "nm_id", "date_on", psl_date_on="date_on", psl_summ="summ"),
         _keyed(acceptance, "nm_id", "shk_create_date_on", ar_date_on="shk_create_date_on", ar_count="count",
                ar_total="total"),
-        _keyed(commission_day, "nm_id", "upload_at", tc_paid_storage_kgvp="paid_storage_kgvp",
-               tc_subject_name="subject_name"),
         _keyed(outcomes, "nm_id", "date_on",
                fs_count_cancel_orders="count_cancel_orders", fs_sum_cancel_orders="sum_cancel_orders",
                fs_count_return_sales="count_return_sales", fs_sum_return_sales="sum_return_sales",
@@ -115,9 +114,14 @@ def product_day_mart(
     for side in sides:
         mart = mart.join(side, KEY, "left")
     names = card.select(
-        F.col("nm_id").alias("c_nm_id"), F.col("title").alias("sa_name"), F.upper("brand").alias("brand_name")
+        F.col("nm_id").alias("c_nm_id"), F.col("title").alias("sa_name"), F.upper("brand").alias("brand_name"),
+        F.col("subject_name").alias("c_subject_name"),
     )
     mart = mart.join(names, mart.nm_rep_nm_id == names.c_nm_id, "left")
+    same_category_day = (F.col("c_subject_name") == F.col("tc_subject_name")) & (
+        F.col("nm_rep_date_on") == F.col("tc_upload_at")
+    )
+    mart = mart.join(category_day, same_category_day, "left")
     mart = mart.withColumns(
         {
             "ozon_commission": F.lit(0.0),

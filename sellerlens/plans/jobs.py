@@ -22,7 +22,7 @@ from sellerlens.plans.views import Views
 from sellerlens.session import ensure_utc, new_run_folder
 from sellerlens.sources.archives import archive_problems, distinct_archives
 from sellerlens.sources.archives import read_zipped_csv as _read_zipped_csv
-from sellerlens.sources.feeds import read_feed_table
+from sellerlens.sources.feeds import landing_path, read_feed_table
 from sellerlens.sources.landed import read_feed as _read_feed
 from sellerlens.sources.landed import rejected_responses
 from sellerlens.sources.store import TableStore
@@ -330,16 +330,22 @@ def published_mart(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: Table
     return refresh.publish_mart(store, _views(spark, data_dir, as_of).product_day_mart, with_month=True)
 
 
-def _slice(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, **filters) -> DataFrame:
-    return reports.mart_slice(published_mart(spark, data_dir, as_of), **filters)
+def report_mart(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """The mart that ``store`` has published; without a store, or before it has a mart, a fresh one."""
+    mart = refresh.read_published_mart(store, with_month=True) if store is not None else None
+    return published_mart(spark, data_dir, as_of, store) if mart is None else mart
+
+
+def _slice(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableStore | None = None, **filters) -> DataFrame:
+    return reports.mart_slice(report_mart(spark, data_dir, as_of, store), **filters)
 
 
 def mart_slice(spark, data_dir, **filters):
     return _slice(spark, data_dir, **filters)
 
 
-def filter_facets(spark, data_dir):
-    return reports.filter_facets(published_mart(spark, data_dir))
+def filter_facets(spark, data_dir, store: TableStore | None = None):
+    return reports.filter_facets(report_mart(spark, data_dir, store=store))
 
 
 def kpi_summary(spark, data_dir, **filters):
@@ -378,9 +384,9 @@ def stock_summary(spark, data_dir, **filters):
     return reports.stock_summary(_slice(spark, data_dir, **filters))
 
 
-def stock_turnover_by_product(spark, data_dir):
+def stock_turnover_by_product(spark, data_dir, store: TableStore | None = None):
     """Per product and day: FBO and FBS stock over the average daily orders of the last week."""
-    return reports.stock_turnover_by_product(published_mart(spark, data_dir))
+    return reports.stock_turnover_by_product(report_mart(spark, data_dir, store=store))
 
 
 def stock_by_article(spark, data_dir, **filters):
@@ -400,8 +406,8 @@ def stream_order_merge(spark, data_dir, max_files_per_trigger: int | None = None
 
     ensure_utc(spark)
     store, checkpoints = _stream_folders(spark, "stream_order_merge")
-    return stream_merge(spark, data_dir, "load_orders", store, f"{checkpoints}/order_feed",
-                        glob="order_feed.parquet", max_files_per_trigger=max_files_per_trigger)
+    return stream_merge(spark, landing_path(data_dir, "order_feed"), "load_orders", store,
+                        f"{checkpoints}/order_feed", max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_ad_stats_merge(spark, data_dir, max_files_per_trigger: int | None = None):
@@ -410,8 +416,8 @@ def stream_ad_stats_merge(spark, data_dir, max_files_per_trigger: int | None = N
 
     ensure_utc(spark)
     store, checkpoints = _stream_folders(spark, "stream_ad_stats_merge")
-    return stream_merge(spark, data_dir, "load_ad_stats", store, f"{checkpoints}/ad_stat_feed",
-                        glob="ad_stat_feed.parquet", max_files_per_trigger=max_files_per_trigger)
+    return stream_merge(spark, landing_path(data_dir, "ad_stat_feed"), "load_ad_stats", store,
+                        f"{checkpoints}/ad_stat_feed", max_files_per_trigger=max_files_per_trigger)
 
 
 def incremental_refresh(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
@@ -421,12 +427,12 @@ def incremental_refresh(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
 
     ensure_utc(spark)
     store, checkpoints = _stream_folders(spark, "incremental_refresh")
-    sources = {feed: (data_dir, f"{feed}.parquet") for feed in FEED_NAMES}
+    sources = {feed: (landing_path(data_dir, feed), None) for feed in FEED_NAMES}
     return _incremental_refresh(spark, sources, store, checkpoints, as_of)
 
 
-def seller_dashboard(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, **filters):
+def seller_dashboard(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableStore | None = None, **filters):
     """The whole report page for one filter choice, as one long frame (section, item, label, value)."""
     from sellerlens.plans.dashboard import dashboard_long
 
-    return dashboard_long(published_mart(spark, data_dir, as_of), **filters)
+    return dashboard_long(report_mart(spark, data_dir, as_of, store), **filters)

@@ -116,12 +116,12 @@ def _quarantine_sources(spark: SparkSession, data_dir: str, store: TableStore) -
 def table_freshness(tables: Tables, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Row count, loaded flag, latest date and freshness (under 48 hours) of every stored table.
 
-    One aggregate per table, unioned into a single job. A table that cannot
-    be read gets a row with its error message.
+    One aggregate per table, run as concurrent jobs. A table that cannot be
+    read gets a row with its error message and does not touch the others.
     """
     spark = tables.spark
-    parts = []
-    for loader in LOADERS.values():
+
+    def look(loader: Loader) -> tuple:
         try:
             df = tables[loader.table]
             last = (
@@ -129,23 +129,18 @@ def table_freshness(tables: Tables, now: dt.datetime = DEFAULT_NOW) -> DataFrame
                 if loader.date_column
                 else F.lit(None).cast("timestamp_ntz")
             )
-            part = df.agg(F.count(F.lit(1)).alias("row_count"), last.alias("last_update")).select(
-                F.lit(loader.table).alias("table_name"),
-                F.lit(loader.date_column).cast("string").alias("date_column"),
-                "row_count", "last_update", F.lit(None).cast("string").alias("error"),
-            )
-        except Exception as exc:  # an unreadable table is reported, not raised
-            part = spark.createDataFrame(
-                [(loader.table, loader.date_column, 0, None, str(exc)[:1000])],
-                "table_name STRING, date_column STRING, row_count BIGINT, last_update TIMESTAMP_NTZ, error STRING",
-            )
-        parts.append(part)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+            return loader.table, loader.date_column, *df.agg(F.count(F.lit(1)), last).first(), None
+        except Exception as error:  # an unreadable table is reported, not raised
+            return loader.table, loader.date_column, 0, None, str(error)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(LOADERS), spark.sparkContext.defaultParallelism))) as pool:
+        rows = list(pool.map(look, LOADERS.values()))
+    found = spark.createDataFrame(
+        rows, "table_name STRING, date_column STRING, row_count BIGINT, last_update TIMESTAMP_NTZ, error STRING"
+    )
     age_hours = (F.unix_micros(F.lit(now).cast("timestamp_ntz").cast("timestamp"))
                  - F.unix_micros(F.col("last_update").cast("timestamp"))) / 3.6e9
-    return union.select(
+    return found.select(
         "table_name", "date_column", "row_count",
         (F.col("row_count") > 0).alias("loaded"),
         "last_update",

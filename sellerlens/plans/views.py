@@ -119,7 +119,7 @@ class Views:
             self.redemption_rolling,
             self.storage_daily,
             self.acceptance_daily,
-            self.product_commission,
+            self.t["tariffs_commission"],
             self.order_outcomes,
             self.latest_card,
             self.as_of,
