@@ -169,16 +169,16 @@ def upsert(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime
     """Merge the orders landed from ``cutoff`` on onto the table stored from earlier landings."""
     from pyspark.sql import functions as F
 
-    from sellerlens.plans.tables import merge_batch
+    from sellerlens.plans import tables
 
     ensure_utc(spark)
     store = _store(spark, "upsert", store)
     loader = LOADERS["load_orders"]
     feed = read_feed_table(spark, data_dir, "order_feed")
     at = F.lit(cutoff).cast("timestamp_ntz")
-    store.write(loader.table, merge_batch(loader, feed.where(F.col("loaded_at") < at)))
-    batch = feed.where(F.col("loaded_at") >= at)
-    return store.write(loader.table, merge_batch(loader, batch, store.read(loader.table)))
+    tables.upsert(store, loader, feed.where(F.col("loaded_at") < at))
+    tables.upsert(store, loader, feed.where(F.col("loaded_at") >= at))
+    return tables.read_table(store, loader)
 
 
 # -- key sets --------------------------------------------------------------

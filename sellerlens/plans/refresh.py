@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sellerlens.operators.loaders import LOADERS, Loader
 from sellerlens.operators.mart import MART_COLUMNS
 from sellerlens.operators.orders import DEFAULT_AS_OF
-from sellerlens.plans.tables import Tables, load_into_store
+from sellerlens.plans.tables import Tables, load_into_store, read_table
 from sellerlens.plans.views import VIEW_NAMES, Views
 from sellerlens.sources.archives import archive_problems, distinct_archives
 from sellerlens.sources.feeds import read_feed_table
@@ -90,7 +90,7 @@ def full_refresh(
     # All row counts in one job: a union of one-row aggregates over the current versions.
     parts = []
     for loader in LOADERS.values():
-        stored = store.read(loader.table)
+        stored = read_table(store, loader)
         count = stored.agg(F.count(F.lit(1)).alias("row_count")) if stored is not None else None
         if count is None:
             count = spark.createDataFrame([(0,)], "row_count BIGINT")

@@ -7,13 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.functions.latest import merge_latest
+from sellerlens.functions.latest import keep_latest, merge_latest
 from sellerlens.operators.loaders import LOADERS, LOADERS_BY_TABLE, Loader
 from sellerlens.sources.archives import distinct_archives
 from sellerlens.sources.feeds import read_feed_table
 from sellerlens.sources.schemas import FEED_SCHEMAS
 from sellerlens.sources.store import TableStore
 
+MAX_PARTS = 16
+
 
 def landed_input(spark: SparkSession, data_dir: str, loader: Loader) -> DataFrame:
     df = read_feed_table(spark, data_dir, loader.feed)
@@ -29,6 +31,28 @@ def merge_batch(loader: Loader, batch: DataFrame, stored: DataFrame | None = Non
     )
 
 
+def read_table(store: TableStore, loader: Loader) -> DataFrame | None:
+    """The stored table of ``loader``, merged over its parts; None if it was never stored."""
+    stored = store.read(loader.table)
+    if store.parts(loader.table) < 2:
+        return stored
+    order = [o for o in loader.order if o in stored.columns]
+    return keep_latest(stored, loader.keys, order, loader.columns, loader.keep_latest_non_null)
+
+
+def upsert(store: TableStore, loader: Loader, batch: DataFrame) -> None:
+    """Merge a landed batch into the stored table of ``loader``.
+
+    The batch is written as a part of its own, so a merge costs what the batch
+    costs. Reading merges the parts; when there are ``MAX_PARTS``, the next
+    batch rewrites the table as one.
+    """
+    if store.parts(loader.table) < MAX_PARTS:
+        store.write(loader.table, merge_batch(loader, batch), add=True)
+    else:
+        store.write(loader.table, merge_batch(loader, batch, read_table(store, loader)))
+
+
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A stored table with no rows, typed as its loader writes it."""
     loader = LOADERS.get(table) or LOADERS_BY_TABLE[table]
@@ -67,7 +91,7 @@ class Tables:
 
     def _load(self, table: str) -> DataFrame:
         if self.store is not None and self.store.exists(table):
-            return self.store.read(table)
+            return read_table(self.store, LOADERS_BY_TABLE[table])
         if self.data_dir is None:
             # Never stored (its loader has not succeeded yet): an empty table with the stored columns.
             return empty_table(self.spark, table)
@@ -100,10 +124,12 @@ def write_quarantine(store: TableStore, loader: Loader, batch: DataFrame) -> Non
     if loader.rejects is None:
         return
     rejected = loader.rejects(batch)
-    previous = store.read(quarantine_table(loader))
-    if previous is not None:
-        rejected = previous.unionByName(rejected).distinct()
-    store.write(quarantine_table(loader), rejected)
+    table = quarantine_table(loader)
+    previous = store.read(table)
+    if previous is None or store.parts(table) < MAX_PARTS:
+        store.write(table, rejected if previous is None else rejected.subtract(previous), add=True)
+    else:
+        store.write(table, previous.unionByName(rejected).distinct())
 
 
 def load_into_store(spark: SparkSession, data_dir: str, loader: Loader, store: TableStore) -> DataFrame:
@@ -114,4 +140,5 @@ def load_into_store(spark: SparkSession, data_dir: str, loader: Loader, store: T
     """
     landed = landed_input(spark, data_dir, loader)
     write_quarantine(store, loader, landed)
-    return store.write(loader.table, merge_batch(loader, landed, store.read(loader.table)))
+    upsert(store, loader, landed)
+    return read_table(store, loader)

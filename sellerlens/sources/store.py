@@ -3,7 +3,10 @@
 Layout under the store root::
 
     <root>/<table>/v<time>-<token>/part-*.parquet   one folder per version
-    <root>/<table>/_commits/v<time>-<token>          marker with the schema, written last
+    <root>/<table>/_commits/v<time>-<token>          marker with schema and parts, written last
+
+A version is complete in itself, or adds its rows to those of earlier versions,
+which its marker lists as further parts of the table.
 
 A write goes to a fresh version folder; only after it (and any check on it)
 has succeeded is the commit marker created. Readers take the newest version
@@ -79,9 +82,17 @@ class TableStore:
         if version is None:
             return None
         # A partitioned table without rows has no file to take a schema from.
-        schema = self._content(f"{self.table_dir(table)}/_commits/{version}")
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema))) if schema else self.spark.read
-        return reader.parquet(f"{self.table_dir(table)}/{version}")
+        marker = self._marker(table, version)
+        folders = [f"{self.table_dir(table)}/{part}" for part in marker["parts"]]
+        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*folders)
+
+    def parts(self, table: str) -> int:
+        """How many versions make up the current table; 0 if it was never published."""
+        version = self.current_version(table)
+        return len(self._marker(table, version)["parts"]) if version else 0
+
+    def _marker(self, table: str, version: str) -> dict:
+        return json.loads(self._content(f"{self.table_dir(table)}/_commits/{version}"))
 
     def write(
         self,
@@ -89,11 +100,14 @@ class TableStore:
         df: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
         partition_by: list[str] | None = None,
+        add: bool = False,
     ) -> DataFrame:
         """Write ``df`` as a new version, run ``check`` on it, then publish it.
 
         ``check`` receives the written data and raises to refuse publishing;
-        the previous version then stays current. Returns the written data,
+        the previous version then stays current. With ``add`` the rows join
+        those of the current version, which are not touched; the caller then
+        merges them when it reads the table. Returns the written data,
         read back, so later steps start from storage rather than lineage.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -107,5 +121,8 @@ class TableStore:
         written = self.spark.read.schema(schema).parquet(path)
         if check is not None:
             check(written)
-        self._create(f"{self.table_dir(table)}/_commits/{version}", schema.json())
+        current = self.current_version(table) if add else None
+        earlier = self._marker(table, current)["parts"] if current else []
+        marker = {"schema": json.loads(schema.json()), "parts": [*earlier, version]}
+        self._create(f"{self.table_dir(table)}/_commits/{version}", json.dumps(marker))
         return written

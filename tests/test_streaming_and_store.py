@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from sellerlens.plans import jobs
+from sellerlens.operators.loaders import LOADERS
+from sellerlens.plans import jobs, tables
 from sellerlens.plans.tables import compute_table
 from sellerlens.sources.feeds import read_feed_table
 from sellerlens.sources.store import TableStore
@@ -105,3 +106,19 @@ def test_incremental_refresh_publishes_the_batch_mart(spark, sf0001):
     batch = jobs.product_day_mart(spark, sf0001)
     assert streamed.columns == batch.columns
     assert _sorted_rows(streamed) == _sorted_rows(batch)
+
+
+def test_a_merge_writes_its_batch_and_parts_are_merged_on_reading(spark, sf0001, scratch, monkeypatch):
+    store, loader = TableStore(spark, scratch), LOADERS["load_orders"]
+    feed = read_feed_table(spark, sf0001, "order_feed")
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    expected = tables.merge_batch(loader, feed)
+    batches = [feed.where(f"pmod(arrival_id, 5) = {i}") for i in (3, 0, 4, 1, 2)]
+    sizes = []
+    for batch in [*batches, batches[0]]:
+        tables.upsert(store, loader, batch)
+        sizes.append((store.parts(loader.table), spark.read.parquet(store.current_path(loader.table)).count()))
+    assert [parts for parts, _ in sizes] == [1, 2, 3, 1, 2, 3]
+    assert sizes[1][1] == tables.merge_batch(loader, batches[1]).count() < expected.count()
+    found = tables.read_table(store, loader)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
