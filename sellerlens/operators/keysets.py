@@ -11,8 +11,6 @@ from sellerlens.operators.orders import DEFAULT_AS_OF
 
 # Campaign statuses worth fetching statistics for: finished, running, paused.
 ACTIVE_CAMPAIGN_STATUSES = (7, 9, 11)
-# Largest warehouse list that is broadcast to pair with the barcodes.
-MAX_BROADCAST_WAREHOUSES = 100_000
 
 
 def active_campaigns(
@@ -38,18 +36,15 @@ def product_universe(stocks: DataFrame, cards: DataFrame) -> DataFrame:
     return stocks.select("nm_id").unionByName(cards.select("nm_id")).distinct()
 
 
-def fbs_stock_targets(warehouses: DataFrame, cards: DataFrame, max_broadcast: int = MAX_BROADCAST_WAREHOUSES) -> DataFrame:
+def fbs_stock_targets(warehouses: DataFrame, cards: DataFrame) -> DataFrame:
     """Every seller warehouse paired with every known barcode: the stock requests to make.
 
-    The pairing is the product itself. The seller's warehouse list is tiny
-    and is broadcast after its size has been checked; a list beyond
-    ``max_broadcast`` pairs through a shuffled product instead.
+    The pairing is the product itself. Spark broadcasts the warehouse list
+    when it finds it small enough.
     """
     ids = warehouses.where(F.col("warehouse_id").isNotNull()).select("warehouse_id").distinct()
     barcodes = cards.where(F.col("barcode").isNotNull()).select("barcode").distinct()
-    n = ids.count()
-    side = F.broadcast(ids) if n <= max_broadcast else ids
-    return side.crossJoin(barcodes).select("warehouse_id", "barcode")
+    return ids.crossJoin(barcodes).select("warehouse_id", "barcode")
 
 
 def backfill_range(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
