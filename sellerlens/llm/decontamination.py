@@ -67,8 +67,8 @@ class Seeds:
     def rare(self, frequency: np.ndarray, span: int) -> np.ndarray:
         """Of every ``span`` n-grams in a row of an item, the one that the fewest documents have."""
         chosen = []
-        for item in range(len(self.items)):
-            grams = np.searchsorted(self.grams, self.code_of[self.item_of == item])
+        of_items = np.searchsorted(self.item_of, np.arange(1, len(self.items)))
+        for grams in np.split(np.searchsorted(self.grams, self.code_of), of_items):
             counts = frequency[grams]
             chosen += [grams[i + counts[i : i + span].argmin()] for i in range(max(len(grams) - span + 1, min(len(grams), 1)))]
         return np.unique(np.array(chosen, int))
