@@ -12,6 +12,10 @@ To compare all such strings without moving them:
 3. Suffixes: the windows of those phrases are sorted, and those that an earlier
    document has too go.
 
+No text is too common for one task. Copies within a batch of documents are settled
+where they are found, so a batch sends one document for each string at most. Triggers
+that many documents surround with different text are dealt out by phrase instead.
+
 Corpus order is needed only among equal strings, so sorting by 64-bit hashes stands in
 for the lexicographic order of a suffix array. Texts are written once, in compressed
 chunks below the shared folder; only hashes and places are shuffled.
@@ -31,10 +35,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.llm.common import documents, stored
+from sellerlens.llm.common import documents, stored, thinned
 from sellerlens.session import new_run_folder
 
 LENGTH, TRIGGER = 50, 24
+CROWDED = 0
 SEGMENT = 1 << 20
 LAST = np.iinfo(np.int64).max
 PLACE = np.uint64(SEGMENT * 2 - 1)
@@ -88,13 +93,20 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zstandard.decompress(data), np.int64))
 
 
-def deal(chunk: str, keys: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pd.DataFrame:
-    """One row per bucket with its keys, documents and places; an empty chunk gives one empty row."""
-    order = np.argsort(bucket, kind="stable")
+def deal(chunk: str, keys: np.ndarray, strings: np.ndarray, bucket: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pd.DataFrame:
+    """One row per bucket with its keys, documents and places; an empty chunk gives one empty row.
+
+    Of equal ``strings`` only those of the first document are dealt. The places of the
+    others, which are known to go, are in ``known`` of the first row.
+    """
+    later = first_documents(docs, np.unique(strings, return_inverse=True)[1]) < docs
+    rest = np.flatnonzero(~later)
+    order = rest[np.argsort(bucket[rest], kind="stable")]
     numbers, starts = np.unique(bucket[order], return_index=True)
     parts = np.split(order, starts[1:]) if len(order) else [order]
-    rows = [(chunk, keys[p].tobytes(), pack(docs[p]), pack(places[p])) for p in parts]
-    frame = pd.DataFrame(rows, columns=["chunk", "keys", "docs", "places"])
+    rows = [(chunk, keys[p].tobytes(), pack(docs[p]), pack(places[p]), None) for p in parts]
+    frame = pd.DataFrame(rows, columns=["chunk", "keys", "docs", "places", "known"])
+    frame.loc[0, "known"] = pack(places[later])
     frame.insert(0, "bucket", numbers.astype(np.int64) if len(order) else [0])
     return frame
 
@@ -114,13 +126,15 @@ def first_documents(docs: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def answer(rows: pd.DataFrame, source: np.ndarray, **chosen: np.ndarray) -> pd.DataFrame:
-    """For each source row the places that are chosen, in the columns' names."""
+    """For each source row the places that are chosen, in the columns' names, and those already known to go."""
     places = [unpack(p) for p in rows["places"]]
     bounds = np.searchsorted(source, np.arange(len(rows) + 1))
     columns = {
         name: [pack(p[mask[a:b]]) for p, a, b in zip(places, bounds, bounds[1:], strict=False)] for name, mask in chosen.items()
     }
-    return pd.DataFrame({"chunk": rows["chunk"], **columns})
+    known = rows.loc[rows["known"].notna(), ["chunk", "known"]].rename(columns={"known": "gone"})
+    judged = pd.concat([pd.DataFrame({"chunk": rows["chunk"], **columns}), known])
+    return judged.where(judged.notna(), None)
 
 
 def judge_phrases(rows: pd.DataFrame) -> pd.DataFrame:
@@ -132,7 +146,7 @@ def judge_phrases(rows: pd.DataFrame) -> pd.DataFrame:
     among = first_documents(docs, trigger)
     elsewhere = -first_documents(-docs, trigger) > among
     several = first_documents(phrase, trigger) < -first_documents(-phrase, trigger)
-    return answer(rows, source, gone=earlier, open=~earlier & elsewhere & several)
+    return answer(rows, source, gone=earlier, open=~earlier & (elsewhere & several | (keys["trigger"] == CROWDED)))
 
 
 def judge_windows(rows: pd.DataFrame) -> pd.DataFrame:
@@ -164,13 +178,32 @@ def numbered(ids: list, lengths: list[int]) -> np.ndarray:
     return np.repeat(np.array([LAST - 1 if i is None else i for i in ids], np.int64), lengths)
 
 
-def parse_batch(chunk: str, ids: list, texts: list[bytes], buckets: int) -> pd.DataFrame:
+def crowded_triggers(docs: DataFrame, sample_rows: int = 20_000, min_documents: int = 10) -> np.ndarray:
+    """Triggers that ``min_documents`` of about ``sample_rows`` documents have, in order.
+
+    They only decide which task compares a phrase, so the sample has no effect on what is removed.
+    """
+
+    def triggers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(phrases((text or "").encode())[2]) for text in batch["text"]]
+            kind, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
+            yield pd.DataFrame({"kind": kind.view(np.int64), "n": n})
+
+    sample = thinned(docs.select("doc_id", "text"), sample_rows, F.col("doc_id"), F.col("text"))
+    counts = sample.select("text").mapInPandas(triggers, "kind long, n long").groupBy("kind").agg(F.sum("n").alias("n"))
+    return np.sort(counts.where(F.col("n") >= min_documents).select("kind").toPandas()["kind"].to_numpy(np.int64).view(np.uint64))
+
+
+def parse_batch(chunk: str, ids: list, texts: list[bytes], buckets: int, crowded: np.ndarray) -> pd.DataFrame:
     found = [phrases(text)[:4] for text in texts]
     kind, content = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.uint64) for i in (2, 3))
+    spread = np.isin(kind, crowded)
     keys = np.empty(len(kind), [("trigger", np.uint32), ("content", np.uint64)])
-    keys["trigger"], keys["content"] = kind & np.uint64(2**32 - 1), content
+    keys["trigger"], keys["content"] = np.where(spread, np.uint64(CROWDED), kind & np.uint64(2**32 - 1)), content
     docs = numbered(ids, [len(f[0]) for f in found])
-    return deal(chunk, keys, (kind >> HALF) % np.uint64(buckets), docs, np.arange(len(kind)))
+    bucket = (np.where(spread, content, kind) >> HALF) % np.uint64(buckets)
+    return deal(chunk, keys, content, bucket, docs, np.arange(len(kind)))
 
 
 def open_windows(chunk: str, ids: list, texts: list[bytes], chosen: np.ndarray, buckets: int) -> pd.DataFrame:
@@ -187,9 +220,9 @@ def open_windows(chunk: str, ids: list, texts: list[bytes], chosen: np.ndarray,
             docs.append(numbered([doc_id], [len(place)]))
         before, offset = before + len(first), offset + len(text)
     if not keys:
-        return deal(chunk, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return deal(chunk, *[np.zeros(0, np.uint64)] * 3, *[np.zeros(0, np.int64)] * 2)
     hashes = np.concatenate(keys)
-    return deal(chunk, hashes, (hashes >> HALF) % np.uint64(buckets), np.concatenate(docs), np.concatenate(places))
+    return deal(chunk, hashes, hashes, (hashes >> HALF) % np.uint64(buckets), np.concatenate(docs), np.concatenate(places))
 
 
 def covered(texts: list[bytes], gone: np.ndarray, windows: np.ndarray) -> Iterator[np.ndarray]:
@@ -217,7 +250,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     chunks = Chunks(new_run_folder(spark, "texts"))
     buckets = max(64, docs.count() // 1_000)
-    dealt = "bucket long, chunk string, keys binary, docs binary, places binary"
+    dealt = "bucket long, chunk string, keys binary, docs binary, places binary, known binary"
+    crowded = crowded_triggers(docs)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
@@ -225,7 +259,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             name = f"{TaskContext.get().partitionId()}-{number}.parquet"
             chunks.write(name, batch)
             ids, texts = batch.column("doc_id").to_pylist(), [(t or "").encode() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pandas(parse_batch(name, ids, texts, buckets), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(parse_batch(name, ids, texts, buckets, crowded), preserve_index=False)
 
     def windows(rows: pd.DataFrame) -> pd.DataFrame:
         name = rows["chunk"].iloc[0]
@@ -248,7 +282,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     judged = stored(parsed.groupBy("bucket").applyInPandas(judge_phrases, "chunk string, gone binary, open binary"), "phrases")
     # A chunk means much work for few shuffled bytes, so the number of tasks follows the chunks.
     tasks = max(1, judged.select("chunk").distinct().count())
-    opened = judged.select("chunk", "open").repartition(tasks, "chunk").groupBy("chunk").applyInPandas(windows, dealt)
+    opened = judged.select("chunk", "open").where("open IS NOT NULL").repartition(tasks, "chunk").groupBy("chunk").applyInPandas(windows, dealt)
     single = opened.groupBy("bucket").applyInPandas(judge_windows, "chunk string, gone binary")
     gone = judged.select("chunk", "gone", F.lit(False).alias("single")).union(single.select("chunk", "gone", F.lit(True)))
     return gone.repartition(tasks, "chunk").groupBy("chunk").applyInPandas(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
