@@ -47,10 +47,11 @@ def upsert(store: TableStore, loader: Loader, batch: DataFrame) -> None:
     costs. Reading merges the parts; when there are ``MAX_PARTS``, the next
     batch rewrites the table as one.
     """
-    if store.parts(loader.table) < MAX_PARTS:
+    parts = store.part_names(loader.table)
+    if len(parts) < MAX_PARTS:
         store.write(loader.table, merge_batch(loader, batch), add=True)
     else:
-        store.write(loader.table, merge_batch(loader, batch, read_table(store, loader)))
+        store.write(loader.table, merge_batch(loader, batch, read_table(store, loader)), merged=parts)
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
@@ -125,11 +126,11 @@ def write_quarantine(store: TableStore, loader: Loader, batch: DataFrame) -> Non
         return
     rejected = loader.rejects(batch)
     table = quarantine_table(loader)
-    previous = store.read(table)
-    if previous is None or store.parts(table) < MAX_PARTS:
+    parts, previous = store.part_names(table), store.read(table)
+    if previous is None or len(parts) < MAX_PARTS:
         store.write(table, rejected if previous is None else rejected.subtract(previous), add=True)
     else:
-        store.write(table, previous.unionByName(rejected).distinct())
+        store.write(table, previous.unionByName(rejected).distinct(), merged=parts)
 
 
 def load_into_store(spark: SparkSession, data_dir: str, loader: Loader, store: TableStore) -> DataFrame:

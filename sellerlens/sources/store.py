@@ -2,18 +2,19 @@
 
 Layout under the store root::
 
-    <root>/<table>/v<time>-<token>/part-*.parquet   one folder per version
-    <root>/<table>/_commits/v<time>-<token>          marker with schema and parts, written last
+    <root>/<table>/v<time>-<token>/part-*.parquet   one folder per write
+    <root>/<table>/_commits/v<number>                marker with schema and parts, one per version
 
-A version is complete in itself, or adds its rows to those of earlier versions,
-which its marker lists as further parts of the table.
+The parts of a version are the folders that hold its rows: one, or several when
+writes have added rows to those of earlier versions.
 
-A write goes to a fresh version folder; only after it (and any check on it)
-has succeeded is the commit marker created. Readers take the newest version
-that has a marker, so they see the previous table or the new one, never a
-partial write, and a failed or interrupted write leaves the previous version
-current. Older versions are kept; the store never deletes what a caller
-passed in.
+A write goes to a fresh folder; only after it (and any check on it) has succeeded
+is the commit marker created. Readers take the newest version, so they see the
+previous table or the new one, never a partial write, and a failed or interrupted
+write leaves the previous version current. Versions are numbered and a marker is
+never replaced, so of two writers that add to the same version one comes second
+and adds to the other's. Older versions are kept; the store never deletes what a
+caller passed in.
 
 A table format with MERGE (Delta Lake, Iceberg) does the same job with
 less rewriting; plain Parquet keeps the jobs free of extra dependencies.
@@ -22,6 +23,7 @@ less rewriting; plain Parquet keeps the jobs free of extra dependencies.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -29,6 +31,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Shared file systems refuse to rename onto an existing file; a local one does not.
+COMMITTING = threading.Lock()
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -47,11 +52,21 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
-    def _create(self, path: str, text: str) -> None:
-        fs, p = self._path(path)
-        out = fs.create(p, False)
-        out.write(bytearray(text.encode()))
+    def _commit(self, table: str, number: int, part: str, marker: dict) -> bool:
+        """Publish a marker as a whole; False if another writer took its number."""
+        folder = f"{self.table_dir(table)}/_commits"
+        fs, target = self._path(f"{folder}/v{number:020d}")
+        _, draft = self._path(f"{folder}/new-{part}-{number}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(marker).encode()))
         out.close()
+        with COMMITTING:
+            if not fs.exists(target) and fs.rename(draft, target):
+                return True
+        fs.delete(draft, False)
+        if fs.exists(target):
+            return False
+        raise OSError(f"cannot publish {target}")
 
     def _content(self, path: str) -> str:
         fs, p = self._path(path)
@@ -73,8 +88,9 @@ class TableStore:
         return self.current_version(table) is not None
 
     def current_path(self, table: str) -> str | None:
-        v = self.current_version(table)
-        return f"{self.table_dir(table)}/{v}" if v else None
+        """The folder of the last write."""
+        parts = self.part_names(table)
+        return f"{self.table_dir(table)}/{parts[-1]}" if parts else None
 
     def read(self, table: str) -> DataFrame | None:
         """The current version of ``table``, or None if it was never published."""
@@ -86,10 +102,13 @@ class TableStore:
         folders = [f"{self.table_dir(table)}/{part}" for part in marker["parts"]]
         return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*folders)
 
-    def parts(self, table: str) -> int:
-        """How many versions make up the current table; 0 if it was never published."""
+    def part_names(self, table: str) -> list[str]:
+        """The parts of the current table, the last written last; none if it was never published."""
         version = self.current_version(table)
-        return len(self._marker(table, version)["parts"]) if version else 0
+        return self._marker(table, version)["parts"] if version else []
+
+    def parts(self, table: str) -> int:
+        return len(self.part_names(table))
 
     def _marker(self, table: str, version: str) -> dict:
         return json.loads(self._content(f"{self.table_dir(table)}/_commits/{version}"))
@@ -101,17 +120,20 @@ class TableStore:
         check: Callable[[DataFrame], None] | None = None,
         partition_by: list[str] | None = None,
         add: bool = False,
+        merged: list[str] | None = None,
     ) -> DataFrame:
         """Write ``df`` as a new version, run ``check`` on it, then publish it.
 
         ``check`` receives the written data and raises to refuse publishing;
         the previous version then stays current. With ``add`` the rows join
         those of the current version, which are not touched; the caller then
-        merges them when it reads the table. Returns the written data,
-        read back, so later steps start from storage rather than lineage.
+        merges them when it reads the table. ``merged`` names parts whose rows
+        ``df`` has already: it takes their place and joins whatever others were
+        added meanwhile. Returns the written data, read back, so later steps
+        start from storage rather than lineage.
         """
-        version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(table)}/{version}"
+        part = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_dir(table)}/{part}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -121,8 +143,10 @@ class TableStore:
         written = self.spark.read.schema(schema).parquet(path)
         if check is not None:
             check(written)
-        current = self.current_version(table) if add else None
-        earlier = self._marker(table, current)["parts"] if current else []
-        marker = {"schema": json.loads(schema.json()), "parts": [*earlier, version]}
-        self._create(f"{self.table_dir(table)}/_commits/{version}", json.dumps(marker))
-        return written
+        while True:
+            current = self.current_version(table)
+            others = self._marker(table, current)["parts"] if current and (add or merged) else []
+            marker = {"schema": json.loads(schema.json()), "parts": [p for p in others if p not in (merged or [])] + [part]}
+            number = int(current[1:21]) + 1 if current else 1
+            if self._commit(table, number, part, marker):
+                return written

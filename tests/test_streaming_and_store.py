@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -101,6 +102,20 @@ def test_store_readers_see_only_committed_versions(spark, scratch):
     assert [r.x for r in store.read("t").collect()] == [3]
 
 
+def test_writers_at_the_same_time_lose_no_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    frames = [spark.createDataFrame([(i,)], "x int") for i in range(12)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda df: store.write("t", df, add=True), frames))
+    assert sorted(r.x for r in store.read("t").collect()) == list(range(12))
+
+    parts, whole = store.part_names("t"), store.read("t")
+    store.write("t", spark.createDataFrame([(12,)], "x int"), add=True)  # while another writer merges the parts
+    store.write("t", whole, merged=parts)
+    assert store.parts("t") == 2
+    assert sorted(r.x for r in store.read("t").collect()) == list(range(13))
+
+
 def test_incremental_refresh_publishes_the_batch_mart(spark, sf0001):
     streamed = jobs.incremental_refresh(spark, sf0001)
     batch = jobs.product_day_mart(spark, sf0001)
