@@ -128,7 +128,7 @@ def write_quarantine(store: TableStore, loader: Loader, batch: DataFrame) -> Non
     table = quarantine_table(loader)
     parts, previous = store.part_names(table), store.read(table)
     if previous is None or len(parts) < MAX_PARTS:
-        store.write(table, rejected if previous is None else rejected.subtract(previous), add=True)
+        store.write(table, rejected.distinct() if previous is None else rejected.subtract(previous), add=True)
     else:
         store.write(table, previous.unionByName(rejected).distinct(), merged=parts)
 

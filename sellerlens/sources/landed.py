@@ -36,15 +36,6 @@ def _envelope(feeds: Iterable[str]) -> Column:
     return branches
 
 
-def _unique_responses(landed: DataFrame, feeds: Iterable[str]) -> DataFrame:
-    feeds = list(feeds)
-    # Replayed landing files are exact copies sharing a response_id; a plain
-    # distinct removes them with a hash aggregate, partially before the shuffle.
-    return landed.where(F.col("feed").isin(feeds)).select(
-        "response_id", "loaded_at", "feed", "request", "body"
-    ).distinct()
-
-
 def read_feed(landed: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
     """One row per envelope element: response_id, loaded_at, feed, request, position, record.
 
@@ -53,7 +44,11 @@ def read_feed(landed: DataFrame, feeds: Iterable[str] | None = None) -> DataFram
     is missing or not an array, give no rows (see :func:`rejected_responses`).
     """
     feeds = list(feeds or ENVELOPES)
-    unique = _unique_responses(landed, feeds)
+    # Replayed landing files are exact copies sharing a response_id; a plain
+    # distinct removes them with a hash aggregate, partially before the shuffle.
+    unique = landed.where(F.col("feed").isin(feeds)).select(
+        "response_id", "loaded_at", "feed", "request", "body"
+    ).distinct()
     return unique.select(
         "response_id", "loaded_at", "feed", "request",
         F.posexplode(_envelope(feeds)).alias("position", "element"),
@@ -65,9 +60,12 @@ def read_feed(landed: DataFrame, feeds: Iterable[str] | None = None) -> DataFram
 
 
 def read_feed_variant(landed: DataFrame, feed: str) -> DataFrame:
-    """Like :func:`read_feed` for one feed, with the record kept as a VARIANT value."""
-    unique = _unique_responses(landed, [feed])
-    return unique.select(
+    """Like :func:`read_feed` for one feed, with the record kept as a VARIANT value.
+
+    Records of replayed responses come again: the merge by key that follows keeps
+    one of them, so no shuffle of whole bodies is spent on finding copies.
+    """
+    return landed.where(F.col("feed") == feed).select(
         "response_id", "loaded_at", "request",
         F.posexplode(_envelope([feed])).alias("position", "record"),
     )
@@ -76,11 +74,10 @@ def read_feed_variant(landed: DataFrame, feed: str) -> DataFrame:
 def rejected_responses(landed: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
     """Responses of known feeds that yield nothing, with the reason."""
     feeds = list(feeds or ENVELOPES)
-    unique = _unique_responses(landed, feeds)
     parsed = F.try_parse_json(F.col("body"))
-    return unique.select(
+    return landed.where(F.col("feed").isin(feeds)).select(
         "response_id", "loaded_at", "feed",
         F.when(parsed.isNull(), F.lit("body is not valid JSON"))
         .when(_envelope(feeds).isNull(), F.lit("envelope missing or not an array"))
         .alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    ).where(F.col("reason").isNotNull()).distinct()

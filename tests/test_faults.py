@@ -18,7 +18,7 @@ from sellerlens.operators import loaders, reports
 from sellerlens.plans import jobs, refresh, tables
 from sellerlens.plans.dashboard import dashboard_long
 from sellerlens.plans.tables import Tables
-from sellerlens.sources import archives
+from sellerlens.sources import archives, landed
 from sellerlens.sources.schemas import FEED_NAMES, FEED_SCHEMAS
 from sellerlens.sources.store import TableStore
 from sellerlens.streaming.merge import incremental_refresh
@@ -166,3 +166,12 @@ def test_reports_read_a_published_mart(spark, sf0001, scratch):
     brands = {row.label for row in page.where("section = 'facets' AND item = 'brands'").collect()}
     assert brands == set(jobs.filter_facets(spark, "/no/such/folder", store=store).first().brands)
     assert store.current_version(refresh.MART_TABLE) == version
+
+
+def test_a_replayed_response_counts_once(spark):
+    good = '{"stocks": [{"sku": "a", "amount": 3}]}'
+    responses = [(1, None, "fbs_stocks", '{"warehouseId": 7}', good), (2, None, "fbs_stocks", None, "cut off {")] * 2
+    landed_twice = spark.createDataFrame(responses, FEED_SCHEMAS["landed_responses"])
+    assert landed.rejected_responses(landed_twice).count() == 1
+    assert landed.read_feed(landed_twice).count() == 1
+    assert tables.merge_batch(loaders.LOADERS["load_fbs_stocks"], landed_twice).count() == 1
