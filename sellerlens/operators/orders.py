@@ -133,6 +133,25 @@ def warehouse_outcomes(orders: DataFrame, sales: DataFrame, cutoff: dt.datetime
     )
 
 
+def returns_by_warehouse(warehouse_rows: DataFrame) -> DataFrame:
+    """Per week (from Monday) and warehouse, the shares of ordered items that were cancelled and returned.
+
+    Both count in the week of their order. The first and the last week may be incomplete.
+    """
+    counts = ("count_orders", "count_cancel_orders", "count_return_sales")
+    weeks = warehouse_rows.groupBy(F.trunc("date", "week").alias("week_start"), "warehouse_name").agg(
+        *[F.sum(c).alias(c) for c in counts]
+    )
+
+    def share(part: str) -> Column:
+        return F.try_divide(F.col(part).cast("double"), F.col("count_orders").cast("double"))
+
+    return weeks.select(
+        "week_start", "warehouse_name", *counts,
+        share("count_cancel_orders").alias("cancel_share"), share("count_return_sales").alias("return_share"),
+    )
+
+
 def redemption_lagged(warehouse_rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per product, (sales - returns) / orders over as_of - 37 to as_of - 7 days, both included."""
     start = F.date_sub(F.lit(as_of), 37)
@@ -240,6 +259,20 @@ wo AS (
 
 WAREHOUSE_OUTCOMES_SQL = f"WITH {_stored_tables_sql()}, {_WAREHOUSE_OUTCOMES_BODY} SELECT * FROM wo"
 
+RETURNS_BY_WAREHOUSE_SQL = f"""
+WITH {_stored_tables_sql()}, {_WAREHOUSE_OUTCOMES_BODY},
+weeks AS (
+  SELECT CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start, warehouse_name,
+         CAST(sum(count_orders) AS BIGINT) AS count_orders,
+         CAST(sum(count_cancel_orders) AS BIGINT) AS count_cancel_orders,
+         CAST(sum(count_return_sales) AS BIGINT) AS count_return_sales
+  FROM wo GROUP BY ALL
+)
+SELECT *, count_cancel_orders / nullif(count_orders, 0) AS cancel_share,
+       count_return_sales / nullif(count_orders, 0) AS return_share
+FROM weeks
+"""
+
 REDEMPTION_LAGGED_SQL = f"""
 WITH {_stored_tables_sql()}, {_WAREHOUSE_OUTCOMES_BODY}
 SELECT nm_id,

@@ -221,25 +221,47 @@ EXPECTED_SALES_SUMS = (
 )
 
 
-def daily_expected_sales(slice_: DataFrame) -> DataFrame:
-    """Per day: funnel, fee and stock sums, plus redemption-weighted units, revenue, commission and turnover base.
+def _z(c: str) -> Column:
+    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+
+
+def _expected_sums() -> tuple[Column, Column, Column]:
+    """Units and revenue that buyers are expected to keep, and the commission on them.
 
-    Weighting is per product row (each product's own buyout rate), never by
-    daily totals.
+    Weighting is per product row (each product's own buyout rate), never by totals.
     """
-    def z(c: str) -> Column:
-        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    rate = _z("sl_redemption_percentage")
+    revenue = rate * _z("nm_rep_orders_sum_rub")
+    return _zmoney(rate * _z("nm_rep_orders_count")), _zmoney(revenue), _zmoney((_z("tc_paid_storage_kgvp") / 100) * revenue)
 
-    rate = z("sl_redemption_percentage")
-    weighted_revenue = rate * z("nm_rep_orders_sum_rub")
+
+def daily_expected_sales(slice_: DataFrame) -> DataFrame:
+    """Per day: funnel, fee and stock sums, plus redemption-weighted units, revenue, commission and turnover base."""
+    units, revenue, commission = _expected_sums()
     return slice_.groupBy(F.col("nm_rep_date_on").alias("date_on")).agg(
-        *[F.sum(z(c).cast(_MONEY)).cast("double").alias(c) for c in EXPECTED_SALES_SUMS],
-        F.sum((rate * z("nm_rep_orders_count")).cast(_MONEY)).cast("double").alias("redemption_weighted_orders"),
-        F.sum(weighted_revenue.cast(_MONEY)).cast("double").alias("redemption_weighted_revenue"),
-        F.sum(((z("tc_paid_storage_kgvp") / 100) * weighted_revenue).cast(_MONEY)).cast("double")
-        .alias("commission_amount"),
-        F.sum((z("stk_quantity_full") + z("stk_in_way_from_client")).cast(_MONEY)).cast("double")
-        .alias("fbo_turnover"),
+        *[_zmoney(_z(c)).alias(c) for c in EXPECTED_SALES_SUMS],
+        units.alias("redemption_weighted_orders"),
+        revenue.alias("redemption_weighted_revenue"),
+        commission.alias("commission_amount"),
+        _zmoney(_z("stk_quantity_full") + _z("stk_in_way_from_client")).alias("fbo_turnover"),
+    )
+
+
+def product_profitability(slice_: DataFrame) -> DataFrame:
+    """What each product of a slice earned after fees (margin1) and after ads too (margin2); nothing is rounded."""
+    units, revenue, commission = _expected_sums()
+    products = slice_.groupBy(F.col("nm_rep_nm_id").alias("nm_id")).agg(
+        F.max("sa_name").alias("title"), F.max("brand_name").alias("brand"),
+        _zsum("nm_rep_orders_count").alias("orders"), _zsum("nm_rep_orders_sum_rub").alias("revenue"),
+        units.alias("expected_units"), revenue.alias("expected_revenue"),
+        _zmoney("sl_all_logistics").alias("logistics"), _zmoney("psl_summ_data").alias("storage"),
+        _zmoney("ar_total").alias("acceptance"), commission.alias("commission"), _zmoney("adv_fs_sum").alias("ad_spend"),
+    )
+    fees = F.col("logistics") + F.col("storage") + F.col("acceptance") + F.col("commission")
+    return (
+        products.withColumn("margin1", F.col("expected_revenue") - fees)
+        .withColumn("margin2", F.col("margin1") - F.col("ad_spend"))
+        .withColumn("margin2_pct", F.col("margin2") / nz("expected_revenue") * 100)
     )
 
 

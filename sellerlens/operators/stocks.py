@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerlens.operators.costs import MARKETPLACE_WAREHOUSE
+from sellerlens.operators.orders import DEFAULT_AS_OF
+
 
 def stocks_daily(stocks: DataFrame) -> DataFrame:
     """Marketplace stock per snapshot day and product, summed over warehouses and sizes.
@@ -38,6 +43,52 @@ def fbs_stocks_daily(fbs_stocks: DataFrame, cards_by_barcode: DataFrame) -> Data
     )
 
 
+def _last_day_before(rows: DataFrame, day: str, as_of: dt.date) -> DataFrame:
+    """The rows of the latest ``day`` before ``as_of``."""
+    earlier = rows.where(F.col(day) < F.lit(as_of))
+    last = earlier.agg(F.max(day).alias("last_day"))  # one row
+    return earlier.join(F.broadcast(last), F.col(day) == F.col("last_day"), "left_semi")
+
+
+def replenishment_plan(
+    orders: DataFrame, stocks: DataFrame, fbs_stocks: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    """Units of each product size to send to each marketplace warehouse so that stock lasts another ``days`` days.
+
+    Expects the orders of the ``days`` days before ``as_of`` to repeat, and takes
+    off the stock of the latest snapshot. The seller's own stock of the barcode is
+    shown beside it, whole in every row, and does not limit what to send. Orders are
+    counted before they meet the list of marketplace warehouses, so that a busy
+    warehouse is no burden.
+    """
+    size = ["warehouse_name", "nm_id", "barcode"]
+    day_start = dt.datetime.combine(as_of, dt.time())
+    since, until = (F.lit(t).cast("timestamp_ntz") for t in (day_start - dt.timedelta(days=days), day_start))
+    marketplace = orders.where(F.col("warehouse_type") == MARKETPLACE_WAREHOUSE).select("warehouse_name").distinct()
+    none = F.lit(0).cast("bigint")
+    ordered = (
+        orders.where((F.col("date_on") >= since) & (F.col("date_on") < until) & ~F.coalesce("is_cancel", F.lit(False)))
+        .groupBy(*size).agg(F.count(F.lit(1)).alias("units_ordered"))
+        .join(marketplace, "warehouse_name", "left_semi")
+        .select(*size, "units_ordered", none.alias("on_hand"))
+    )
+    held = _last_day_before(stocks, "date_receiving", as_of).select(
+        *size, none.alias("units_ordered"), F.coalesce(F.col("quantity").cast("bigint"), none).alias("on_hand")
+    )
+    seller = (
+        _last_day_before(fbs_stocks, "date_on", as_of).where(F.col("amount") > 0)
+        .groupBy(F.col("sku").alias("barcode")).agg(F.sum("amount").cast("bigint").alias("seller_stock"))
+    )
+    return (
+        ordered.unionByName(held).dropna(subset=size)
+        .groupBy(*size).agg(F.sum("units_ordered").alias("units_ordered"), F.sum("on_hand").alias("on_hand"))
+        .join(seller, "barcode", "left")
+        .select(*size, "units_ordered", "on_hand",
+                F.greatest(F.col("units_ordered") - F.col("on_hand"), none).alias("to_send"),
+                F.coalesce("seller_stock", none).alias("seller_stock"))
+    )
+
+
 # --------------------------------------------------------------------------
 # The same views in plain SQL over the landed tables (DuckDB dialect).
 # --------------------------------------------------------------------------
@@ -68,5 +119,37 @@ GROUP BY f.date_on, o.nm_id
 """
 
 
+def _replenishment_plan_sql() -> str:
+    from sellerlens.operators.loaders import STORED_FBS_STOCKS_SQL, STORED_ORDERS_SQL, STORED_STOCKS_SQL
+
+    return f"""
+WITH supplier_orders AS ({STORED_ORDERS_SQL}), supplier_stocks AS ({STORED_STOCKS_SQL}),
+stat_stocks_fbs AS ({STORED_FBS_STOCKS_SQL}),
+ordered AS (
+  SELECT warehouse_name, nm_id, barcode, count(*) AS units FROM supplier_orders
+  WHERE is_cancel IS NOT TRUE AND CAST(date_on AS DATE) BETWEEN DATE '2024-08-12' AND DATE '2024-09-10'
+    AND warehouse_name IN (SELECT warehouse_name FROM supplier_orders WHERE warehouse_type = '{MARKETPLACE_WAREHOUSE}')
+  GROUP BY ALL
+),
+held AS (
+  SELECT warehouse_name, nm_id, barcode, sum(quantity) AS units FROM supplier_stocks
+  WHERE date_receiving = (SELECT max(date_receiving) FROM supplier_stocks WHERE date_receiving < DATE '2024-09-11')
+  GROUP BY ALL
+),
+seller AS (
+  SELECT sku AS barcode, sum(amount) AS units FROM stat_stocks_fbs
+  WHERE amount > 0 AND date_on = (SELECT max(date_on) FROM stat_stocks_fbs WHERE date_on < DATE '2024-09-11')
+  GROUP BY ALL
+)
+SELECT warehouse_name, nm_id, barcode, CAST(coalesce(o.units, 0) AS BIGINT) AS units_ordered,
+       CAST(coalesce(h.units, 0) AS BIGINT) AS on_hand,
+       CAST(greatest(coalesce(o.units, 0) - coalesce(h.units, 0), 0) AS BIGINT) AS to_send,
+       CAST(coalesce(s.units, 0) AS BIGINT) AS seller_stock
+FROM ordered o FULL JOIN held h USING (warehouse_name, nm_id, barcode) LEFT JOIN seller s USING (barcode)
+WHERE warehouse_name IS NOT NULL AND nm_id IS NOT NULL AND barcode IS NOT NULL
+"""
+
+
 STOCKS_DAILY_SQL = _stocks_daily_sql()
 FBS_STOCKS_DAILY_SQL = _fbs_stocks_daily_sql()
+REPLENISHMENT_PLAN_SQL = _replenishment_plan_sql()

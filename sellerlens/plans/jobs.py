@@ -13,11 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import keysets, reports
+from sellerlens.operators import audit, keysets, reports, stocks
 from sellerlens.operators.loaders import LOADERS
 from sellerlens.operators.orders import DEFAULT_AS_OF
 from sellerlens.plans import refresh
-from sellerlens.plans.tables import Tables, load_into_store
+from sellerlens.plans.tables import Tables, landed_input, load_into_store
 from sellerlens.plans.views import Views
 from sellerlens.session import ensure_utc, new_run_folder
 from sellerlens.sources.archives import archive_problems, distinct_archives
@@ -42,9 +42,11 @@ VIEW_TABLES = {
     "order_outcomes": ("supplier_orders", "supplier_sales"),
     "storage_daily": ("paid_storage",),
     "warehouse_outcomes": ("supplier_orders", "supplier_sales"),
+    "returns_by_warehouse": ("supplier_orders", "supplier_sales"),
     "redemption_lagged": ("supplier_orders", "supplier_sales"),
     "redemption_rolling": ("supplier_orders", "supplier_sales"),
     "stocks_daily": ("supplier_stocks",),
+    "replenishment_plan": ("supplier_orders", "supplier_stocks", "stat_stocks_fbs"),
     "fbs_stocks_daily": ("stat_stocks_fbs", "nmids_list"),
     "product_commission": ("tariffs_commission", "nmids_list"),
     "product_volume": ("nmids_list",),
@@ -64,7 +66,8 @@ SINGLE_TABLE_VIEWS = ("acceptance_daily", "stocks_daily", "storage_daily", "late
                       "product_volume")
 
 
-def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, view: str | None = None) -> Views:
+def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, view: str | None = None,
+           landed_before: dt.datetime | None = None) -> Views:
     """Views over the stored tables merged from ``data_dir``.
 
     A job that reads several views (or one view that reads a table twice)
@@ -75,7 +78,7 @@ def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, v
     needed = VIEW_TABLES.get(view, ()) if view is not None else MART_TABLES
     if view in SINGLE_TABLE_VIEWS:
         return Views(Tables(spark, data_dir), as_of=as_of)
-    tables = Tables(spark, data_dir, _store(spark, "tables", None), materialize=True)
+    tables = Tables(spark, data_dir, _store(spark, "tables", None), materialize=True, landed_before=landed_before)
     tables.prefetch(list(needed))
     return Views(tables, as_of=as_of)
 
@@ -244,6 +247,17 @@ def warehouse_outcomes(spark, data_dir):
     return view(spark, data_dir, "warehouse_outcomes")
 
 
+def returns_by_warehouse(spark, data_dir):
+    """Per week and warehouse, how many of the ordered items were cancelled and how many returned."""
+    return view(spark, data_dir, "returns_by_warehouse")
+
+
+def replenishment_plan(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, days: int = 30):
+    """Units to send to each marketplace warehouse so that stock covers the coming ``days`` days."""
+    tables = _views(spark, data_dir, as_of, view="replenishment_plan").t
+    return stocks.replenishment_plan(*[tables[t] for t in VIEW_TABLES["replenishment_plan"]], as_of, days)
+
+
 def redemption_lagged(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
     return view(spark, data_dir, "redemption_lagged", as_of)
 
@@ -300,6 +314,33 @@ def publish_mart(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableSt
     return refresh.publish_mart(store, _views(spark, data_dir, as_of).product_day_mart)
 
 
+def mart_coverage(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
+    """Costs, orders and stock that no report shows, because their product has no funnel row that day."""
+    return _views(spark, data_dir, as_of).mart_coverage
+
+
+def mart_restatements(spark, data_dir, previous_at: dt.datetime = dt.datetime(2024, 9, 1),
+                      as_of: dt.date = DEFAULT_AS_OF, store: TableStore | None = None):
+    """What late corrections changed: the mart published from all landings against that of ``previous_at``.
+
+    Both are published in turn; the earlier version stays readable after the later one.
+    """
+    store = _store(spark, "mart_restatements", store)
+    refresh.publish_mart(store, _views(spark, data_dir, as_of, landed_before=previous_at).product_day_mart)
+    earlier = store.current_version(refresh.MART_TABLE)
+    current = refresh.publish_mart(store, _views(spark, data_dir, as_of).product_day_mart)
+    return audit.mart_restatements(store.read(refresh.MART_TABLE, earlier), current)
+
+
+def rejected_records(spark, data_dir):
+    """Every record that loading refuses, over all feeds that validate their input."""
+    ensure_utc(spark)
+    refused = []
+    for name in ("load_ad_costs", "load_ad_stats", "load_funnel_history"):
+        refused.append(LOADERS[name].rejects(landed_input(spark, data_dir, LOADERS[name])))
+    return audit.rejected_records(*refused, archive_problems(read_feed_table(spark, data_dir, "funnel_archive")))
+
+
 def full_refresh(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableStore | None = None):
     ensure_utc(spark)
     return refresh.full_refresh(spark, data_dir, _store(spark, "full_refresh", store), as_of)
@@ -389,6 +430,11 @@ def stock_turnover_by_product(spark, data_dir, store: TableStore | None = None):
     return reports.stock_turnover_by_product(report_mart(spark, data_dir, store=store))
 
 
+def product_profitability(spark, data_dir, **filters):
+    """What each product earned over the period after fees and ads, from the published mart."""
+    return reports.product_profitability(_slice(spark, data_dir, **filters))
+
+
 def stock_by_article(spark, data_dir, **filters):
     return reports.stock_by_article(_slice(spark, data_dir, **filters))
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerlens.functions.latest import keep_latest, merge_latest
 from sellerlens.operators.loaders import LOADERS, LOADERS_BY_TABLE, Loader
@@ -17,8 +19,13 @@ from sellerlens.sources.store import TableStore
 MAX_PARTS = 16
 
 
-def landed_input(spark: SparkSession, data_dir: str, loader: Loader) -> DataFrame:
+def landed_input(
+    spark: SparkSession, data_dir: str, loader: Loader, landed_before: dt.datetime | None = None
+) -> DataFrame:
+    """The feed of ``loader``, or the part of it that landed before a given time."""
     df = read_feed_table(spark, data_dir, loader.feed)
+    if landed_before is not None:
+        df = df.where(F.col("loaded_at") < F.lit(landed_before).cast("timestamp_ntz"))
     if loader.feed == "funnel_archive":
         df = distinct_archives(df)
     return df
@@ -61,10 +68,12 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return merge_batch(loader, feed)
 
 
-def compute_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def compute_table(
+    spark: SparkSession, data_dir: str, name: str, landed_before: dt.datetime | None = None
+) -> DataFrame:
     """A stored table as its loader builds it from the whole landed feed (not written)."""
     loader = LOADERS.get(name) or LOADERS_BY_TABLE[name]
-    return merge_batch(loader, landed_input(spark, data_dir, loader))
+    return merge_batch(loader, landed_input(spark, data_dir, loader, landed_before))
 
 
 class Tables:
@@ -82,10 +91,12 @@ class Tables:
         data_dir: str | None = None,
         store: TableStore | None = None,
         materialize: bool = False,
+        landed_before: dt.datetime | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.store = store
+        self.landed_before = landed_before
         self.materialize = materialize and store is not None and data_dir is not None
         self._cache: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
@@ -96,7 +107,7 @@ class Tables:
         if self.data_dir is None:
             # Never stored (its loader has not succeeded yet): an empty table with the stored columns.
             return empty_table(self.spark, table)
-        computed = compute_table(self.spark, self.data_dir, table)
+        computed = compute_table(self.spark, self.data_dir, table, self.landed_before)
         if self.materialize:
             return self.store.write(table, computed)
         return computed

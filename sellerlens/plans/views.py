@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from sellerlens.operators import ads, catalog, costs, funnel, mart, orders, stocks
+from sellerlens.operators import ads, audit, catalog, costs, funnel, mart, orders, stocks
 from sellerlens.operators.orders import DEFAULT_AS_OF, WAREHOUSE_CUTOFF
 from sellerlens.plans.tables import Tables
 
@@ -62,6 +62,10 @@ class Views:
     def warehouse_outcomes(self) -> DataFrame:
         return orders.warehouse_outcomes(self.t["supplier_orders"], self.t["supplier_sales"], self.cutoff)
 
+    @cached_property
+    def returns_by_warehouse(self) -> DataFrame:
+        return orders.returns_by_warehouse(self.warehouse_outcomes)
+
     @cached_property
     def redemption_lagged(self) -> DataFrame:
         return orders.redemption_lagged(self.warehouse_outcomes, self.as_of)
@@ -125,6 +129,10 @@ class Views:
             self.as_of,
         )
 
+    @cached_property
+    def mart_coverage(self) -> DataFrame:
+        return audit.mart_coverage(self.product_day_mart, self)
+
     @cached_property
     def period_end_stock(self) -> DataFrame:
         return mart.period_end_stock(self.product_day_mart)

@@ -92,9 +92,9 @@ class TableStore:
         parts = self.part_names(table)
         return f"{self.table_dir(table)}/{parts[-1]}" if parts else None
 
-    def read(self, table: str) -> DataFrame | None:
-        """The current version of ``table``, or None if it was never published."""
-        version = self.current_version(table)
+    def read(self, table: str, version: str | None = None) -> DataFrame | None:
+        """``table`` as of ``version`` (default: the current one), or None if it was never published."""
+        version = version or self.current_version(table)
         if version is None:
             return None
         # A partitioned table without rows has no file to take a schema from.

@@ -27,6 +27,7 @@ STATEMENTS = {
     "stream_order_merge": (jobs.stream_order_merge, loaders.STORED_ORDERS_SQL),
     "order_outcomes": (jobs.order_outcomes, orders.ORDER_OUTCOMES_SQL),
     "warehouse_outcomes": (jobs.warehouse_outcomes, orders.WAREHOUSE_OUTCOMES_SQL),
+    "returns_by_warehouse": (jobs.returns_by_warehouse, orders.RETURNS_BY_WAREHOUSE_SQL),
     "redemption_lagged": (jobs.redemption_lagged, orders.REDEMPTION_LAGGED_SQL),
     "redemption_rolling": (jobs.redemption_rolling, orders.REDEMPTION_ROLLING_SQL),
     "latest_card_by_barcode": (jobs.latest_card_by_barcode, catalog.LATEST_CARD_BY_BARCODE_SQL),
@@ -37,6 +38,7 @@ STATEMENTS = {
     "storage_daily": (jobs.storage_daily, costs.STORAGE_DAILY_SQL),
     "stocks_daily": (jobs.stocks_daily, stocks.STOCKS_DAILY_SQL),
     "fbs_stocks_daily": (jobs.fbs_stocks_daily, stocks.FBS_STOCKS_DAILY_SQL),
+    "replenishment_plan": (jobs.replenishment_plan, stocks.REPLENISHMENT_PLAN_SQL),
     "product_universe": (jobs.product_universe, keysets.PRODUCT_UNIVERSE_SQL),
     "fbs_stock_targets": (jobs.fbs_stock_targets, keysets.FBS_STOCK_TARGETS_SQL),
 }
@@ -49,7 +51,8 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["load_orders", "order_outcomes", "warehouse_outcomes", "latest_card",
-                                  "product_volume", "fbs_stocks_daily", "load_cards", "load_box_tariffs"])
+                                  "product_volume", "fbs_stocks_daily", "load_cards", "load_box_tariffs",
+                                  "returns_by_warehouse", "replenishment_plan"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = STATEMENTS[name]
     assert_same_rows(job(spark, odd_dir), duckdb_result(odd_dir, sql))
