@@ -17,6 +17,15 @@ from sellerlens.sources.schemas import FEED_SCHEMAS
 from sellerlens.sources.store import TableStore
 
 MAX_PARTS = 16
+# What the views and the mart read of the widest tables; working copies hold nothing else.
+VIEW_COLUMNS = {
+    "supplier_orders": (
+        "arrival_id", "srid", "nm_id", "barcode", "date_on", "last_change_date_on", "is_cancel", "supplier_article",
+        "warehouse_name", "warehouse_type", "price_with_disc", "finished_price",
+    ),
+    "supplier_sales": ("arrival_id", "sale_id", "srid", "last_change_date_at", "price_with_disc", "finished_price"),
+    "paid_storage": ("date_on", "vendor_code", "nm_id", "warehouse_price"),
+}
 
 
 def landed_input(
@@ -80,9 +89,10 @@ class Tables:
     """Stored tables by name: read from a store, or computed from the landed feeds.
 
     With ``materialize``, a table computed from the feeds is first written to
-    the store and read back, so every view that uses it scans the stored
-    Parquet (with its own column pruning and filter pushdown) instead of
-    repeating the merge; this also cuts the lineage of long job plans.
+    the store, with the columns that views read, and read back, so every view
+    that uses it scans the stored Parquet (with its own column pruning and
+    filter pushdown) instead of repeating the merge; this also cuts the lineage
+    of long job plans. Such a store is a working copy for one run.
     """
 
     def __init__(
@@ -109,7 +119,7 @@ class Tables:
             return empty_table(self.spark, table)
         computed = compute_table(self.spark, self.data_dir, table, self.landed_before)
         if self.materialize:
-            return self.store.write(table, computed)
+            return self.store.write(table, computed.select(*VIEW_COLUMNS.get(table, computed.columns)))
         return computed
 
     def __getitem__(self, table: str) -> DataFrame:
