@@ -17,9 +17,9 @@ where they are found, so a batch sends one document for each string at most. Tri
 that many documents surround with different text are dealt out by phrase instead.
 
 Corpus order is needed only among equal strings, so sorting by 64-bit hashes stands in
-for the lexicographic order of a suffix array. Bytes are not compared again: among n
-compared strings, one is taken for another with a chance of about n / 2^64, which is
-1 in 10^10 for a gigabyte and 1 in 200,000 for 100 terabytes. Texts are written once, in compressed
+for the lexicographic order of a suffix array. Bytes are not compared again: each of n
+compared strings is taken for a different one with a chance of about n / 2^64, which is
+1 in 20 billion for a gigabyte and 1 in 200,000 for 100 terabytes. Texts are written once, in compressed
 chunks below the shared folder; only hashes and places are shuffled.
 """
 
