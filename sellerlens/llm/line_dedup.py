@@ -3,11 +3,14 @@
 Lines are grouped into chunks whose boundaries depend on the lines themselves: a
 rolling hash over the hashes of two lines says whether a chunk ends. A passage that
 is pasted elsewhere is therefore cut at the same lines, whatever stands before it.
+Every two neighbouring lines are looked up as well: they show the short passages, and
+the ends of long ones, that no chunk covers.
 """
 
 from __future__ import annotations
 
 from hashlib import blake2b
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ from xxhash import xxh64_intdigest
 from sellerlens.llm.common import documents
 
 MULTIPLIER = 0x9E3779B97F4A7C15
-CHUNK = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("body", T.StringType())])
+PASSAGE = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("body", T.StringType())])
 
 
 def line_chunks(text: str, lines_per_chunk: int) -> list[str]:
@@ -47,64 +50,102 @@ def removable(chunk: str) -> bool:
     return "\n" in chunk and not chunk.isspace()
 
 
-def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
-    """``docs`` with text without the multi-line chunks that a document with a smaller id has too.
+def passages(chunks: list[str]) -> list[tuple[int, int, str]]:
+    """First line, end line and text of all passages of a text that are looked up, in the order of their first lines.
+
+    These are its chunks, and every two neighbouring lines with the blank lines between
+    them. So a passage of two lines or more is found whatever stands around it.
+    """
+    found, at = [], 0
+    for chunk in chunks:
+        end = at + chunk.count("\n") + 1
+        if removable(chunk):
+            found.append((at, end, chunk))
+        at = end
+    lines = "\n".join(chunks).split("\n")
+    written = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    found += [(i, j + 1, "\n".join(lines[i : j + 1])) for i, j in pairwise(written)]
+    return sorted(found)
+
+
+def without_repeats(text: str, lines_per_chunk: int, repeated: set[bytes]) -> tuple[str, int]:
+    """A text without passages whose digest is in ``repeated`` or that it has further up, and how many chunks lost lines."""
+    chunks = line_chunks(text, lines_per_chunk)
+    gone, first_end = set(), {}
+    for first, end, passage in passages(chunks):
+        if first >= first_end.setdefault(passage, end) or (repeated and digest(passage) in repeated):
+            gone.update(range(first, end))
+    kept, cut, at = [], 0, 0
+    for chunk in chunks:
+        lines = chunk.split("\n")
+        stay = [line for i, line in enumerate(lines, at) if i not in gone]
+        kept += stay
+        cut += len(stay) < len(lines)
+        at += len(lines)
+    return "\n".join(kept), cut
+
 
-    Every row and column stays; a text can become empty. Chunks are compared byte by
-    byte; a repeat within one document goes too. Rows with one id, and all rows with a
-    null id, count as one document each; null ids rank last. Null texts stay null.
-    ``removed_chunks`` says how many chunks went; it replaces a column of that name.
+def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
+    """``docs`` with text without the multi-line passages that a document with a smaller id has too.
+
+    Every row and column stays; a text can become empty. Passages have two lines with
+    text at least, or are whole chunks. Digests tell which ones may repeat; these are
+    compared byte by byte. A repeat within one document goes too. The first of equal
+    lines always stays. Rows with one id, and all rows with a null id, count as one
+    document each; null ids rank last. Null texts stay null. ``removed_chunks`` says how
+    many chunks lost lines; it replaces a column of that name.
     """
 
-    @F.pandas_udf(T.ArrayType(CHUNK))
-    def chunks_of(texts: pd.Series) -> pd.Series:
-        def distinct(text: str | None) -> list[tuple[bytes, str]]:
-            return [(digest(c), c) for c in dict.fromkeys(line_chunks(text or "", lines_per_chunk)) if removable(c)]
+    @F.pandas_udf(T.ArrayType(T.BinaryType()))
+    def digests_of(texts: pd.Series) -> pd.Series:
+        def distinct(text: str | None) -> list[bytes]:
+            return [digest(p) for p in {p for _, _, p in passages(line_chunks(text or "", lines_per_chunk))}]
 
         return texts.map(distinct, na_action=None)
 
+    @F.pandas_udf(T.ArrayType(PASSAGE))
+    def bodies_of(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+        def chosen(text: str, digests: set[bytes]) -> list[tuple[bytes, str]]:
+            found = {p for _, _, p in passages(line_chunks(text, lines_per_chunk))}
+            return [(key, p) for p in found if (key := digest(p)) in digests]
+
+        return pd.Series([chosen(text or "", set(digests)) for text, digests in zip(texts, wanted, strict=True)], dtype=object)
+
     @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())]))
     def strip(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, digests in zip(texts, repeated, strict=True):
-            if text is None:
-                rows.append((None, 0))
-                continue
-            seen, kept, chunks = set(() if digests is None else digests), [], line_chunks(text, lines_per_chunk)
-            for chunk in chunks:
-                if removable(chunk):
-                    if (key := digest(chunk)) in seen:
-                        continue
-                    seen.add(key)
-                kept.append(chunk)
-            rows.append(("\n".join(kept), len(chunks) - len(kept)))
+        rows = [
+            (None, 0) if text is None else without_repeats(text, lines_per_chunk, set(() if digests is None else digests))
+            for text, digests in zip(texts, repeated, strict=True)
+        ]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
-    found = docs.select("doc_id", F.explode(chunks_of("text")).alias("chunk")).select("doc_id", "chunk.*")
-    by_content = found.groupBy("digest", "body").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    # Equal digests with different bytes would leave two rows here; such chunks stay.
-    shared = (
-        by_content.groupBy("digest")
-        .agg(F.min("first_id").alias("first_id"), F.max("n").alias("n"), F.count("*").alias("contents"))
-        .where("n > 1 AND contents = 1")
-    )
-    repeated = (
-        found.select("doc_id", "digest")
-        .join(shared, "digest")
-        .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy(F.col("doc_id").alias("repeat_id"))
-        .agg(F.collect_set("digest").alias("repeated"))
+    def by_document(found: DataFrame) -> DataFrame:
+        return found.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set("digest").alias("digests"))
+
+    same_document = F.col("doc_id").eqNullSafe(F.col("of_id"))
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text", "removed_chunks")]
+    # Without other columns both joins below read the texts from one shuffle.
+    whole = docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+    found = docs.select("doc_id", F.explode(digests_of("text")).alias("digest"))
+    shared = found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    bodies = (
+        whole.join(by_document(found.join(shared, "digest")), same_document)
+        .select("doc_id", F.explode(bodies_of("text", "digests")).alias("passage"))
+        .select("doc_id", "passage.*")
     )
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    stripped = whole.join(repeated, F.col("doc_id").eqNullSafe(F.col("repeat_id")), "left").select(
-        "row", strip("text", "repeated").alias("new")
+    # Equal digests with different bytes would leave two rows here; such passages stay.
+    owners = (
+        bodies.groupBy("digest", "body")
+        .agg(F.min("doc_id").alias("first_id"))
+        .groupBy("digest")
+        .agg(F.min("first_id").alias("first_id"), F.count("*").alias("contents"))
+        .where("contents = 1")
     )
+    repeated = found.join(owners, "digest").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    stripped = whole.join(by_document(repeated), same_document, "left").withColumn("new", strip("text", "digests"))
+    source = {"doc_id": "doc_id", "text": "new.text"}
     return stripped.select(
-        *(
-            F.col("new.text" if name == "text" else f"row.`{name}`").alias(name)
-            for name in docs.columns
-            if name != "removed_chunks"
-        ),
+        *(F.col(source.get(name, f"others.`{name}`")).alias(name) for name in docs.columns if name != "removed_chunks"),
         F.col("new.removed").alias("removed_chunks"),
     )
 

@@ -120,6 +120,28 @@ def test_repeated_chunks_go_from_later_documents(odd_docs, odd_rows, no_docs):
     assert line_dedup.drop_repeated_chunks(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("n_lines", [2, 3, 5, 10])
+def test_short_passages_go_whatever_surrounds_them(spark, n_lines):
+    passages = [[f"passage {p}, line {i}" for i in range(n_lines)] for p in range(20)]
+    passages[0].insert(1, "")
+    rows = []
+    for doc_id in range(60):
+        own = [f"only in {doc_id}, line {i}" for i in range(4)]
+        rows.append((doc_id, own[: doc_id % 4], passages[doc_id % 20], own[doc_id % 4 :]))
+    docs = spark.createDataFrame([(i, "\n".join(a + p + b)) for i, a, p, b in rows], "doc_id long, text string")
+    texts = {row.doc_id: row.text for row in line_dedup.drop_repeated_chunks(docs).collect()}
+    assert texts == {i: "\n".join(a + (p if i < 20 else []) + b) for i, a, p, b in rows}
+
+
+def test_single_lines_and_first_copies_stay():
+    def shorter(text):
+        return line_dedup.without_repeats(text, 3, set())[0]
+
+    assert shorter("a\n\nb\n\na\n\nc") == "a\n\nb\n\na\n\nc"
+    assert shorter("a\na\na") == "a\na\na"
+    assert shorter("a\nb\nc\na\nb\nd") == "a\nb\nc\nd"
+
+
 def test_chunks_join_to_the_text(odd_rows):
     for _, text in odd_rows:
         assert "\n".join(line_dedup.line_chunks(text or "", 3)) == (text or "")
