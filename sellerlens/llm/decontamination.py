@@ -1,11 +1,17 @@
 """Documents that contain items of a benchmark, also edited or paraphrased copies.
 
-Word n-grams of the items that are rare in the corpus seed the search; a local
+Word pairs of the items that are rare in the corpus seed the search; a local
 alignment of the item with the passage around a seed then scores the copy.
+
+An alignment with ``score`` more matches than edits has one run of matches more than
+edits at most, so ``score - 1`` word pairs of the item or more are intact in the copy.
+The seeds of an item are so many of its rarest pairs that fewer than that remain:
+every copy that the alignment accepts has one of them, wherever its edits are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -19,6 +25,7 @@ from sellerlens.llm.common import documents
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 TO_SPACES = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 MIX = np.uint64(0x9E3779B97F4A7C15)
+SEED_WORDS = 2
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -27,51 +34,52 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 class Seeds:
-    """The word n-grams of some items, by codes that the words of a document are quickly turned into."""
-
-    def __init__(self, items: list[tuple[object, str]], seed_words: int):
-        self.seed_words = seed_words
-        self.ids = [item_id for item_id, _ in items]
-        words = [split_words(text) for _, text in items]
-        self.numbers = {word: i for i, word in enumerate(sorted({w for item in words for w in item}))}
-        self.items = [self.number(item) for item in words]
+    """The word pairs of some items, by codes that the words of a document are quickly turned into."""
+
+    def __init__(self, items: list[tuple[object, str]], min_score: float, min_words: int):
+        known = [(item_id, words) for item_id, text in items if len(words := split_words(text)) >= max(min_words, SEED_WORDS)]
+        self.ids = [item_id for item_id, _ in known]
+        self.numbers = {word: i for i, word in enumerate(sorted({w for _, words in known for w in words}))}
+        self.items = [self.number(words) for _, words in known]
         codes = [self.codes(item) for item in self.items]
-        self.item_of = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-        self.place_of = np.concatenate([np.arange(len(c)) for c in codes]) if codes else np.zeros(0, int)
-        self.code_of = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
-        self.grams = np.unique(self.code_of)
+        self.grams = np.unique(np.concatenate(codes)) if codes else np.zeros(0, np.uint64)
+        self.grams_of = [np.searchsorted(self.grams, c) for c in codes]
+        least = [math.ceil(min_score * len(item) - 1e-9) for item in self.items]
+        self.intact = [max(score - 1, 1) for score in least]
+        #: Words that the passage of an accepted copy has at most.
+        self.widest = [2 * len(item) - score for item, score in zip(self.items, least, strict=True)]
 
     def number(self, words: list[bytes]) -> np.ndarray:
         """Words as numbers; -1 for a word of no item."""
         return np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
 
     def codes(self, numbers: np.ndarray) -> np.ndarray:
-        """A code for each n-gram, 0 where a word of no item takes part."""
-        n = max(len(numbers) - self.seed_words + 1, 0)
+        """A code for each pair of neighbouring words, 0 where a word of no item takes part."""
+        n = max(len(numbers) - SEED_WORDS + 1, 0)
         code, known = np.zeros(n, np.uint64), np.ones(n, bool)
-        for i in range(self.seed_words):
+        for i in range(SEED_WORDS):
             part = numbers[i : i + n]
             code = (code ^ (code >> np.uint64(31))) * MIX + part.astype(np.uint64) + np.uint64(1)
             known &= part >= 0
         return np.where(known, code | np.uint64(1), np.uint64(0))
 
-    def found(self, numbers: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places in a document where one of the sorted ``grams`` starts, and its index."""
+    def found(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in a document where a word pair of an item starts, and its index in ``grams``."""
         codes = self.codes(numbers)
         places = np.flatnonzero(codes)
-        index = np.searchsorted(grams, codes[places])
-        hit = index < len(grams)
-        hit[hit] = grams[index[hit]] == codes[places[hit]]
+        index = np.searchsorted(self.grams, codes[places])
+        hit = index < len(self.grams)
+        hit[hit] = self.grams[index[hit]] == codes[places[hit]]
         return places[hit], index[hit]
 
-    def rare(self, frequency: np.ndarray, span: int) -> np.ndarray:
-        """Of every ``span`` n-grams in a row of an item, the one that the fewest documents have."""
-        chosen = []
-        of_items = np.searchsorted(self.item_of, np.arange(1, len(self.items)))
-        for grams in np.split(np.searchsorted(self.grams, self.code_of), of_items):
-            counts = frequency[grams]
-            chosen += [grams[i + counts[i : i + span].argmin()] for i in range(max(len(grams) - span + 1, min(len(grams), 1)))]
-        return np.unique(np.array(chosen, int))
+    def rare(self, frequency: np.ndarray) -> dict[int, list[int]]:
+        """The seeds, each with the items it stands for: of every item the pairs that the fewest documents have."""
+        seeded: dict[int, list[int]] = {}
+        for i, grams in enumerate(self.grams_of):
+            chosen = np.argsort(frequency[grams], kind="stable")[: max(len(grams) - self.intact[i] + 1, 0)]
+            for gram in np.unique(grams[chosen]).tolist():
+                seeded.setdefault(gram, []).append(i)
+        return seeded
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -93,7 +101,7 @@ def passages(places: np.ndarray, reach: int, n_words: int) -> list[tuple[int, in
     return [(max(int(p[0]) - reach, 0), min(int(p[-1]) + reach, n_words)) for p in np.split(places, cuts)]
 
 
-def find_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, seed_words: int = 4, span: int = 4,
+def find_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, min_words: int = 4,
                 items_per_pass: int = 20_000) -> DataFrame:
     """Copies of benchmark items: doc_id, item_id, score, first_word, end_word.
 
@@ -101,8 +109,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, s
     copy, and each changed, added or missing word takes off up to two words' worth. One row
     per row of ``docs`` and item with the best passage that reaches ``min_score``.
 
-    A copy is found if it keeps ``seed_words + span - 1`` words of the item in a row.
-    Items with fewer than ``seed_words`` words, or null ones, are too short to tell a
+    Items with fewer than ``min_words`` words, or null ones, are too short to tell a
     copy from chance and match nothing. Each pass over the corpus looks for
     ``items_per_pass`` items, which bounds what tasks hold; all items get their pass.
     """
@@ -115,39 +122,41 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, s
     for item in items.toLocalIterator():
         block.append(tuple(item))
         if len(block) == items_per_pass:
-            found, block = found.union(_find_block(texts, block, min_score, seed_words, span, schema)), []
-    return found.union(_find_block(texts, block, min_score, seed_words, span, schema)) if block else found
+            found, block = found.union(_find_block(texts, block, min_score, min_words, schema)), []
+    return found.union(_find_block(texts, block, min_score, min_words, schema)) if block else found
 
 
-def _find_block(texts: DataFrame, items: list[tuple[object, str]], min_score: float, seed_words: int, span: int,
+def _find_block(texts: DataFrame, items: list[tuple[object, str]], min_score: float, min_words: int,
                 schema: str) -> DataFrame:
-    seeds = Seeds(items, seed_words)
+    seeds = Seeds(items, min_score, min_words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(len(seeds.grams), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                total[np.unique(seeds.found(seeds.number(split_words(text)), seeds.grams)[1])] += 1
+                total[np.unique(seeds.found(seeds.number(split_words(text)))[1])] += 1
         gram = np.flatnonzero(total)
         yield pd.DataFrame({"gram": gram, "n": total[gram]})
 
     frequency = np.zeros(len(seeds.grams), np.int64)
     for gram, n in texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
         frequency[gram] = n
-    rare = seeds.rare(frequency, span)
-    rare_codes = seeds.grams[rare]
-    order = np.argsort(seeds.code_of, kind="stable")
-    sorted_codes = seeds.code_of[order]
+    seeded = seeds.rare(frequency)
+    is_seed = np.zeros(len(seeds.grams), bool)
+    is_seed[list(seeded)] = True
+    of_item = np.zeros(len(seeds.grams), bool)
 
     def copies(numbers: np.ndarray) -> Iterator[tuple]:
-        places, index = seeds.found(numbers, rare_codes)
-        near: dict[int, list[int]] = {}
-        for place, code in zip(places, rare_codes[index], strict=True):
-            for at in order[np.searchsorted(sorted_codes, code) : np.searchsorted(sorted_codes, code, "right")]:
-                near.setdefault(int(seeds.item_of[at]), []).append(int(place))
-        for i, at in near.items():
-            item, best = seeds.items[i], (0.0, 0, 0)
-            for first, end in passages(np.unique(at), len(item) + len(item) // 2, len(numbers)):
+        places, index = seeds.found(numbers)
+        for i in sorted({i for gram in set(index[is_seed[index]].tolist()) for i in seeded[gram]}):
+            item, intact, widest, best = seeds.items[i], seeds.intact[i], seeds.widest[i], (0.0, 0, 0)
+            of_item[seeds.grams_of[i]] = True
+            at = places[of_item[index]]
+            of_item[seeds.grams_of[i]] = False
+            # Only where enough pairs of the item stand close together can the alignment accept a copy.
+            starts = at[: max(len(at) - intact + 1, 0)]
+            at = starts[at[intact - 1 :] - starts < widest]
+            for first, end in passages(at, widest, len(numbers)) if len(at) else ():
                 score, stop = align(item, numbers[first:end])
                 if score / len(item) >= max(min_score, best[0]) and score / len(item) > best[0]:
                     length = align(item[::-1], numbers[first : first + stop][::-1])[1]
