@@ -16,8 +16,10 @@ MIN_QUALITY = 0.7
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; all stay if there is no label to learn from."""
     model = quality.learn_from_corpus(spark, docs, data_dir)
+    if not model.value.size:
+        return docs
     return quality.with_quality(docs, model, "_quality").where(F.col("_quality") >= MIN_QUALITY).select(*docs.columns)
 
 
