@@ -41,10 +41,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item; those without an id go together if one of them does."""
+    """Drop documents whose own text contains a benchmark item, whatever other documents have the same id or none."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = decontamination.find_copies(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    by_text = docs.select(F.sha2("text", 256).alias("doc_id"), "text")
+    found = decontamination.find_copies(by_text, benchmark).select(F.col("doc_id").alias("_found_sha256")).distinct()
+    return docs.join(found, F.sha2("text", 256) == F.col("_found_sha256"), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

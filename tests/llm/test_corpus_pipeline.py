@@ -13,3 +13,12 @@ def test_all_documents_stay_without_labels(spark, odd_docs, odd_rows, tmp_path,
     kept = corpus_pipeline.keep_good_texts(spark, odd_docs, str(tmp_path))
     assert kept.columns == odd_docs.columns
     assert kept.count() == len(odd_rows)
+
+
+def test_only_texts_with_a_benchmark_item_go(spark, tmp_path):
+    item = "which of these seven rivers crosses the old border twice before it reaches the sea"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, "clean"), (None, None), (5, "also clean"), (6, "clean")]
+    docs = spark.createDataFrame([*clean, (None, f"copy: {item}"), (5, item)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
