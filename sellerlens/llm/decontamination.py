@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,14 @@ class Seeds:
     """The word pairs of some items, by codes that the words of a document are quickly turned into."""
 
     def __init__(self, items: list[tuple[object, str]], min_score: float, min_words: int):
-        known = [(item_id, words) for item_id, text in items if len(words := split_words(text)) >= max(min_words, SEED_WORDS)]
+        known, least_words = [], max(min_words, SEED_WORDS)
+        #: Items too short for an alignment, which whole lines are compared with.
+        self.short: dict[tuple[bytes, ...], list[object]] = {}
+        for item_id, text in items:
+            if len(words := split_words(text)) >= least_words:
+                known.append((item_id, words))
+            elif words:
+                self.short.setdefault(tuple(words), []).append(item_id)
         self.ids = [item_id for item_id, _ in known]
         self.numbers = {word: i for i, word in enumerate(sorted({w for _, words in known for w in words}))}
         self.items = [self.number(words) for _, words in known]
@@ -109,21 +116,25 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, m
     copy, and each changed, added or missing word takes off up to two words' worth. One row
     per row of ``docs`` and item with the best passage that reaches ``min_score``.
 
-    Items with fewer than ``min_words`` words, or null ones, are too short to tell a
-    copy from chance and match nothing. Each pass over the corpus looks for
+    Items with fewer than ``min_words`` words are too short to tell an edited copy from
+    chance: they match a line that has their words and no others. Items without words
+    match nothing. Each pass over the corpus looks for
     ``items_per_pass`` items, which bounds what tasks hold; all items get their pass.
     """
-    doc_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {doc_type}, item_id {item_type}, score double, first_word int, end_word int"
-    texts = docs.select("doc_id", "text")
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct().orderBy("item_id", "text")
-    found = docs.sparkSession.createDataFrame([], schema)
+    # Ids travel as text: pandas would round large ones where others are null.
+    texts = docs.select(F.col("doc_id").cast("string"), "text")
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text").distinct().orderBy("item_id", "text")
+    columns = "doc_id string, item_id string, score double, first_word int, end_word int"
+    found = docs.sparkSession.createDataFrame([], columns)
     block: list[tuple[object, str]] = []
     for item in items.toLocalIterator():
         block.append(tuple(item))
         if len(block) == items_per_pass:
-            found, block = found.union(_find_block(texts, block, min_score, min_words, schema)), []
-    return found.union(_find_block(texts, block, min_score, min_words, schema)) if block else found
+            found, block = found.union(_find_block(texts, block, min_score, min_words, columns)), []
+    if block:
+        found = found.union(_find_block(texts, block, min_score, min_words, columns))
+    types = {"doc_id": docs.schema["doc_id"].dataType, "item_id": benchmark.schema["item_id"].dataType}
+    return found.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
 def _find_block(texts: DataFrame, items: list[tuple[object, str]], min_score: float, min_words: int,
@@ -164,12 +175,21 @@ def _find_block(texts: DataFrame, items: list[tuple[object, str]], min_score: fl
             if best[0]:
                 yield seeds.ids[i], *best
 
+    def short_copies(text: str | None) -> Iterator[tuple]:
+        known, before = set(), 0
+        for line in (text or "").splitlines() if seeds.short else ():
+            words = tuple(split_words(line))
+            for item_id in seeds.short.get(words, ()) if words not in known else ():
+                yield item_id, 1.0, before, before + len(words)
+            known.add(words)
+            before += len(words)
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
                 (doc_id, *copy)
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                for copy in copies(seeds.number(split_words(text)))
+                for copy in chain(copies(seeds.number(split_words(text))), short_copies(text))
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "end_word"])
 

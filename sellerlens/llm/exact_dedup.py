@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sellerlens.llm.common import ascii_lower, documents
+from sellerlens.llm.common import ascii_lower, documents, stored
 
 # The groups of the documents' texts, in DuckDB SQL (texts without upper-case letters beyond A-Z).
 EXACT_DUPLICATES_SQL = """
@@ -48,6 +48,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 32) -> DataFrame:
             F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("long")
         ).alias("group_size"),
     )
+    # As a table of its own it lets Spark split the join where one text makes up much of the rows.
+    groups = stored(groups, "groups")
     repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("digest"))
     members = texts.select("doc_id", "digest").withColumn("repeat", repeat)
     return members.join(groups, "digest").select(

@@ -7,35 +7,40 @@ whose dictionary lets Zstandard write it in the fewest bytes.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sellerlens.llm.common import documents, held_out, thinned
+from sellerlens.llm.common import documents, held_out
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
-def learn_dictionaries(labelled: DataFrame, sample_rows: int = 2_000, sample_bytes: int = 64_000) -> dict[str, bytes]:
+def learn_dictionaries(
+    labelled: DataFrame, sample_rows: int = 640, piece_chars: int = 2_000, sample_bytes: int = 64_000
+) -> dict[str, bytes]:
     """Sample text per language from rows (doc_id, text, lang); null texts and languages are left out.
 
-    Reads a sample of about ``sample_rows`` rows for each language and keeps
-    ``sample_bytes`` bytes of their text; each row gives 2,000 characters at most,
-    so what reaches the driver is bounded. Classification itself reads whole texts.
+    One pass over the table takes ``sample_rows`` rows of each language at most. Each gives
+    ``piece_chars`` characters from a place that differs from text to text (all of a shorter
+    one), so what reaches the driver is bounded. Classification itself reads whole texts.
     """
-    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    found = {}
-    for (lang,) in sorted(known.select("lang").distinct().collect()):
-        rows = thinned(known.where(F.col("lang") == lang), sample_rows, F.col("doc_id"))
-        texts = rows.select(F.lower(F.substring("text", 1, 2_000))).orderBy(F.xxhash64("doc_id", "text"))
-        sample = "\n".join(text for (text,) in texts.limit(sample_bytes // 100).collect())
-        found[lang] = sample.encode()[:sample_bytes]
-    return found
+    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("draw")
+    )
+    # Twice the share that is needed leaves enough rows; the exact number is cut after that.
+    shares = known.groupBy("lang").agg((2 * sample_rows / F.count("*") * 1_000_003).alias("share"))  # one row per language
+    drawn = known.join(F.broadcast(shares), "lang").where(F.pmod("draw", F.lit(1_000_003)) < F.col("share"))
+    start = F.pmod(F.hash("draw"), F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1) + 1
+    pieces = drawn.select("lang", "draw", F.lower(F.substring("text", start, F.lit(piece_chars))).alias("piece"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece"))
+    found: dict[str, list[str]] = {}
+    for lang, piece in pieces.withColumn("place", place).where(F.col("place") <= sample_rows).orderBy("lang", "place").select("lang", "piece").collect():
+        found.setdefault(lang, []).append(piece)
+    return {lang: "\n".join(sample).encode()[:sample_bytes] for lang, sample in found.items()}
 
 
 class Compressors:
@@ -71,12 +76,12 @@ def identify_languages(
     is null or has no letter is ``und`` with score 0. Other columns are ignored.
     """
 
-    def classify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = Compressors(dictionaries, level, piece) if dictionaries else None
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                if compressors is None or text is None or not LETTER.search(text):
+            for text in batch.column("text").to_pylist():
+                if compressors is None or text is None or not any(map(str.isalpha, text)):
                     rows.append((UNDETERMINED, UNDETERMINED, 0.0, 0.0))
                     continue
                 sizes = compressors.sizes(text)
@@ -85,12 +90,15 @@ def identify_languages(
                 margin = 1 - least / others[0] if others else 1.0
                 score = 1 / sum(math.exp2(max(least - size, -1_000)) for size in sizes)
                 rows.append((best if margin >= min_margin else UNDETERMINED, best, score, margin))
-            yield pd.concat(
-                [batch[["doc_id"]].reset_index(drop=True), pd.DataFrame(rows, columns=["lang", "best_lang", "score", "margin"])], axis=1
+            lang, best_lang, score, margin = zip(*rows, strict=True) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(best_lang, pa.string()),
+                 pa.array(score, pa.float64()), pa.array(margin, pa.float64())],
+                ["doc_id", "lang", "best_lang", "score", "margin"],
             )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang string, best_lang string, score double, margin double"
-    return docs.select("doc_id", "text").mapInPandas(classify, schema)
+    return docs.select("doc_id", "text").mapInArrow(classify, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,8 +245,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (bytes) of every document.
 
     Each byte goes that lies in a string of 50 bytes which also starts in a document
-    with a smaller id; this is judged on the texts as they came. Null texts count as
-    empty, null ids as larger than all others, and rows with one id never take from
+    with a smaller id; this is judged on the texts as they came. Ids must be whole
+    numbers. Null texts count as empty, null ids as larger than all others, and rows with one id never take from
     each other. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -274,11 +274,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             np.sort(np.concatenate([np.zeros(0, np.int64), *map(unpack, rows.loc[rows["single"] == kind, "gone"])])) for kind in (False, True)
         )
         results = []
-        for doc_id, text, mask in zip(ids, texts, covered(texts, gone, single), strict=True):
+        for text, mask in zip(texts, covered(texts, gone, single), strict=True):
             kept = np.frombuffer(text, np.uint8)[~mask].tobytes()
             spans = int(np.count_nonzero(np.diff(mask.astype(np.int8), prepend=0) == 1))
-            results.append((doc_id, len(text), len(text) - len(kept), spans, kept))
-        return pd.DataFrame(results, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
+            results.append((len(text), len(text) - len(kept), spans, kept))
+        columns = pd.DataFrame(results, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+        columns.insert(0, "doc_id", pd.array(ids, "Int64"))
+        return columns
 
     parsed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(parse, dealt)
     judged = stored(parsed.groupBy("bucket").applyInPandas(judge_phrases, "chunk string, gone binary, open binary"), "phrases")

@@ -20,7 +20,7 @@ INDEX = "file string, offset long, length long, url string, digest string"
 
 
 def record_name(page_id: object) -> str:
-    return f"<urn:page:{'' if page_id is None else int(page_id)}>"
+    return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
 def one_line(value: str) -> str:
@@ -66,11 +66,13 @@ def with_first_copies(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     ``min_bytes``. Null ids rank last; a group without any id has no revisits.
     """
     texts = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
-    copies = (
+    # As a table of its own it lets Spark split the join where one page makes up much of the rows.
+    copies = stored(
         texts.where(F.octet_length("html") >= min_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where("n > 1"),
+        "copies",
     )
     first = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     return texts.join(copies, "digest", "left").select("page_id", "url", "html", "digest", first.alias("refers_to"))
@@ -98,8 +100,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                     offset += len(record)
                 yield pd.DataFrame(rows, columns=["page_id", "file", "offset", "length", "url", "digest"])
 
-    columns = pages.select("page_id", "url", "html", "digest", "refers_to")
-    return stored(columns.mapInPandas(write, f"page_id long, {INDEX}"), "archive-index")
+    # Ids travel as text: pandas would round large ones where others are null.
+    columns = pages.select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string"))
+    index = columns.mapInPandas(write, f"page_id string, {INDEX}")
+    return stored(index.withColumn("page_id", F.col("page_id").cast("long")), "archive-index")
 
 
 def read_records(chosen: DataFrame, folder: str, max_gap: int = 65_536, max_read: int = 8_388_608) -> DataFrame:
@@ -135,15 +139,18 @@ def read_records(chosen: DataFrame, folder: str, max_gap: int = 65_536, max_read
         warc, http, payload = parse_record(member)
         digest = warc["WARC-Payload-Digest"].removeprefix("sha256:")
         if warc["WARC-Type"] == "revisit":
-            refers_to = int(warc["WARC-Refers-To"].removeprefix("<urn:page:").removesuffix(">"))
+            refers_to = warc["WARC-Refers-To"].removeprefix("<urn:page:").removesuffix(">")
             return "revisit", refers_to, int(http["Content-Length"]), digest, None
         if sha256(payload).hexdigest() != digest:
             raise ValueError(f"damaged payload in {warc['WARC-Record-ID']}")
         return "response", None, len(payload), digest, payload
 
-    ranges = chosen.select("page_id", "file", "offset", "length").repartitionByRange("file", "offset")
-    schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return ranges.sortWithinPartitions("file", "offset").mapInPandas(read, schema)
+    # The tasks follow the bytes of the archives, which the index is small against.
+    tasks = 1 + (chosen.agg(F.sum("length")).first()[0] or 0) // max_read
+    ranges = chosen.select(F.col("page_id").cast("string"), "file", "offset", "length").repartitionByRange(tasks, "file", "offset")
+    schema = "page_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
+    records = ranges.sortWithinPartitions("file", "offset").mapInPandas(read, schema)
+    return records.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
