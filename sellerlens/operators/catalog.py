@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.columns import newest_first_key
@@ -50,6 +50,29 @@ def product_volume(cards: DataFrame) -> DataFrame:
     )
 
 
+CARD_FACTS = ("title", "brand", "subject_name", "vendor_code", "length", "width", "height")
+
+
+def card_history(card_feed: DataFrame) -> DataFrame:
+    """Every version of each product card with the days it was valid, from the landed cards.
+
+    The last card that landed on a day is that day's state. A version lasts while nothing
+    in ``CARD_FACTS`` changes (NULL equals NULL), from ``valid_from`` up to, but not
+    including, ``valid_to``, which is NULL for the current one. Cards without sizes count.
+    """
+    landed = card_feed.select(
+        "nm_id", F.to_date("loaded_at").alias("valid_from"), "arrival_id", "title", "brand", "subject_name", "vendor_code",
+        "dimensions.length", "dimensions.width", "dimensions.height",
+    )
+    states = keep_latest(landed, ["nm_id", "valid_from"], ["arrival_id"], ("nm_id", "valid_from", *CARD_FACTS))
+    by_day = Window.partitionBy("nm_id").orderBy("valid_from")
+    facts = F.struct(*CARD_FACTS)
+    changed = states.withColumn("same", F.lag(facts).over(by_day).eqNullSafe(facts)).where(~F.col("same"))
+    return changed.withColumn("valid_to", F.lead("valid_from").over(by_day)).select(
+        "nm_id", "valid_from", "valid_to", *CARD_FACTS
+    )
+
+
 PRODUCT_COMMISSION_COLUMNS = (
     "upload_at", "kgvp_marketplace", "kgvp_supplier", "kgvp_supplier_express", "paid_storage_kgvp",
     "parent_id", "parent_name", "subject_id", "subject_name", "nm_id",
@@ -71,6 +94,27 @@ def product_commission(commissions: DataFrame, cards: DataFrame) -> DataFrame:
 # The same views in plain SQL over the landed tables (DuckDB dialect).
 # --------------------------------------------------------------------------
 
+CARD_HISTORY_SQL = """
+WITH states AS (
+  SELECT nm_id, CAST(loaded_at AS DATE) AS day, title, brand, subject_name, vendor_code,
+         dimensions.length AS length, dimensions.width AS width, dimensions.height AS height
+  FROM (SELECT DISTINCT ON (arrival_id) * FROM card_feed)
+  QUALIFY row_number() OVER (PARTITION BY nm_id, CAST(loaded_at AS DATE) ORDER BY arrival_id DESC) = 1
+),
+versions AS (
+  SELECT *, row(title, brand, subject_name, vendor_code, length, width, height) AS facts FROM states
+),
+starts AS (
+  SELECT * FROM versions
+  QUALIFY row_number() OVER (PARTITION BY nm_id ORDER BY day) = 1
+    OR facts IS DISTINCT FROM lag(facts) OVER (PARTITION BY nm_id ORDER BY day)
+)
+SELECT nm_id, day AS valid_from, lead(day) OVER (PARTITION BY nm_id ORDER BY day) AS valid_to,
+       title, brand, subject_name, vendor_code, length, width, height
+FROM starts
+"""
+
+
 def _cards_sql() -> str:
     from sellerlens.operators.loaders import STORED_CARDS_SQL
 

@@ -23,13 +23,16 @@ def _dsum(c: Column) -> Column:
     return F.sum(c.cast(_MONEY))
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
+ORDER_COLUMNS = ("srid", "date_on", "nm_id", "price_with_disc", "finished_price", "is_cancel")
+
+
+def latest_orders(orders: DataFrame, columns: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
     """Current version of every ordered item: per srid (NULL one group), latest change wins."""
     return keep_latest(
         orders,
         ["srid"],
         (newest_first_key("last_change_date_on"), "arrival_id"),
-        ("srid", "date_on", "nm_id", "price_with_disc", "finished_price", "is_cancel"),
+        columns,
     )
 
 

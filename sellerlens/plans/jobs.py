@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import audit, keysets, reports, stocks
+from sellerlens.operators import audit, catalog, items, keysets, reports, stocks
 from sellerlens.operators.loaders import LOADERS
 from sellerlens.operators.orders import DEFAULT_AS_OF
 from sellerlens.plans import refresh
@@ -298,6 +298,26 @@ def funnel_with_ads(spark, data_dir):
     return view(spark, data_dir, "funnel_with_ads")
 
 
+def item_earnings(spark, data_dir):
+    """What each ordered item brought in after delivery, at the tariff in force on its order day."""
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
+    volume = catalog.product_volume(t["nmids_list"])
+    return items.item_earnings(t["supplier_orders"], t["supplier_sales"], volume, t["tariffs_box"])
+
+
+def return_timing(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
+    """How long after the sale items come back, per category."""
+    ensure_utc(spark)
+    return items.return_timing(Tables(spark, data_dir)["supplier_sales"], as_of)
+
+
+def card_history(spark, data_dir):
+    """Every version of each product card with the days it was valid."""
+    ensure_utc(spark)
+    return catalog.card_history(read_feed_table(spark, data_dir, "card_feed"))
+
+
 def product_day_mart(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
     return _views(spark, data_dir, as_of).product_day_mart
 
@@ -477,6 +497,20 @@ def incremental_refresh(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
     return _incremental_refresh(spark, sources, store, checkpoints, as_of)
 
 
+def live_item_status(spark, data_dir, folder: str | None = None, overdue_days: int = 30,
+                     max_files_per_trigger: int | None = None):
+    """What has become of each ordered item, from the streams of orders and sales (catch-up run).
+
+    A later run with the same ``folder`` takes in only what has landed since.
+    """
+    from sellerlens.streaming.items import live_item_status as _live_item_status
+
+    ensure_utc(spark)
+    sources = {feed: landing_path(data_dir, feed) for feed in ("order_feed", "sale_feed")}
+    folder = folder or new_run_folder(spark, "live_item_status")
+    return _live_item_status(spark, sources, folder, overdue_days, max_files_per_trigger)
+
+
 def seller_dashboard(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableStore | None = None, **filters):
     """The whole report page for one filter choice, as one long frame (section, item, label, value)."""
     from sellerlens.plans.dashboard import dashboard_long
