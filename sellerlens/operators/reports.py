@@ -437,6 +437,36 @@ def stock_by_article(slice_: DataFrame, limit: int = 1000) -> DataFrame:
     )
 
 
+ROLLUP_SUMS = {
+    "orders": "nm_rep_orders_count", "revenue": "nm_rep_orders_sum_rub", "logistics": "sl_all_logistics", "storage": "psl_summ_data",
+    "acceptance": "ar_total", "ad_spend": "adv_fs_sum",
+}
+
+
+def sales_rollup(slice_: DataFrame) -> DataFrame:
+    """Orders, revenue and costs by brand, category and week at once, with all subtotals and the grand total.
+
+    ``level`` names the columns that a row is for; the others are NULL. Rows are first
+    reduced to one per product, category and week, so the eight levels repeat only those.
+    """
+    names = ("brand", "subject", "week")
+    keys = {"brand": F.col("brand_name"), "subject": F.col("tc_subject_name"), "week": F.trunc("nm_rep_date_on", "week")}
+    exact = {name: F.col(c) if name in ("orders", "revenue") else F.col(c).cast(_MONEY) for name, c in ROLLUP_SUMS.items()}
+    products = slice_.groupBy(*(key.alias(name) for name, key in keys.items()), F.col("nm_rep_nm_id").alias("nm_id")).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in exact.items())
+    )
+    sums = products.cube(*names).agg(
+        F.grouping_id().alias("left_out"), F.count_distinct("nm_id").alias("products"), *(F.sum(name).alias(name) for name in exact)
+    )
+    parts = F.array_compact(F.array(*(F.when(F.col("left_out").bitwiseAND(4 >> i) == 0, name) for i, name in enumerate(names))))
+    level = F.when(F.size(parts) == 0, "total").otherwise(F.array_join(parts, "+"))
+    # Without rows there is no grand total either.
+    return sums.where(F.col("orders").isNotNull()).select(
+        level.alias("level"), "brand", "subject", F.col("week").alias("week_start"), "products",
+        *(F.col(name).cast("bigint" if name in ("orders", "revenue") else "double").alias(name) for name in exact),
+    )
+
+
 def stock_turnover_by_product(mart: DataFrame, days: int = 7) -> DataFrame:
     """Per product and day: stock on hand over the average daily orders of the last ``days`` days.
 

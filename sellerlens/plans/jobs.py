@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import audit, catalog, items, keysets, reports, stocks
+from sellerlens.operators import audit, baskets, catalog, demand, items, keysets, quantiles, reports, stocks
 from sellerlens.operators.loaders import LOADERS
 from sellerlens.operators.orders import DEFAULT_AS_OF
 from sellerlens.plans import refresh
@@ -312,6 +312,46 @@ def return_timing(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
     return items.return_timing(Tables(spark, data_dir)["supplier_sales"], as_of)
 
 
+def stockout_losses(spark, data_dir):
+    """When each product was out of stock, for how long, and how many orders that probably cost."""
+    ensure_utc(spark)
+    views = Views(Tables(spark, data_dir))
+    return demand.stockout_losses(views.stocks_daily, views.fbs_stocks_daily, views.order_outcomes)
+
+
+def demand_forecast(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, horizon: int = 14):
+    """Expected orders per product and day for the next days, beside a test of the model on the last ones."""
+    return demand.demand_forecast(view(spark, data_dir, "order_outcomes"), as_of, horizon)
+
+
+def price_elasticity(spark, data_dir):
+    """How strongly weekly orders react to price in each category."""
+    ensure_utc(spark)
+    return demand.price_elasticity(Tables(spark, data_dir)["supplier_orders"])
+
+
+def bought_together(spark, data_dir, min_baskets: int = 5, store: TableStore | None = None):
+    """Which products buyers order together more often than chance; keeps the baskets as a table."""
+    ensure_utc(spark)
+    found = baskets.basket_products(Tables(spark, data_dir)["supplier_orders"])
+    return baskets.bought_together(_store(spark, "bought_together", store).write("baskets", found), min_baskets)
+
+
+def period_quantiles(spark, data_dir, date_from: dt.date | None = None, date_to: dt.date | None = None,
+                     percentiles: tuple[int, ...] = (10, 50, 90), store: TableStore | None = None):
+    """Typical and extreme prices and delivery times per category for any period.
+
+    Stores the daily summaries first; with a ``store`` that has them, only those are read.
+    """
+    ensure_utc(spark)
+    store = _store(spark, "period_quantiles", store)
+    summaries = store.read("item_summaries")
+    if summaries is None:
+        t = Tables(spark, data_dir)
+        summaries = store.write("item_summaries", quantiles.daily_summaries(t["supplier_orders"], t["supplier_sales"]))
+    return quantiles.period_quantiles(summaries, date_from, date_to, percentiles)
+
+
 def card_history(spark, data_dir):
     """Every version of each product card with the days it was valid."""
     ensure_utc(spark)
@@ -455,6 +495,11 @@ def product_profitability(spark, data_dir, **filters):
     return reports.product_profitability(_slice(spark, data_dir, **filters))
 
 
+def sales_rollup(spark, data_dir, **filters):
+    """Orders, revenue and costs by brand, category and week at once, with all subtotals."""
+    return reports.sales_rollup(_slice(spark, data_dir, **filters))
+
+
 def stock_by_article(spark, data_dir, **filters):
     return reports.stock_by_article(_slice(spark, data_dir, **filters))
 

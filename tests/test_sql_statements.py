@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sellerlens.operators import catalog, costs, items, keysets, loaders, orders, stocks
+from sellerlens.operators import baskets, catalog, costs, demand, items, keysets, loaders, orders, stocks
 from sellerlens.plans import jobs
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -44,6 +44,9 @@ STATEMENTS = {
     "item_earnings": (jobs.item_earnings, items.ITEM_EARNINGS_SQL),
     "return_timing": (jobs.return_timing, items.RETURN_TIMING_SQL),
     "card_history": (jobs.card_history, catalog.CARD_HISTORY_SQL),
+    "stockout_losses": (jobs.stockout_losses, demand.STOCKOUT_LOSSES_SQL),
+    "price_elasticity": (jobs.price_elasticity, demand.PRICE_ELASTICITY_SQL),
+    "bought_together": (jobs.bought_together, baskets.BOUGHT_TOGETHER_SQL),
     "live_item_status": (jobs.live_item_status, items.LIVE_ITEM_STATUS_SQL),
 }
 
@@ -57,7 +60,8 @@ def test_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["load_orders", "order_outcomes", "warehouse_outcomes", "latest_card",
                                   "product_volume", "fbs_stocks_daily", "load_cards", "load_box_tariffs",
                                   "returns_by_warehouse", "replenishment_plan", "item_earnings", "return_timing",
-                                  "card_history", "live_item_status"])
+                                  "card_history", "live_item_status", "stockout_losses", "price_elasticity",
+                                  "bought_together"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = STATEMENTS[name]
     assert_same_rows(job(spark, odd_dir), duckdb_result(odd_dir, sql))
