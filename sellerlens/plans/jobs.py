@@ -89,14 +89,14 @@ def read_feed(spark: SparkSession, data_dir: str, store: TableStore | None = Non
     """Envelope records of the landed responses; responses that yield none are quarantined with the reason."""
     ensure_utc(spark)
     landed = read_feed_table(spark, data_dir, "landed_responses")
-    _store(spark, "read_feed", store).write("landed_responses__rejected", rejected_responses(landed))
+    _store(spark, "read_feed", store).publish("landed_responses__rejected", rejected_responses(landed))
     return _read_feed(landed)
 
 
 def read_zipped_csv(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Cells of the archived reports; archives without a CSV member are recorded with the problem."""
     archives = distinct_archives(read_feed_table(spark, data_dir, "funnel_archive"))
-    _store(spark, "read_zipped_csv", store).write("funnel_archive__problems", archive_problems(archives))
+    _store(spark, "read_zipped_csv", store).publish("funnel_archive__problems", archive_problems(archives))
     return _read_zipped_csv(archives)
 
 
@@ -334,7 +334,7 @@ def bought_together(spark, data_dir, min_baskets: int = 5, store: TableStore | N
     """Which products buyers order together more often than chance; keeps the baskets as a table."""
     ensure_utc(spark)
     found = baskets.basket_products(Tables(spark, data_dir)["supplier_orders"])
-    return baskets.bought_together(_store(spark, "bought_together", store).write("baskets", found), min_baskets)
+    return baskets.bought_together(_store(spark, "bought_together", store).add("baskets", found), min_baskets)
 
 
 def period_quantiles(spark, data_dir, date_from: dt.date | None = None, date_to: dt.date | None = None,
@@ -348,7 +348,7 @@ def period_quantiles(spark, data_dir, date_from: dt.date | None = None, date_to:
     summaries = store.read("item_summaries")
     if summaries is None:
         t = Tables(spark, data_dir)
-        summaries = store.write("item_summaries", quantiles.daily_summaries(t["supplier_orders"], t["supplier_sales"]))
+        summaries = store.add("item_summaries", quantiles.daily_summaries(t["supplier_orders"], t["supplier_sales"]))
     return quantiles.period_quantiles(summaries, date_from, date_to, percentiles)
 
 
@@ -389,7 +389,7 @@ def mart_restatements(spark, data_dir, previous_at: dt.datetime = dt.datetime(20
     refresh.publish_mart(store, _views(spark, data_dir, as_of, landed_before=previous_at).product_day_mart)
     earlier = store.current_version(refresh.MART_TABLE)
     current = refresh.publish_mart(store, _views(spark, data_dir, as_of).product_day_mart)
-    return audit.mart_restatements(store.read(refresh.MART_TABLE, earlier), current)
+    return audit.mart_restatements(store.published(refresh.MART_TABLE, earlier), current)
 
 
 def rejected_records(spark, data_dir):

@@ -45,12 +45,12 @@ def publish_mart(store: TableStore, mart: DataFrame, with_month: bool = False) -
     published rows (with the ``month`` partition column if asked).
     """
     by_month = mart.withColumn("month", F.date_format("nm_rep_date_on", "yyyy-MM"))
-    written = store.write(MART_TABLE, by_month, check=_refuse_duplicates, partition_by=["month"])
+    written = store.publish(MART_TABLE, by_month, check=_refuse_duplicates, partition_by=("month",))
     return written if with_month else written.select(*MART_COLUMNS)
 
 
 def read_published_mart(store: TableStore, with_month: bool = False) -> DataFrame | None:
-    mart = store.read(MART_TABLE)
+    mart = store.published(MART_TABLE)
     if mart is None:
         return None
     return mart if with_month else mart.select(*MART_COLUMNS)
@@ -76,7 +76,7 @@ def full_refresh(
             load_into_store(spark, data_dir, loader, store)
             return loader.table, "ok"
         except Exception:
-            log.exception("loader %s failed; %s keeps its previous version", loader.name, loader.table)
+            log.exception("loader %s failed; %s stays as it was", loader.name, loader.table)
             return loader.table, "failed"
 
     workers = parallelism or max(1, min(len(LOADERS), spark.sparkContext.defaultParallelism))
@@ -87,7 +87,7 @@ def full_refresh(
         publish_mart(store, Views(Tables(spark, data_dir=None, store=store), as_of=as_of).product_day_mart)
     except Exception:
         log.exception("mart not republished; readers keep the previous mart")
-    # All row counts in one job: a union of one-row aggregates over the current versions.
+    # All row counts in one job: a union of one-row aggregates over the stored tables.
     parts = []
     for loader in LOADERS.values():
         stored = read_table(store, loader)
@@ -106,9 +106,9 @@ def _quarantine_sources(spark: SparkSession, data_dir: str, store: TableStore) -
     """Keep the landed responses and archives that yield no records, with the reason."""
     try:
         landed = read_feed_table(spark, data_dir, "landed_responses")
-        store.write("landed_responses__rejected", rejected_responses(landed))
+        store.publish("landed_responses__rejected", rejected_responses(landed))
         archives = distinct_archives(read_feed_table(spark, data_dir, "funnel_archive"))
-        store.write("funnel_archive__problems", archive_problems(archives))
+        store.publish("funnel_archive__problems", archive_problems(archives))
     except Exception:
         log.exception("could not record rejected responses and archives")
 
@@ -159,7 +159,7 @@ def register_views(spark: SparkSession, store: TableStore, as_of: dt.date = DEFA
     views = Views(tables, as_of=as_of)
     entries: list[tuple[str, str, DataFrame]] = []
     for loader in LOADERS.values():
-        if store.exists(loader.table):
+        if store.read(loader.table) is not None:
             entries.append((loader.table, "table", tables[loader.table]))
     for name in VIEW_NAMES:
         entries.append((name, "view", views[name]))

@@ -14,9 +14,8 @@ from sellerlens.operators.loaders import LOADERS, LOADERS_BY_TABLE, Loader
 from sellerlens.sources.archives import distinct_archives
 from sellerlens.sources.feeds import read_feed_table
 from sellerlens.sources.schemas import FEED_SCHEMAS
-from sellerlens.sources.store import TableStore
+from sellerlens.sources.store import TableStore, n_batches
 
-MAX_PARTS = 16
 # What the views and the mart read of the widest tables; working copies hold nothing else.
 VIEW_COLUMNS = {
     "supplier_orders": (
@@ -48,9 +47,9 @@ def merge_batch(loader: Loader, batch: DataFrame, stored: DataFrame | None = Non
 
 
 def read_table(store: TableStore, loader: Loader) -> DataFrame | None:
-    """The stored table of ``loader``, merged over its parts; None if it was never stored."""
+    """The stored table of ``loader``, merged over its batches; None if it was never stored."""
     stored = store.read(loader.table)
-    if store.parts(loader.table) < 2:
+    if stored is None or n_batches(stored) < 2:
         return stored
     order = [o for o in loader.order if o in stored.columns]
     return keep_latest(stored, loader.keys, order, loader.columns, loader.keep_latest_non_null)
@@ -59,15 +58,10 @@ def read_table(store: TableStore, loader: Loader) -> DataFrame | None:
 def upsert(store: TableStore, loader: Loader, batch: DataFrame) -> None:
     """Merge a landed batch into the stored table of ``loader``.
 
-    The batch is written as a part of its own, so a merge costs what the batch
-    costs. Reading merges the parts; when there are ``MAX_PARTS``, the next
-    batch rewrites the table as one.
+    The batch is reduced to its latest row per key and written beside the earlier ones,
+    so a merge costs what the batch costs; reading merges them.
     """
-    parts = store.part_names(loader.table)
-    if len(parts) < MAX_PARTS:
-        store.write(loader.table, merge_batch(loader, batch), add=True)
-    else:
-        store.write(loader.table, merge_batch(loader, batch, read_table(store, loader)), merged=parts)
+    store.add(loader.table, merge_batch(loader, batch))
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
@@ -112,14 +106,15 @@ class Tables:
         self._lock = threading.Lock()
 
     def _load(self, table: str) -> DataFrame:
-        if self.store is not None and self.store.exists(table):
-            return read_table(self.store, LOADERS_BY_TABLE[table])
+        stored = read_table(self.store, LOADERS_BY_TABLE[table]) if self.store is not None else None
+        if stored is not None:
+            return stored
         if self.data_dir is None:
             # Never stored (its loader has not succeeded yet): an empty table with the stored columns.
             return empty_table(self.spark, table)
         computed = compute_table(self.spark, self.data_dir, table, self.landed_before)
         if self.materialize:
-            return self.store.write(table, computed.select(*VIEW_COLUMNS.get(table, computed.columns)))
+            return self.store.add(table, computed.select(*VIEW_COLUMNS.get(table, computed.columns)))
         return computed
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -143,19 +138,18 @@ def quarantine_table(loader: Loader) -> str:
 
 def write_quarantine(store: TableStore, loader: Loader, batch: DataFrame) -> None:
     """Add the rows ``loader`` rejects from ``batch``, with their reason, to its quarantine table."""
-    if loader.rejects is None:
-        return
-    rejected = loader.rejects(batch)
-    table = quarantine_table(loader)
-    parts, previous = store.part_names(table), store.read(table)
-    if previous is None or len(parts) < MAX_PARTS:
-        store.write(table, rejected.distinct() if previous is None else rejected.subtract(previous), add=True)
-    else:
-        store.write(table, previous.unionByName(rejected).distinct(), merged=parts)
+    if loader.rejects is not None:
+        store.add(quarantine_table(loader), loader.rejects(batch).distinct())
+
+
+def read_quarantine(store: TableStore, loader: Loader) -> DataFrame | None:
+    """Every row that ``loader`` has rejected, once, however often it landed."""
+    rejected = store.read(quarantine_table(loader))
+    return None if rejected is None else rejected.distinct()
 
 
 def load_into_store(spark: SparkSession, data_dir: str, loader: Loader, store: TableStore) -> DataFrame:
-    """Merge the landed feed into the stored table and publish the new version atomically.
+    """Merge the landed feed into the stored table.
 
     Rejected input rows go to the loader's quarantine table with their reason,
     first, so that a load which fails anywhere leaves its table as it was.

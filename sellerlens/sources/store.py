@@ -1,38 +1,41 @@
-"""Stored tables as versioned Parquet folders with atomic publishing.
+"""Stored tables as folders that Spark itself writes and reads.
 
-Layout under the store root::
+A table that grows keeps each batch in a folder of its own, and readers merge them:
 
-    <root>/<table>/v<time>-<token>/part-*.parquet   one folder per write
-    <root>/<table>/_commits/v<number>                marker with schema and parts, one per version
+    <root>/<table>/batch=<time>-<token>/part-*.parquet
 
-The parts of a version are the folders that hold its rows: one, or several when
-writes have added rows to those of earlier versions.
+A table that is replaced as a whole has a folder for each version. One small table of
+pointers says which version counts; it gets its next row only after the new version was
+written and checked, so readers see the previous version or the new one:
 
-A write goes to a fresh folder; only after it (and any check on it) has succeeded
-is the commit marker created. Readers take the newest version, so they see the
-previous table or the new one, never a partial write, and a failed or interrupted
-write leaves the previous version current. Versions are numbered and a marker is
-never replaced, so of two writers that add to the same version one comes second
-and adds to the other's. Older versions are kept; the store never deletes what a
-caller passed in.
+    <root>/<table>/v<time>-<token>/part-*.parquet
+    <root>/<table>_versions/part-*.parquet
 
-A table format with MERGE (Delta Lake, Iceberg) does the same job with
-less rewriting; plain Parquet keeps the jobs free of extra dependencies.
+Writers at the same time do not meet, as each has its own folders. Whoever needs
+transactions over several tables, or old batches rewritten as one, keeps the tables in a
+table format such as Delta Lake or Iceberg instead. Nothing is ever deleted here.
 """
 
 from __future__ import annotations
 
 import json
-import threading
 import time
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Shared file systems refuse to rename onto an existing file; a local one does not.
-COMMITTING = threading.Lock()
+
+def new_name() -> str:
+    """Later names sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def n_batches(stored: DataFrame) -> int:
+    """How many batches the rows of a stored table come from."""
+    return len({path.rsplit("/", 2)[1] for path in stored.inputFiles()})
 
 
 class TableStore:
@@ -40,113 +43,54 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file system -----------------------------------------------------
-    def _path(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
-
-    def _list_names(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-
-    def _commit(self, table: str, number: int, part: str, marker: dict) -> bool:
-        """Publish a marker as a whole; False if another writer took its number."""
-        folder = f"{self.table_dir(table)}/_commits"
-        fs, target = self._path(f"{folder}/v{number:020d}")
-        _, draft = self._path(f"{folder}/new-{part}-{number}")
-        out = fs.create(draft, False)
-        out.write(bytearray(json.dumps(marker).encode()))
-        out.close()
-        with COMMITTING:
-            if not fs.exists(target) and fs.rename(draft, target):
-                return True
-        fs.delete(draft, False)
-        if fs.exists(target):
-            return False
-        raise OSError(f"cannot publish {target}")
-
-    def _content(self, path: str) -> str:
-        fs, p = self._path(path)
-        stream = fs.open(p)
+    def _read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    # -- versions --------------------------------------------------------
-    def table_dir(self, table: str) -> str:
-        return f"{self.root}/{table}"
+            return reader.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-    def current_version(self, table: str) -> str | None:
-        committed = sorted(n for n in self._list_names(f"{self.table_dir(table)}/_commits") if n.startswith("v"))
-        return committed[-1] if committed else None
+    # -- tables that grow ------------------------------------------------------
+    def add(self, table: str, batch: DataFrame) -> DataFrame:
+        """Write a batch beside those that ``table`` has; returns its rows, read back from storage."""
+        path = f"{self.root}/{table}/batch={new_name()}"
+        batch.write.parquet(path)
+        return self._read(path, batch.schema)
+
+    def read(self, table: str) -> DataFrame | None:
+        """The rows of all batches as they were written, or None if there is no batch."""
+        stored = self._read(f"{self.root}/{table}")
+        return stored if stored is None else stored.drop("batch")
+
+    # -- tables that are replaced ------------------------------------------------
+    def publish(
+        self, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None, partition_by: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """Write a new version, run ``check`` on it, then switch readers to it; returns it, read back from storage.
 
-    def exists(self, table: str) -> bool:
-        return self.current_version(table) is not None
+        ``check`` raises to refuse the version; the previous one then stays current.
+        """
+        version = f"v{new_name()}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{table}/{version}")
+        # A partitioned table without rows has no file to take a schema from.
+        schema = df.select(*(c for c in df.columns if c not in partition_by), *partition_by).schema
+        written = self._read(f"{self.root}/{table}/{version}", schema)
+        if check is not None:
+            check(written)
+        pointer = self.spark.createDataFrame([(version, schema.json())], "version string, schema string")
+        pointer.coalesce(1).write.mode("append").parquet(f"{self.root}/{table}_versions")
+        return written
 
-    def current_path(self, table: str) -> str | None:
-        """The folder of the last write."""
-        parts = self.part_names(table)
-        return f"{self.table_dir(table)}/{parts[-1]}" if parts else None
+    def current_version(self, table: str) -> str | None:
+        pointers = self._read(f"{self.root}/{table}_versions")
+        return None if pointers is None else pointers.agg({"version": "max"}).first()[0]
 
-    def read(self, table: str, version: str | None = None) -> DataFrame | None:
+    def published(self, table: str, version: str | None = None) -> DataFrame | None:
         """``table`` as of ``version`` (default: the current one), or None if it was never published."""
         version = version or self.current_version(table)
         if version is None:
             return None
-        # A partitioned table without rows has no file to take a schema from.
-        marker = self._marker(table, version)
-        folders = [f"{self.table_dir(table)}/{part}" for part in marker["parts"]]
-        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*folders)
-
-    def part_names(self, table: str) -> list[str]:
-        """The parts of the current table, the last written last; none if it was never published."""
-        version = self.current_version(table)
-        return self._marker(table, version)["parts"] if version else []
-
-    def parts(self, table: str) -> int:
-        return len(self.part_names(table))
-
-    def _marker(self, table: str, version: str) -> dict:
-        return json.loads(self._content(f"{self.table_dir(table)}/_commits/{version}"))
-
-    def write(
-        self,
-        table: str,
-        df: DataFrame,
-        check: Callable[[DataFrame], None] | None = None,
-        partition_by: list[str] | None = None,
-        add: bool = False,
-        merged: list[str] | None = None,
-    ) -> DataFrame:
-        """Write ``df`` as a new version, run ``check`` on it, then publish it.
-
-        ``check`` receives the written data and raises to refuse publishing;
-        the previous version then stays current. With ``add`` the rows join
-        those of the current version, which are not touched; the caller then
-        merges them when it reads the table. ``merged`` names parts whose rows
-        ``df`` has already: it takes their place and joins whatever others were
-        added meanwhile. Returns the written data, read back, so later steps
-        start from storage rather than lineage.
-        """
-        part = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(table)}/{part}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        partitions = partition_by or []
-        schema = df.select(*(c for c in df.columns if c not in partitions), *partitions).schema
-        written = self.spark.read.schema(schema).parquet(path)
-        if check is not None:
-            check(written)
-        while True:
-            current = self.current_version(table)
-            others = self._marker(table, current)["parts"] if current and (add or merged) else []
-            marker = {"schema": json.loads(schema.json()), "parts": [p for p in others if p not in (merged or [])] + [part]}
-            number = int(current[1:21]) + 1 if current else 1
-            if self._commit(table, number, part, marker):
-                return written
+        pointer = self._read(f"{self.root}/{table}_versions").where(f"version = '{version}'").first()
+        return self._read(f"{self.root}/{table}/{version}", StructType.fromJson(json.loads(pointer.schema)))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import copy
 import datetime as dt
+import glob
 import io
 import json
 import os
@@ -106,7 +107,7 @@ def test_a_corrupt_table_is_one_row_of_the_freshness_report(spark, sf0001, scrat
     store = TableStore(spark, scratch)
     tables.load_into_store(spark, sf0001, loaders.LOADERS["load_orders"], store)
     tables.load_into_store(spark, sf0001, loaders.LOADERS["load_sales"], store)
-    folder = store.current_path("supplier_sales")
+    (folder,) = glob.glob(f"{scratch}/supplier_sales/batch=*")
     for name in os.listdir(folder):
         if name.endswith(".parquet"):
             with open(f"{folder}/{name}", "wb") as file:
@@ -129,7 +130,7 @@ def test_a_load_that_fails_in_its_quarantine_changes_no_table(spark, sf0001, scr
     monkeypatch.setattr(tables, "write_quarantine", fail)
     with pytest.raises(OSError):
         tables.load_into_store(spark, sf0001, loader, store)
-    assert not store.exists(loader.table)
+    assert store.read(loader.table) is None
 
 
 def test_a_failed_stream_keeps_the_old_mart_and_ends_the_others(spark, sf0001, scratch):

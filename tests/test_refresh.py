@@ -47,9 +47,9 @@ def test_table_freshness_against_a_given_time(spark, scratch):
     orders = empty_table(spark, "supplier_orders")
     rows = spark.createDataFrame([(1, dt.datetime(2024, 9, 10, 12, 0)), (2, dt.datetime(2024, 9, 12, 1, 0))],
                                  "arrival_id bigint, date_on timestamp_ntz")
-    store.write("supplier_orders", orders.unionByName(rows, allowMissingColumns=True).select(*orders.columns))
+    store.add("supplier_orders", orders.unionByName(rows, allowMissingColumns=True).select(*orders.columns))
     tariffs = spark.createDataFrame([(1, dt.date(2024, 9, 8), "W")], "response_id bigint, upload_at date, warehouse_name string")
-    store.write("tariffs_box", tariffs)
+    store.add("tariffs_box", tariffs)
     got = {r.table_name: r for r in refresh.table_freshness(Tables(spark, store=store), dt.datetime(2024, 9, 11)).collect()}
     assert len(got) == 15
     o = got["supplier_orders"]

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from sellerlens.operators.loaders import LOADERS
 from sellerlens.plans import jobs, tables
 from sellerlens.plans.tables import compute_table
 from sellerlens.sources.feeds import read_feed_table
-from sellerlens.sources.store import TableStore
+from sellerlens.sources.store import TableStore, n_batches
 from sellerlens.streaming.merge import stream_merge
 
 
@@ -85,35 +86,31 @@ def test_ad_stats_stream_keeps_earlier_positions(spark, sf001, scratch):
     assert _sorted_rows(streamed) == _sorted_rows(compute_table(spark, sf001, "load_ad_stats"))
 
 
-def test_store_readers_see_only_committed_versions(spark, scratch):
+def test_store_readers_see_only_published_versions(spark, scratch):
     store = TableStore(spark, scratch)
-    assert store.read("t") is None
-    store.write("t", spark.createDataFrame([(1,)], "x int"))
+    assert store.published("t") is None and store.current_version("t") is None
+    store.publish("t", spark.createDataFrame([(1,)], "x int"))
+    first = store.current_version("t")
 
     def refuse(_df):
         raise ValueError("refused")
 
-    try:
-        store.write("t", spark.createDataFrame([(2,)], "x int"), check=refuse)
-    except ValueError:
-        pass
-    assert [r.x for r in store.read("t").collect()] == [1]
-    store.write("t", spark.createDataFrame([(3,)], "x int"))
-    assert [r.x for r in store.read("t").collect()] == [3]
+    with pytest.raises(ValueError, match="refused"):
+        store.publish("t", spark.createDataFrame([(2,)], "x int"), check=refuse)
+    assert [r.x for r in store.published("t").collect()] == [1]
+    store.publish("t", spark.createDataFrame([(3,)], "x int"))
+    assert [r.x for r in store.published("t").collect()] == [3]
+    assert [r.x for r in store.published("t", first).collect()] == [1]
 
 
 def test_writers_at_the_same_time_lose_no_rows(spark, scratch):
     store = TableStore(spark, scratch)
+    assert store.read("t") is None
     frames = [spark.createDataFrame([(i,)], "x int") for i in range(12)]
     with ThreadPoolExecutor(6) as pool:
-        list(pool.map(lambda df: store.write("t", df, add=True), frames))
+        list(pool.map(lambda df: store.add("t", df), frames))
     assert sorted(r.x for r in store.read("t").collect()) == list(range(12))
-
-    parts, whole = store.part_names("t"), store.read("t")
-    store.write("t", spark.createDataFrame([(12,)], "x int"), add=True)  # while another writer merges the parts
-    store.write("t", whole, merged=parts)
-    assert store.parts("t") == 2
-    assert sorted(r.x for r in store.read("t").collect()) == list(range(13))
+    assert n_batches(store.read("t")) == 12
 
 
 def test_incremental_refresh_publishes_the_batch_mart(spark, sf0001):
@@ -123,17 +120,26 @@ def test_incremental_refresh_publishes_the_batch_mart(spark, sf0001):
     assert _sorted_rows(streamed) == _sorted_rows(batch)
 
 
-def test_a_merge_writes_its_batch_and_parts_are_merged_on_reading(spark, sf0001, scratch, monkeypatch):
+def test_a_merge_writes_its_batch_and_batches_are_merged_on_reading(spark, sf0001, scratch):
     store, loader = TableStore(spark, scratch), LOADERS["load_orders"]
     feed = read_feed_table(spark, sf0001, "order_feed")
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
-    expected = tables.merge_batch(loader, feed)
+    expected = _sorted_rows(tables.merge_batch(loader, feed))
     batches = [feed.where(f"pmod(arrival_id, 5) = {i}") for i in (3, 0, 4, 1, 2)]
-    sizes = []
-    for batch in [*batches, batches[0]]:
+    for n, batch in enumerate([*batches, batches[0]], 1):
+        before = 0 if n == 1 else store.read(loader.table).count()
         tables.upsert(store, loader, batch)
-        sizes.append((store.parts(loader.table), spark.read.parquet(store.current_path(loader.table)).count()))
-    assert [parts for parts, _ in sizes] == [1, 2, 3, 1, 2, 3]
-    assert sizes[1][1] == tables.merge_batch(loader, batches[1]).count() < expected.count()
-    found = tables.read_table(store, loader)
-    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+        stored = store.read(loader.table)
+        assert n_batches(stored) == n
+        assert stored.count() - before == tables.merge_batch(loader, batch).count() < len(expected)
+    assert _sorted_rows(tables.read_table(store, loader)) == expected
+
+
+def test_refused_rows_are_kept_once(spark, sf0001, scratch):
+    store, loader = TableStore(spark, scratch), LOADERS["load_ad_costs"]
+    feed = read_feed_table(spark, sf0001, "ad_cost_feed")
+    feed = feed.withColumn("upd_time", F.when(F.col("arrival_id") % 3 == 0, "soon").otherwise(F.col("upd_time")))
+    assert tables.read_quarantine(store, loader) is None
+    for _ in range(2):
+        tables.write_quarantine(store, loader, feed)
+    found = tables.read_quarantine(store, loader)
+    assert found.count() == loader.rejects(feed).distinct().count() > 0
