@@ -37,7 +37,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
     dropped = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")).where("NOT stays")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).distinct()
+    # Maps cannot be compared; their text can.
+    maps = [field.name for field in docs.schema if "map<" in field.dataType.simpleString()]
+    as_text = {f"_{name}_as_text": F.to_json(F.struct(name)) for name in maps}
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns, *(text.alias(name) for name, text in as_text.items()))
+    return kept.dropDuplicates([name for name in kept.columns if name not in maps]).select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
