@@ -22,3 +22,11 @@ def test_only_texts_with_a_benchmark_item_go(spark, tmp_path):
     docs = spark.createDataFrame([*clean, (None, f"copy: {item}"), (5, item)], "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
+
+
+def test_near_duplicates_with_maps_and_repeated_rows(spark, scratch):
+    text = "one two three four five six seven"
+    rows = [(1, text, {"a": 1}), (2, text, {"a": 1}), (3, "something else entirely stands here today", {"b": 2}), (3, "something else entirely stands here today", {"b": 2})]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tags map<string,int>")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch).collect()
+    assert sorted((row.doc_id, tuple(row.tags)) for row in kept) == [(1, ("a",)), (3, ("b",))]
