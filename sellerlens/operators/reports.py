@@ -265,6 +265,58 @@ def product_profitability(slice_: DataFrame) -> DataFrame:
     )
 
 
+def product_classes(slice_: DataFrame) -> DataFrame:
+    """Class products by their share of revenue (A, B, C) and by how steadily they are ordered from week to week (X, Y, Z).
+
+    A products hold the first 80 % of all revenue, B products the next 15 %. Steadiness is the
+    standard deviation of weekly orders over their mean (``variation``), over the whole weeks of
+    the slice: X up to 0.1, Y up to 0.25. It is NULL, and the class Z, without orders or whole weeks.
+
+    Revenue is run up in two steps, over bands of like revenue and then within each band, so no
+    task has to sort all products.
+    """
+    day = F.col("nm_rep_date_on")
+    ends = slice_.agg(F.min(day).alias("first"), F.max(day).alias("last"))  # one row
+    whole_weeks = ends.select(
+        F.date_add("first", F.pmod(-F.weekday("first"), F.lit(7))).alias("from_monday"),
+        F.trunc(F.date_add("last", 1), "week").alias("to_monday"),
+    ).withColumn("weeks", F.greatest(F.floor(F.date_diff("to_monday", "from_monday") / 7), F.lit(0)))
+    counted = (F.col("week") >= F.col("from_monday")) & (F.col("week") < F.col("to_monday"))
+    products = (
+        slice_.where(F.col("nm_rep_nm_id").isNotNull())
+        .groupBy(F.col("nm_rep_nm_id").alias("nm_id"), F.trunc(day, "week").alias("week"))
+        .agg(_zsum("nm_rep_orders_count").alias("orders"), _zsum("nm_rep_orders_sum_rub").alias("revenue"))
+        .join(F.broadcast(whole_weeks))
+        .groupBy("nm_id").agg(
+            F.sum("revenue").cast("bigint").alias("revenue"), F.max("weeks").alias("weeks"),
+            F.coalesce(F.sum(F.when(counted, F.col("orders"))), F.lit(0)).alias("orders"),
+            F.coalesce(F.sum(F.when(counted, F.col("orders") * F.col("orders"))), F.lit(0)).alias("squares"),
+        )
+    )
+    banded = products.withColumn("band", F.floor(F.signum("revenue") * F.log1p(F.abs("revenue")) * 32))
+    band_sums = banded.groupBy("band").agg(F.sum("revenue").alias("of_band"))  # at most some thousand rows
+    greater = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = band_sums.select(
+        "band", F.coalesce(F.sum("of_band").over(greater), F.lit(0)).alias("in_greater_bands"),
+        F.sum("of_band").over(Window.partitionBy()).alias("total"),
+    )
+    # Products without revenue add nothing to each other and need no order.
+    within = Window.partitionBy("band", F.when(F.col("revenue") == 0, F.col("nm_id"))).orderBy(F.desc("revenue"), "nm_id")
+    before = F.col("in_greater_bands") + F.sum("revenue").over(within) - F.col("revenue")
+    variation = F.when(F.col("orders") > 0, F.sqrt(F.col("weeks") * F.col("squares") - F.col("orders") * F.col("orders")) / F.col("orders"))
+    return (
+        banded.join(F.broadcast(bands), "band")
+        .withColumn("before", before)
+        .withColumn("variation", variation)
+        .select(
+            "nm_id", "revenue",
+            F.when((F.col("total") > 0) & (F.col("before") * 100 < F.col("total") * 80), "A")
+            .when((F.col("total") > 0) & (F.col("before") * 100 < F.col("total") * 95), "B").otherwise("C").alias("revenue_class"),
+            "variation", F.when(F.col("variation") <= 0.1, "X").when(F.col("variation") <= 0.25, "Y").otherwise("Z").alias("order_class"),
+        )
+    )
+
+
 # The 32 daily unit-economics metrics in display order, with the rule that
 # totals each over the period.
 METRICS: tuple[tuple[str, str], ...] = (

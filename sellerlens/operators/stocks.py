@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.operators.costs import MARKETPLACE_WAREHOUSE
@@ -89,6 +89,43 @@ def replenishment_plan(
     )
 
 
+def stock_balance(stocks: DataFrame, acceptance: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units that vanished or appeared between two snapshots of a product without a receipt, sale or return to explain them.
+
+    ``stocks`` has one row per product and snapshot day (``stocks_daily``). Movements count from
+    the previous snapshot day up to the day before this one; sales and returns only at marketplace
+    warehouses. ``unexplained`` is negative for missing units, and adds up over any run of days.
+    Movements are summed per product and day first and then run up, so no range join is needed.
+    """
+    sold_at_marketplace = sales.where(F.col("warehouse_type") == MARKETPLACE_WAREHOUSE)
+    movements = {"received": F.col("count"), "sold": F.col("sale_id").startswith("S"), "returned": F.col("sale_id").startswith("R")}
+
+    def part(df: DataFrame, day: str, **given) -> DataFrame:
+        measures = {"held": F.lit(None)} | dict.fromkeys(movements, F.lit(0)) | given
+        return df.select("nm_id", F.col(day).cast("date").alias("date_on"), *(c.cast("bigint").alias(n) for n, c in measures.items()))
+
+    days = (
+        part(stocks, "date_receiving", held=F.coalesce("quantity_full", F.lit(0)))
+        .unionByName(part(acceptance, "shk_create_date_on", received=movements["received"]))
+        .unionByName(part(sold_at_marketplace, "date_on", sold=movements["sold"], returned=movements["returned"]))
+        .dropna(subset=["nm_id", "date_on"])
+        .groupBy("nm_id", "date_on").agg(F.sum("held").alias("held"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in movements))
+    )
+    by_day = Window.partitionBy("nm_id").orderBy("date_on")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    snapshots = days.select(
+        "nm_id", "date_on", "held", *(F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(m) for m in movements)
+    ).where("held IS NOT NULL")
+    return (
+        snapshots.select(
+            "nm_id", "date_on", F.lag("date_on").over(by_day).alias("previous_on"), F.lag("held").over(by_day).alias("opening"),
+            F.col("held").alias("closing"), *((F.col(m) - F.lag(m).over(by_day)).alias(m) for m in movements),
+        )
+        .where("previous_on IS NOT NULL")
+        .withColumn("unexplained", F.expr("closing - opening - received + sold - returned"))
+    )
+
+
 # --------------------------------------------------------------------------
 # The same views in plain SQL over the landed tables (DuckDB dialect).
 # --------------------------------------------------------------------------
@@ -150,6 +187,33 @@ WHERE warehouse_name IS NOT NULL AND nm_id IS NOT NULL AND barcode IS NOT NULL
 """
 
 
+def _stock_balance_sql() -> str:
+    from sellerlens.operators.loaders import STORED_ACCEPTANCE_SQL, STORED_SALES_SQL
+
+    def movements(table: str, day: str, units: str) -> str:
+        return f"""CAST(coalesce((
+         SELECT sum({units}) FROM {table} m WHERE m.nm_id = d.nm_id AND m.{day} >= previous_on AND m.{day} < d.date_on
+       ), 0) AS BIGINT)"""
+
+    return f"""
+WITH daily AS ({_stocks_daily_sql()}), acceptance AS ({STORED_ACCEPTANCE_SQL}),
+sales AS (SELECT * FROM ({STORED_SALES_SQL}) WHERE warehouse_type = '{MARKETPLACE_WAREHOUSE}'),
+days AS (
+  SELECT nm_id, date_receiving AS date_on, lag(date_receiving) OVER product AS previous_on,
+         lag(coalesce(quantity_full, 0)) OVER product AS opening, coalesce(quantity_full, 0) AS closing
+  FROM daily WHERE nm_id IS NOT NULL AND date_receiving IS NOT NULL
+  WINDOW product AS (PARTITION BY nm_id ORDER BY date_receiving)
+), moved AS (
+  SELECT *, {movements("acceptance", "shk_create_date_on", "m.count")} AS received,
+         {movements("sales", "date_on", "CAST(m.sale_id LIKE 'S%' AS INT)")} AS sold,
+         {movements("sales", "date_on", "CAST(m.sale_id LIKE 'R%' AS INT)")} AS returned
+  FROM days d WHERE previous_on IS NOT NULL
+)
+SELECT *, closing - opening - received + sold - returned AS unexplained FROM moved
+"""
+
+
 STOCKS_DAILY_SQL = _stocks_daily_sql()
+STOCK_BALANCE_SQL = _stock_balance_sql()
 FBS_STOCKS_DAILY_SQL = _fbs_stocks_daily_sql()
 REPLENISHMENT_PLAN_SQL = _replenishment_plan_sql()

@@ -319,6 +319,13 @@ def stockout_losses(spark, data_dir):
     return demand.stockout_losses(views.stocks_daily, views.fbs_stocks_daily, views.order_outcomes)
 
 
+def stock_balance(spark, data_dir):
+    """Units that vanished or appeared at marketplace warehouses between two stock snapshots."""
+    ensure_utc(spark)
+    t = Tables(spark, data_dir)
+    return stocks.stock_balance(stocks.stocks_daily(t["supplier_stocks"]), t["acceptance_reports"], t["supplier_sales"])
+
+
 def demand_forecast(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, horizon: int = 14):
     """Expected orders per product and day for the next days, beside a test of the model on the last ones."""
     return demand.demand_forecast(view(spark, data_dir, "order_outcomes"), as_of, horizon)
@@ -495,6 +502,11 @@ def product_profitability(spark, data_dir, **filters):
     return reports.product_profitability(_slice(spark, data_dir, **filters))
 
 
+def product_classes(spark, data_dir, **filters):
+    """Products by their share of revenue and by how steadily they are ordered."""
+    return reports.product_classes(_slice(spark, data_dir, **filters))
+
+
 def sales_rollup(spark, data_dir, **filters):
     """Orders, revenue and costs by brand, category and week at once, with all subtotals."""
     return reports.sales_rollup(_slice(spark, data_dir, **filters))

@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from sellerlens.operators import catalog, demand, items, quantiles, reports
+from sellerlens.operators import catalog, demand, items, quantiles, reports, stocks
 from sellerlens.plans import jobs
 from sellerlens.plans.tables import Tables
 from sellerlens.sources.feeds import read_feed_table
@@ -157,3 +157,56 @@ def test_card_versions_by_hand(spark):
     ], schema)
     found = sorted(((row.nm_id or 0, row.valid_from.day, row.valid_to and row.valid_to.day, row.title) for row in catalog.card_history(feed).collect()))
     assert found == [(0, 2, 4, "x"), (0, 4, None, "y"), (1, 1, 5, "old"), (1, 5, 7, "newer"), (1, 7, 9, "old"), (1, 9, None, "old")]
+
+
+def test_product_classes_against_pandas(spark):
+    random = np.random.default_rng(5)
+    days = [dt.date(2024, 7, 3) + dt.timedelta(days=n) for n in range(33)]  # a Wednesday; three whole weeks and a rest at both ends
+    known = [(n, day, int(random.poisson(9 * n % 40)), int(random.integers(1, 4000) * (n % 5))) for n in range(1, 30) for day in days if random.random() < 0.9]
+    known += [(31, day, 5, 700) for day in days] + [(32, day, 5, 700) for day in days] + [(33, days[0], 4, None), (None, days[3], 9, 10**6)]
+    mart = small_mart(spark, [
+        {"nm_rep_nm_id": n, "nm_rep_date_on": day, "nm_rep_orders_count": orders, "nm_rep_orders_sum_rub": revenue} for n, day, orders, revenue in known
+    ])
+    found = {row.nm_id: tuple(row)[1:] for row in reports.product_classes(reports.mart_slice(mart)).collect()}
+
+    table = pd.DataFrame(known, columns=["nm_id", "day", "orders", "revenue"]).dropna(subset="nm_id").fillna(0)
+    mondays = [dt.date(2024, 7, 8) + dt.timedelta(days=7 * n) for n in range(4)]
+    assert mondays[-1] + dt.timedelta(days=6) <= days[-1] < mondays[-1] + dt.timedelta(days=13)
+    ranked = table.groupby("nm_id")["revenue"].sum().reset_index().sort_values(["revenue", "nm_id"], ascending=[False, True])
+    ranked["share_before"] = (ranked["revenue"].cumsum() - ranked["revenue"]) / ranked["revenue"].sum()
+    assert set(found) == set(ranked["nm_id"])
+    for row in ranked.itertuples():
+        own = table[table["nm_id"] == row.nm_id]
+        weekly = [own[(own["day"] >= m) & (own["day"] < m + dt.timedelta(days=7))]["orders"].sum() for m in mondays]
+        revenue, revenue_class, variation, order_class = found[row.nm_id]
+        assert (revenue, revenue_class) == (row.revenue, "A" if row.share_before < 0.8 else "B" if row.share_before < 0.95 else "C")
+        expected = np.std(weekly) / np.mean(weekly) if sum(weekly) else None
+        assert variation is None if expected is None else abs(variation - expected) < 1e-12
+        assert order_class == ("Z" if expected is None or expected > 0.25 else "X" if expected <= 0.1 else "Y")
+    assert {row[1] for row in found.values()} == set("ABC") and {row[3] for row in found.values()} == set("XYZ")
+
+
+def test_product_classes_without_revenue_or_whole_weeks(spark):
+    mart = small_mart(spark, [{"nm_rep_nm_id": n, "nm_rep_date_on": SUNDAY, "nm_rep_orders_count": n} for n in (1, 2)])
+    assert rows(reports.product_classes(reports.mart_slice(mart))) == [(1, 0, "C", None, "Z"), (2, 0, "C", None, "Z")]
+    assert reports.product_classes(reports.mart_slice(mart, brands=["none"])).count() == 0
+
+
+def test_unexplained_stock_adds_up_over_snapshots(spark):
+    first = dt.date(2024, 8, 1)
+
+    def day(n):
+        return first + dt.timedelta(days=n)
+
+    held = spark.createDataFrame([(1, day(0), 10), (1, day(1), 8), (1, day(4), None), (2, day(4), 5), (None, day(0), 3), (1, None, 3)],
+                                 "nm_id long, date_receiving date, quantity_full long")
+    received = spark.createDataFrame([(1, day(0), 4), (1, day(2), 1), (1, day(4), 50), (1, day(-1), 50), (1, None, 9)],
+                                     "nm_id long, shk_create_date_on date, count int")
+    at = "Склад маркетплейса"
+    sold = spark.createDataFrame([
+        (1, dt.datetime(2024, 8, 1, 23, 59), "S1", at), (1, dt.datetime(2024, 8, 2), "R1", at), (1, dt.datetime(2024, 8, 4), "S2", at),
+        (1, dt.datetime(2024, 8, 4), "S3", "seller"), (1, dt.datetime(2024, 8, 4), None, at), (3, dt.datetime(2024, 8, 4), "S4", at),
+    ], "nm_id long, date_on timestamp_ntz, sale_id string, warehouse_type string")
+    assert rows(stocks.stock_balance(held, received, sold)) == [
+        (1, day(1), day(0), 10, 8, 4, 1, 0, -5), (1, day(4), day(1), 8, 0, 1, 1, 1, -9),
+    ]

@@ -39,6 +39,7 @@ STATEMENTS = {
     "stocks_daily": (jobs.stocks_daily, stocks.STOCKS_DAILY_SQL),
     "fbs_stocks_daily": (jobs.fbs_stocks_daily, stocks.FBS_STOCKS_DAILY_SQL),
     "replenishment_plan": (jobs.replenishment_plan, stocks.REPLENISHMENT_PLAN_SQL),
+    "stock_balance": (jobs.stock_balance, stocks.STOCK_BALANCE_SQL),
     "product_universe": (jobs.product_universe, keysets.PRODUCT_UNIVERSE_SQL),
     "fbs_stock_targets": (jobs.fbs_stock_targets, keysets.FBS_STOCK_TARGETS_SQL),
     "item_earnings": (jobs.item_earnings, items.ITEM_EARNINGS_SQL),
@@ -61,7 +62,7 @@ def test_matches_sql(spark, sf001, name):
                                   "product_volume", "fbs_stocks_daily", "load_cards", "load_box_tariffs",
                                   "returns_by_warehouse", "replenishment_plan", "item_earnings", "return_timing",
                                   "card_history", "live_item_status", "stockout_losses", "price_elasticity",
-                                  "bought_together"])
+                                  "bought_together", "stock_balance"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = STATEMENTS[name]
     assert_same_rows(job(spark, odd_dir), duckdb_result(odd_dir, sql))
