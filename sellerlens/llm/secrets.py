@@ -92,10 +92,15 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     )
 
 
-def spans(text: Column, matches: Column, rule: Rule, order: int) -> Column:
-    """(start, order, end, kind) of the matches in code points; the text between them gives their places."""
+def spans(text: Column, matches: Column, rule: Rule, order: int, block: int = 128) -> Column:
+    """(start, order, end, kind) of the matches in code points; the text between them gives their places.
+
+    Adding to an array copies it, so spans are gathered in blocks: the time grows with the
+    number of matches, not with its square.
+    """
     gaps = F.split(text, rule.pattern, -1)
-    none = F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string>>)")
+    span_type = "struct<start:int,order:int,end:int,kind:string>"
+    none = F.array().cast(f"array<{span_type}>")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -105,9 +110,18 @@ def spans(text: Column, matches: Column, rule: Rule, order: int) -> Column:
         found = F.when(long_enough, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
+    def block_step(state: Column, pairs: Column) -> Column:
+        walked = F.aggregate(pairs, F.struct(state["at"].alias("at"), none.alias("found")), step)
+        # The one-element array lets the walk of the block be used twice and run once.
+        return F.element_at(
+            F.transform(F.array(walked), lambda w: F.struct(w["at"].alias("at"), F.concat(state["found"], F.array(w["found"])).alias("found"))), 1
+        )
+
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step)["found"]
-    return F.when(F.size(matches) > 0, walked).otherwise(none)
+    blocks = F.transform(F.array(pairs), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(block)), lambda first: F.slice(all_, first, block)))[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{span_type}>>").alias("found"))
+    return F.when(F.size(matches) > 0, F.flatten(F.aggregate(blocks, start, block_step)["found"])).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
