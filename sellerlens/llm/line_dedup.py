@@ -4,13 +4,14 @@ Lines are grouped into chunks whose boundaries depend on the lines themselves: a
 rolling hash over the hashes of two lines says whether a chunk ends. A passage that
 is pasted elsewhere is therefore cut at the same lines, whatever stands before it.
 Every two neighbouring lines are looked up as well: they show the short passages, and
-the ends of long ones, that no chunk covers.
+the ends of long ones, that no chunk covers. Repeated runs of lines that are short all
+in all, such as the ends of functions in ordinary code, stay.
 """
 
 from __future__ import annotations
 
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import count, groupby, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -68,28 +69,37 @@ def passages(chunks: list[str]) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
-def without_repeats(text: str, lines_per_chunk: int, repeated: set[bytes]) -> tuple[str, int]:
-    """A text without passages whose digest is in ``repeated`` or that it has further up, and how many chunks lost lines."""
+def without_repeats(text: str, lines_per_chunk: int, repeated: set[bytes], least_characters: int) -> tuple[str, int]:
+    """A text without passages whose digest is in ``repeated`` or that it has further up, and how many chunks lost lines.
+
+    Passages that touch or overlap count as one; it stays if it has fewer than ``least_characters``, blanks left out.
+    """
     chunks = line_chunks(text, lines_per_chunk)
-    gone, first_end = set(), {}
+    found, first_end = set(), {}
     for first, end, passage in passages(chunks):
         if first >= first_end.setdefault(passage, end) or (repeated and digest(passage) in repeated):
-            gone.update(range(first, end))
+            found.update(range(first, end))
+    lines, gone, places = text.split("\n"), set(), count()
+    for _, run in groupby(sorted(found), key=lambda i: i - next(places)):
+        run = list(run)
+        if sum(len("".join(lines[i].split())) for i in run) >= least_characters:
+            gone.update(run)
     kept, cut, at = [], 0, 0
     for chunk in chunks:
-        lines = chunk.split("\n")
-        stay = [line for i, line in enumerate(lines, at) if i not in gone]
+        here = range(at, at + chunk.count("\n") + 1)
+        stay = [lines[i] for i in here if i not in gone]
         kept += stay
-        cut += len(stay) < len(lines)
-        at += len(lines)
+        cut += len(stay) < len(here)
+        at = here.stop
     return "\n".join(kept), cut
 
 
-def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3, least_characters: int = 100) -> DataFrame:
     """``docs`` with text without the multi-line passages that a document with a smaller id has too.
 
     Every row and column stays; a text can become empty. Passages have two lines with
-    text at least, or are whole chunks. Digests tell which ones may repeat; these are
+    text at least, or are whole chunks; what repeats without a gap must have
+    ``least_characters`` in all, blanks left out, or it stays. Digests tell which ones may repeat; these are
     compared byte by byte. A repeat within one document goes too. The first of equal
     lines always stays. Rows with one id, and all rows with a null id, count as one
     document each; null ids rank last. Null texts stay null. ``removed_chunks`` says how
@@ -114,19 +124,23 @@ def drop_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame
     @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.IntegerType())]))
     def strip(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = [
-            (None, 0) if text is None else without_repeats(text, lines_per_chunk, set(() if digests is None else digests))
+            (None, 0) if text is None else without_repeats(text, lines_per_chunk, set(() if digests is None else digests), least_characters)
             for text, digests in zip(texts, repeated, strict=True)
         ]
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     def by_document(found: DataFrame) -> DataFrame:
-        return found.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set("digest").alias("digests"))
+        return found.groupBy(F.col("doc_id").alias("of_id"), F.col("null_text").alias("of_text")).agg(
+            F.collect_set("digest").alias("digests")
+        )
 
-    same_document = F.col("doc_id").eqNullSafe(F.col("of_id"))
+    # Rows without an id are told apart by their texts, so that none has to take the passages of all of them.
+    null_text = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("null_text")
+    same_document = F.col("doc_id").eqNullSafe(F.col("of_id")) & F.col("null_text").eqNullSafe(F.col("of_text"))
     others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text", "removed_chunks")]
     # Without other columns both joins below read the texts from one shuffle.
-    whole = docs.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
-    found = docs.select("doc_id", F.explode(digests_of("text")).alias("digest"))
+    whole = docs.select("doc_id", null_text, "text", *([F.struct(*others).alias("others")] if others else []))
+    found = docs.select("doc_id", null_text, F.explode(digests_of("text")).alias("digest"))
     shared = found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     bodies = (
         whole.join(by_document(found.join(shared, "digest")), same_document)

@@ -129,19 +129,70 @@ def test_short_passages_go_whatever_surrounds_them(spark, n_lines):
         own = [f"only in {doc_id}, line {i}" for i in range(4)]
         rows.append((doc_id, own[: doc_id % 4], passages[doc_id % 20], own[doc_id % 4 :]))
     docs = spark.createDataFrame([(i, "\n".join(a + p + b)) for i, a, p, b in rows], "doc_id long, text string")
-    texts = {row.doc_id: row.text for row in line_dedup.drop_repeated_chunks(docs).collect()}
+    texts = {row.doc_id: row.text for row in line_dedup.drop_repeated_chunks(docs, least_characters=1).collect()}
     assert texts == {i: "\n".join(a + (p if i < 20 else []) + b) for i, a, p, b in rows}
 
 
 def test_single_lines_and_first_copies_stay():
     def shorter(text):
-        return line_dedup.without_repeats(text, 3, set())[0]
+        return line_dedup.without_repeats(text, 3, set(), least_characters=1)[0]
 
     assert shorter("a\n\nb\n\na\n\nc") == "a\n\nb\n\na\n\nc"
     assert shorter("a\na\na") == "a\na\na"
     assert shorter("a\nb\nc\na\nb\nd") == "a\nb\nc\nd"
 
 
+def test_ordinary_code_keeps_its_lines(spark):
+    def function(name):
+        return f"def {name}(value):\n    if value:\n        print({name!r})\n    else:\n        pass\n    return None\n"
+
+    licence = "\n".join(f"# You may use part {i} of this file under the terms below." for i in range(4))
+    docs = spark.createDataFrame([(i, f"{licence}\n{function(name)}") for i, name in enumerate(("load", "save", "drop"))], "doc_id long, text string")
+    texts = {row.doc_id: row.text for row in line_dedup.drop_repeated_chunks(docs).collect()}
+    assert texts == {0: f"{licence}\n{function('load')}", 1: function("save"), 2: function("drop")}
+
+
+def line_dedup_by_search(rows, least_characters):
+    """Every two neighbouring lines with text that an earlier document has too; short runs of them stay."""
+    rank = [float("inf") if doc_id is None else doc_id for doc_id, _ in rows]
+
+    def pairs(lines):
+        written = [i for i, line in enumerate(lines) if line.strip()]
+        return [(a, b, tuple(lines[a : b + 1])) for a, b in zip(written, written[1:])]
+
+    first = {}
+    for own, (_, text) in zip(rank, rows):
+        for *_, pair in pairs(text.split("\n")):
+            first[pair] = min(first.get(pair, own), own)
+    for own, (_, text) in zip(rank, rows):
+        lines, seen, marks = text.split("\n"), {}, set()
+        for a, b, pair in pairs(lines):
+            if first[pair] < own or a > seen.setdefault(pair, b):
+                marks.update(range(a, b + 1))
+        for i in sorted(marks):
+            if i - 1 not in marks:
+                end = next(j for j in range(i, len(lines) + 1) if j not in marks)
+                if len("".join("".join(lines[i:end]).split())) < least_characters:
+                    marks -= set(range(i, end))
+        yield "\n".join(line for i, line in enumerate(lines) if i not in marks)
+
+
+def test_repeated_lines_by_brute_force(spark):
+    rng = random.Random(3)
+    shared = [f"shared line {i} of some length" for i in range(12)]
+    rows = []
+    for n in range(80):
+        lines = []
+        for piece in range(rng.randint(1, 5)):
+            at = rng.randrange(12)
+            lines += shared[at : at + rng.randint(1, 6)] + [f"own {n} {piece}"]
+        rows.append((None if n % 5 == 0 else n, "\n".join(lines)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = [(row.doc_id, row.text) for row in line_dedup.drop_repeated_chunks(docs, least_characters=60).collect()]
+    expected = [(doc_id, text) for (doc_id, _), text in zip(rows, line_dedup_by_search(rows, 60))]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_chunks_join_to_the_text(odd_rows):
     for _, text in odd_rows:
         assert "\n".join(line_dedup.line_chunks(text or "", 3)) == (text or "")
