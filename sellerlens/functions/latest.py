@@ -38,6 +38,8 @@ def keep_latest(
     with the smallest ``order`` tuple wins instead.
     """
     columns = list(columns or df.columns)
+    if keep_latest_non_null:
+        df = _contributing(df, keys, order, keep_latest_non_null)
     ordering = [F.col(o) if isinstance(o, str) else o for o in order]
     if lowest:
         sort = [o.asc_nulls_first() for o in ordering]
@@ -55,6 +57,26 @@ def keep_latest(
     )
 
 
+def _contributing(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], keep_latest_non_null: Sequence[str]) -> DataFrame:
+    """The latest row per key with and without each value: all that the latest row with kept values is made of."""
+    given = {f"__given_{c}": F.col(c).isNotNull() for c in keep_latest_non_null}
+    return keep_latest(df.withColumns(given), [*keys, *given], order).drop(*given)
+
+
+def reduce_batch(
+    batch: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], keep_latest_non_null: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of a batch that decide any later merge: the latest per key, and the latest that holds a kept value.
+
+    The latter stays a row of its own, with its own arrival, because a batch that comes
+    later can hold a value that arrived in between. Rows of one arrival become one.
+    """
+    if not keep_latest_non_null:
+        return keep_latest(batch, keys, order, columns)
+    arrival = [o for o in order if o in columns]
+    return keep_latest(_contributing(batch, keys, order, keep_latest_non_null), [*keys, *arrival], order, columns, keep_latest_non_null)
+
+
 def merge_latest(
     stored: DataFrame | None,
     batch: DataFrame,
@@ -69,7 +91,8 @@ def merge_latest(
     columns missing from the stored table (positions inside one arrival)
     are NULL there. Rows of one arrival always land together, so that only
     decides between identical copies. Nothing is deleted, a replayed batch
-    changes nothing, and the result does not depend on how batches were cut.
+    changes nothing, and the result does not depend on how batches were cut,
+    provided that values to keep were stored by :func:`reduce_batch`.
     """
     batch_rows = batch.select(*columns, *[o for o in order if o not in columns])
     if stored is None:

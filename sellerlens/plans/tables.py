@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.functions.latest import keep_latest, merge_latest
+from sellerlens.functions.latest import keep_latest, merge_latest, reduce_batch
 from sellerlens.operators.loaders import LOADERS, LOADERS_BY_TABLE, Loader
 from sellerlens.sources.archives import distinct_archives
 from sellerlens.sources.feeds import read_feed_table
@@ -49,7 +49,7 @@ def merge_batch(loader: Loader, batch: DataFrame, stored: DataFrame | None = Non
 def read_table(store: TableStore, loader: Loader) -> DataFrame | None:
     """The stored table of ``loader``, merged over its batches; None if it was never stored."""
     stored = store.read(loader.table)
-    if stored is None or n_batches(stored) < 2:
+    if stored is None or (n_batches(stored) < 2 and not loader.keep_latest_non_null):
         return stored
     order = [o for o in loader.order if o in stored.columns]
     return keep_latest(stored, loader.keys, order, loader.columns, loader.keep_latest_non_null)
@@ -58,10 +58,11 @@ def read_table(store: TableStore, loader: Loader) -> DataFrame | None:
 def upsert(store: TableStore, loader: Loader, batch: DataFrame) -> None:
     """Merge a landed batch into the stored table of ``loader``.
 
-    The batch is reduced to its latest row per key and written beside the earlier ones,
-    so a merge costs what the batch costs; reading merges them.
+    The batch is reduced to the rows that decide the merge, the latest per key, and written
+    beside the earlier ones, so a merge costs what the batch costs; reading merges them.
     """
-    store.add(loader.table, merge_batch(loader, batch))
+    rows = reduce_batch(loader.prepare(batch), loader.keys, loader.order, loader.columns, loader.keep_latest_non_null)
+    store.add(loader.table, rows)
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from sellerlens.functions.latest import merge_latest
+from sellerlens.functions.latest import keep_latest, merge_latest, reduce_batch
 
 KEYS = st.sampled_from([None, "a", "b", "c"])
 ROWS = st.lists(st.tuples(KEYS, st.sampled_from([None, 1, 2]), st.integers(0, 6)), min_size=1, max_size=25)
@@ -38,3 +38,20 @@ def test_split_and_replayed_batches_give_the_whole_load(spark, rows, cut, replay
     assert got == _expected(rows)
     if stored is not None:
         assert len(got) >= stored.count()
+
+
+def test_kept_values_do_not_depend_on_batches(spark):
+    """Two places in one arrival, and values that arrive between those of another batch."""
+    rows = [("a", 3, 0, 6), ("a", 4, 0, 5), ("a", 5, 0, None), ("b", 1, 0, 7), ("b", 1, 1, None), ("b", 2, 0, None), ("c", 2, 0, None), ("c", 3, 0, 1)]
+    columns, order = ["k", "arrival_id", "p"], ["arrival_id", "place"]
+    expected = [("a", 5, 5), ("b", 2, 7), ("c", 3, 1)]
+
+    def batch(arrivals):
+        part = spark.createDataFrame([r for r in rows if r[1] in arrivals], "k string, arrival_id long, place int, p int")
+        return reduce_batch(part, ["k"], order, columns, ["p"])
+
+    for cut in ([{1, 2, 3, 4, 5}], [{3, 5}, {1, 2, 4}], [{1, 4}, {2, 3}, {5}], [{5, 1}, {5, 1}, {4, 2}, {3}]):
+        stored = batch(cut[0])
+        for arrivals in cut[1:]:
+            stored = stored.unionByName(batch(arrivals))
+        assert sorted(map(tuple, keep_latest(stored, ["k"], ["arrival_id"], columns, ["p"]).collect())) == expected, cut

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from sellerlens.functions.latest import keep_latest
 from sellerlens.operators import reports
 from sellerlens.plans import jobs
 from sellerlens.plans.tables import Tables
@@ -47,3 +48,10 @@ def test_latest_row_is_limited_before_the_shuffle(spark, sf0001):
     # so many copies of one hot key do not reach a single reducer.
     before_exchange = plan.split("Exchange")[-1]
     assert "WindowGroupLimit" in before_exchange
+
+
+def test_copies_with_a_kept_value_are_limited_before_the_shuffle(spark):
+    copies = spark.range(100).selectExpr("1 k", "id arrival_id", "if(id < 50, id, null) p")
+    latest = keep_latest(copies, ["k"], ["arrival_id"], keep_latest_non_null=["p"])
+    assert "WindowGroupLimit" in _plan(latest).split("Exchange")[-1]
+    assert list(map(tuple, latest.collect())) == [(1, 99, 49)]
