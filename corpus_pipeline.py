@@ -25,7 +25,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop multi-line passages that an earlier document has too; a document stays even if its text is then empty."""
-    shorter = line_dedup.drop_repeated_chunks(docs).select(*docs.columns)
+    # The documents' own column of this name must not give way to the number of removed chunks.
+    aside = docs.withColumnRenamed("removed_chunks", "_own_removed_chunks")
+    shorter = line_dedup.drop_repeated_chunks(aside).drop("removed_chunks")
+    shorter = shorter.withColumnRenamed("_own_removed_chunks", "removed_chunks").select(*docs.columns)
     return shorter.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shorter
 
 
