@@ -32,54 +32,40 @@ def _store(spark: SparkSession, label: str, store: TableStore | None) -> TableSt
     return store if store is not None else TableStore(spark, new_run_folder(spark, label))
 
 
-# The stored tables each view reads.
-VIEW_TABLES = {
-    "acceptance_daily": ("acceptance_reports",),
-    "ad_cost_allocation": ("advert_full_stats", "advert_costs"),
-    "campaign_daily_efficiency": ("advert_full_stats", "advert_costs"),
-    "latest_card_by_barcode": ("nmids_list",),
-    "latest_card": ("nmids_list",),
-    "order_outcomes": ("supplier_orders", "supplier_sales"),
-    "storage_daily": ("paid_storage",),
-    "warehouse_outcomes": ("supplier_orders", "supplier_sales"),
-    "returns_by_warehouse": ("supplier_orders", "supplier_sales"),
-    "redemption_lagged": ("supplier_orders", "supplier_sales"),
-    "redemption_rolling": ("supplier_orders", "supplier_sales"),
-    "stocks_daily": ("supplier_stocks",),
+# The stored tables that a job reads several times: they are merged once, into a working copy.
+# Tables read once are merged where they are read.
+_OUTCOME_TABLES = ("supplier_orders", "supplier_sales")
+_MART_TABLES = (*_OUTCOME_TABLES, "nmids_list", "advert_nm_report", "tariffs_box")
+REREAD_TABLES = {
+    "order_outcomes": ("supplier_sales",),
+    "redemption_rolling": ("supplier_sales",),
     "replenishment_plan": ("supplier_orders", "supplier_stocks", "stat_stocks_fbs"),
-    "fbs_stocks_daily": ("stat_stocks_fbs", "nmids_list"),
-    "product_commission": ("tariffs_commission", "nmids_list"),
-    "product_volume": ("nmids_list",),
-    "logistics_by_warehouse": ("supplier_orders", "supplier_sales", "nmids_list", "tariffs_box"),
-    "logistics_daily": ("supplier_orders", "supplier_sales", "nmids_list", "tariffs_box"),
-    "funnel_stitched": ("advert_nm_report", "advert_nm_report_extended"),
-    "funnel_with_ads": ("advert_nm_report", "advert_nm_report_extended", "advert_full_stats", "nmids_list"),
+    "logistics_by_warehouse": (*_OUTCOME_TABLES, "tariffs_box"),
+    "logistics_daily": (*_OUTCOME_TABLES, "tariffs_box"),
+    "funnel_stitched": ("advert_nm_report",),
+    "funnel_with_ads": ("advert_nm_report",),
+    "product_day_mart": _MART_TABLES,
+    "period_end_stock": _MART_TABLES,
+    "mart_coverage": (
+        *_MART_TABLES, "supplier_stocks", "stat_stocks_fbs", "advert_costs", "advert_full_stats", "paid_storage",
+        "acceptance_reports",
+    ),
 }
-# The stored tables the mart reads.
-MART_TABLES = (
-    "supplier_orders", "supplier_sales", "supplier_stocks", "stat_stocks_fbs", "nmids_list", "advert_costs",
-    "advert_full_stats", "advert_nm_report", "advert_nm_report_extended", "paid_storage", "acceptance_reports",
-    "tariffs_box", "tariffs_commission",
-)
-# Views reading a single table once are planned straight from the feed.
-SINGLE_TABLE_VIEWS = ("acceptance_daily", "stocks_daily", "storage_daily", "latest_card", "latest_card_by_barcode",
-                      "product_volume")
-
-
-def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, view: str | None = None,
+
+
+def _views(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, view: str = "product_day_mart",
            landed_before: dt.datetime | None = None) -> Views:
     """Views over the stored tables merged from ``data_dir``.
 
-    A job that reads several views (or one view that reads a table twice)
-    first writes the stored tables it needs to a fresh store, concurrently,
-    so that each is merged once and then scanned like any stored table.
+    The tables that ``view`` reads several times are first written to a fresh
+    store, concurrently, so that each is merged once and then scanned like any
+    stored table.
     """
     ensure_utc(spark)
-    needed = VIEW_TABLES.get(view, ()) if view is not None else MART_TABLES
-    if view in SINGLE_TABLE_VIEWS:
-        return Views(Tables(spark, data_dir), as_of=as_of)
-    tables = Tables(spark, data_dir, _store(spark, "tables", None), materialize=True, landed_before=landed_before)
-    tables.prefetch(list(needed))
+    copied = REREAD_TABLES.get(view, ())
+    store = _store(spark, "tables", None) if copied else None
+    tables = Tables(spark, data_dir, store, copied=copied, landed_before=landed_before)
+    tables.prefetch(copied)
     return Views(tables, as_of=as_of)
 
 
@@ -255,7 +241,7 @@ def returns_by_warehouse(spark, data_dir):
 def replenishment_plan(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, days: int = 30):
     """Units to send to each marketplace warehouse so that stock covers the coming ``days`` days."""
     tables = _views(spark, data_dir, as_of, view="replenishment_plan").t
-    return stocks.replenishment_plan(*[tables[t] for t in VIEW_TABLES["replenishment_plan"]], as_of, days)
+    return stocks.replenishment_plan(*[tables[t] for t in REREAD_TABLES["replenishment_plan"]], as_of, days)
 
 
 def redemption_lagged(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
@@ -383,7 +369,7 @@ def publish_mart(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF, store: TableSt
 
 def mart_coverage(spark, data_dir, as_of: dt.date = DEFAULT_AS_OF):
     """Costs, orders and stock that no report shows, because their product has no funnel row that day."""
-    return _views(spark, data_dir, as_of).mart_coverage
+    return _views(spark, data_dir, as_of, view="mart_coverage").mart_coverage
 
 
 def mart_restatements(spark, data_dir, previous_at: dt.datetime = dt.datetime(2024, 9, 1),

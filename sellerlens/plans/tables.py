@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,11 @@ def compute_table(
 class Tables:
     """Stored tables by name: read from a store, or computed from the landed feeds.
 
-    With ``materialize``, a table computed from the feeds is first written to
+    A table named in ``copied`` and computed from the feeds is first written to
     the store, with the columns that views read, and read back, so every view
     that uses it scans the stored Parquet (with its own column pruning and
-    filter pushdown) instead of repeating the merge; this also cuts the lineage
-    of long job plans. Such a store is a working copy for one run.
+    filter pushdown) instead of repeating the merge. Such a store is a working
+    copy for one run. A table that is read once is cheaper to merge where it is read.
     """
 
     def __init__(
@@ -95,14 +96,14 @@ class Tables:
         spark: SparkSession,
         data_dir: str | None = None,
         store: TableStore | None = None,
-        materialize: bool = False,
+        copied: Collection[str] = (),
         landed_before: dt.datetime | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.store = store
         self.landed_before = landed_before
-        self.materialize = materialize and store is not None and data_dir is not None
+        self.copied = copied
         self._cache: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
 
@@ -114,7 +115,7 @@ class Tables:
             # Never stored (its loader has not succeeded yet): an empty table with the stored columns.
             return empty_table(self.spark, table)
         computed = compute_table(self.spark, self.data_dir, table, self.landed_before)
-        if self.materialize:
+        if table in self.copied:
             return self.store.add(table, computed.select(*VIEW_COLUMNS.get(table, computed.columns)))
         return computed
 
@@ -126,8 +127,8 @@ class Tables:
         with self._lock:
             return self._cache.setdefault(table, df)
 
-    def prefetch(self, tables: list[str], parallelism: int | None = None) -> None:
-        """Load several tables at once; with ``materialize`` their writes run as concurrent jobs."""
+    def prefetch(self, tables: Collection[str], parallelism: int | None = None) -> None:
+        """Load several tables at once; the writes of those in ``copied`` run as concurrent jobs."""
         workers = parallelism or max(1, min(len(tables), self.spark.sparkContext.defaultParallelism))
         with ThreadPoolExecutor(max_workers=workers) as pool:
             list(pool.map(self.__getitem__, tables))
