@@ -1,28 +1,44 @@
 """Byte-pair encoding of a corpus by its distinct words, and decoding by its vocabulary.
 
 The tokenizers that this suits never join characters across white space, so the
-ids of a text are the ids of its words in order. Spark splits the texts; each
-batch of documents forms a table of its distinct words, encodes every one of them
-once and joins the ids back by position. No word has to leave its task.
+ids of a text are the ids of its words in order:
+
+1. Spark splits the texts. Each batch of documents keeps, in a file below the shared
+   folder, which of its distinct words stands where, and sends out those words once.
+2. Words of all batches meet by their hash. This is the table of distinct words; every
+   one of them is encoded once.
+3. The ids return to the batches and take the positions of their words.
+
+A table covers ``TABLE_PARTITIONS`` partitions of the input, some 30 GB at Spark's usual
+partition size, and a larger corpus has several. So a word that stands in every document
+brings a bounded number of rows to its task, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sellerlens.llm.common import documents
+from sellerlens.llm.common import documents, stored
+from sellerlens.session import new_run_folder
 
 WORD_GAP = "[ \\t-\\r]+"
 WORDS_AT_ONCE = 10_000
+TABLE_PARTITIONS = BUCKETS = 256
 
 
 def load_tokenizer(tokenizer_json: str) -> Tokenizer:
@@ -35,6 +51,12 @@ def load_tokenizer(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer that all groups of a worker share."""
+    return load_tokenizer(tokenizer_json)
+
+
 def encode_table(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in a row, and how many each word has.
 
@@ -48,30 +70,86 @@ def encode_table(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.
     return np.concatenate(ids), np.concatenate(lengths)
 
 
+def ids_at(positions: np.ndarray, flat: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words at ``positions`` of a table in a row, and where each word's ids end, after a 0.
+
+    ``flat`` has the ids of the table's words in a row, ``length`` how many each word has.
+    """
+    first = np.cumsum(length) - length
+    size = length[positions]
+    end = np.concatenate(([0], np.cumsum(size)))
+    return flat[np.repeat(first[positions] - end[:-1], size) + np.arange(end[-1])], end
+
+
+def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values, pa.int32()))
+
+
+def bounds_of(column: pa.ListArray) -> np.ndarray:
+    """Where the lists of a column begin and end in its flattened values."""
+    return column.offsets.to_numpy() - column.offsets[0].as_py()
+
+
 def encode(docs: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFrame:
     """doc_id and the token ids of every whole text, special tokens in the text included.
 
     A null or empty text has no ids. Repeated rows stay; other columns are ignored.
     """
+    folder = new_run_folder(docs.sparkSession, "positions")
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_json)
+    def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(folder)
+        files.create_dir(root)
         for batch in batches:
-            words = batch.column("words")
-            table = words.flatten().dictionary_encode()
-            flat, length = encode_table(tokenizer, table.dictionary)
-            first = np.cumsum(length) - length
-
-            position = table.indices.to_numpy(zero_copy_only=False)
-            end = np.cumsum(length[position]) if len(position) else np.zeros(0, np.int64)
-            start = end - length[position]
-            ids = flat[np.repeat(first[position] - start, length[position]) + np.arange(end[-1] if len(end) else 0)]
-            bounds = np.concatenate(([0], end))[words.offsets.to_numpy() - words.offsets[0].as_py()]
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", column])
-
-    words = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), WORD_GAP).alias("words"))
-    return words.mapInArrow(encode_words, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {column} array<int>")
+            if not batch.num_rows:
+                continue
+            texts = batch.column("words")
+            found = texts.flatten().dictionary_encode()
+            bucket = pd.util.hash_array(found.dictionary.to_numpy(zero_copy_only=False), categorize=False) % BUCKETS
+            order = np.argsort(bucket, kind="stable")
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
+            positions = lists(place[found.indices.to_numpy(zero_copy_only=False)], bounds_of(texts))
+            # A repeated task writes new files; only rows of the finished one name theirs.
+            name = f"{uuid.uuid4().hex}.parquet"
+            pq.write_table(pa.table({"doc_id": batch.column("doc_id"), "positions": positions}), f"{root}/{name}", filesystem=files, compression="zstd")
+
+            numbers, starts = np.unique(bucket[order], return_index=True)
+            words = lists(found.dictionary.take(pa.array(order)), np.append(starts, len(order)))
+            table_number = TaskContext.get().partitionId() // TABLE_PARTITIONS
+            yield pa.RecordBatch.from_pydict({
+                "chunk": [name] * len(numbers), "part": np.full(len(numbers), table_number, np.int32),
+                "bucket": numbers.astype(np.int32), "words": words,
+            })
+
+    def encode_words(rows: pa.Table) -> pa.Table:
+        words = rows["words"].combine_chunks()
+        table = words.flatten().dictionary_encode()
+        flat, length = encode_table(worker_tokenizer(tokenizer_json), table.dictionary)
+        positions, bounds = table.indices.to_numpy(zero_copy_only=False), bounds_of(words)
+        ids, end = ids_at(positions, flat, length)
+        return pa.table({
+            "chunk": rows["chunk"], "bucket": rows["bucket"], "ids": lists(ids, end[bounds]), "lengths": lists(length[positions], bounds),
+        })
+
+    def place_ids(rows: pa.Table) -> pa.Table:
+        files, root = FileSystem.from_uri(folder)
+        chunk = pq.read_table(f"{root}/{rows['chunk'][0].as_py()}", filesystem=files)
+        rows = rows.sort_by("bucket")
+        flat, length = (rows[name].combine_chunks().flatten().to_numpy() for name in ("ids", "lengths"))
+        texts = chunk["positions"].combine_chunks()
+        ids, end = ids_at(texts.flatten().to_numpy(), flat, length)
+        return pa.table({"doc_id": chunk["doc_id"], column: lists(ids, end[bounds_of(texts)])})
+
+    split = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), WORD_GAP).alias("words"))
+    words = stored(split.mapInArrow(send_words, "chunk string, part int, bucket int, words array<string>"), "words")
+    # Words are much work for few shuffled bytes, so the number of tasks follows the batches.
+    tasks = max(1, words.select("chunk").distinct().count())
+    encoded = words.repartition(tasks, "part", "bucket").groupBy("part", "bucket").applyInArrow(
+        encode_words, "chunk string, bucket int, ids array<int>, lengths array<int>"
+    )
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {column} array<int>"
+    return encoded.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(place_ids, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFrame:
