@@ -9,7 +9,7 @@ ids of a text are the ids of its words in order:
    one of them is encoded once.
 3. The ids return to the batches and take the positions of their words.
 
-A table covers ``TABLE_PARTITIONS`` partitions of the input, some 30 GB at Spark's usual
+A table covers ``TABLE_PARTITIONS`` partitions of the input, some 8 GB at Spark's usual
 partition size, and a larger corpus has several. So a word that stands in every document
 brings a bounded number of rows to its task, whatever the size of the corpus.
 """
@@ -27,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,8 @@ from sellerlens.session import new_run_folder
 
 WORD_GAP = "[ \\t-\\r]+"
 WORDS_AT_ONCE = 10_000
-TABLE_PARTITIONS = BUCKETS = 256
+TEXTS_AT_ONCE = 1_000
+TABLE_PARTITIONS = BUCKETS = 64
 
 
 def load_tokenizer(tokenizer_json: str) -> Tokenizer:
@@ -81,6 +83,15 @@ def ids_at(positions: np.ndarray, flat: np.ndarray, length: np.ndarray) -> tuple
     return flat[np.repeat(first[positions] - end[:-1], size) + np.arange(end[-1])], end
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress small numbers; bytes of one rank stand together, so the zeros of the upper ones cost nothing."""
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values, pa.int32()))
 
@@ -106,7 +117,9 @@ def encode(docs: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFra
             texts = batch.column("words")
             found = texts.flatten().dictionary_encode()
             bucket = pd.util.hash_array(found.dictionary.to_numpy(zero_copy_only=False), categorize=False) % BUCKETS
-            order = np.argsort(bucket, kind="stable")
+            # Neighbours in alphabetical order compress well.
+            by_bucket = pa.table({"bucket": bucket, "word": found.dictionary})
+            order = pc.sort_indices(by_bucket, [("bucket", "ascending"), ("word", "ascending")]).to_numpy()
             place = np.empty(len(order), np.int32)
             place[order] = np.arange(len(order))
             positions = lists(place[found.indices.to_numpy(zero_copy_only=False)], bounds_of(texts))
@@ -116,37 +129,42 @@ def encode(docs: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFra
 
             numbers, starts = np.unique(bucket[order], return_index=True)
             words = lists(found.dictionary.take(pa.array(order)), np.append(starts, len(order)))
+            packed = [zstandard.compress(joined.as_buffer(), 1) for joined in pc.binary_join(words, "\n")]
             table_number = TaskContext.get().partitionId() // TABLE_PARTITIONS
             yield pa.RecordBatch.from_pydict({
                 "chunk": [name] * len(numbers), "part": np.full(len(numbers), table_number, np.int32),
-                "bucket": numbers.astype(np.int32), "words": words,
+                "bucket": numbers.astype(np.int32), "words": packed,
             })
 
     def encode_words(rows: pa.Table) -> pa.Table:
-        words = rows["words"].combine_chunks()
-        table = words.flatten().dictionary_encode()
+        # White space ends words, so none contains a line break.
+        batches = [pa.array(zstandard.decompress(data.as_buffer()).decode().split("\n")) for data in rows["words"]]
+        table = pa.concat_arrays(batches).dictionary_encode()
         flat, length = encode_table(worker_tokenizer(tokenizer_json), table.dictionary)
-        positions, bounds = table.indices.to_numpy(zero_copy_only=False), bounds_of(words)
-        ids, end = ids_at(positions, flat, length)
-        return pa.table({
-            "chunk": rows["chunk"], "bucket": rows["bucket"], "ids": lists(ids, end[bounds]), "lengths": lists(length[positions], bounds),
-        })
+        ends = np.cumsum([len(words) for words in batches])
+        ids, lengths = [], []
+        for positions in np.split(table.indices.to_numpy(zero_copy_only=False), ends[:-1]):
+            ids.append(pack(ids_at(positions, flat, length)[0]))
+            lengths.append(pack(length[positions]))
+        return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "ids": ids, "lengths": lengths})
 
     def place_ids(rows: pa.Table) -> pa.Table:
         files, root = FileSystem.from_uri(folder)
         chunk = pq.read_table(f"{root}/{rows['chunk'][0].as_py()}", filesystem=files)
         rows = rows.sort_by("bucket")
-        flat, length = (rows[name].combine_chunks().flatten().to_numpy() for name in ("ids", "lengths"))
-        texts = chunk["positions"].combine_chunks()
-        ids, end = ids_at(texts.flatten().to_numpy(), flat, length)
-        return pa.table({"doc_id": chunk["doc_id"], column: lists(ids, end[bounds_of(texts)])})
+        flat, length = (np.concatenate([unpack(data) for data in rows[name].to_pylist()]) for name in ("ids", "lengths"))
+        placed = []
+        for texts in chunk.to_batches(TEXTS_AT_ONCE):
+            ids, end = ids_at(texts["positions"].flatten().to_numpy(), flat, length)
+            placed.append(pa.RecordBatch.from_arrays([texts["doc_id"], lists(ids, end[bounds_of(texts["positions"])])], ["doc_id", column]))
+        return pa.Table.from_batches(placed)
 
     split = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), WORD_GAP).alias("words"))
-    words = stored(split.mapInArrow(send_words, "chunk string, part int, bucket int, words array<string>"), "words")
+    words = stored(split.mapInArrow(send_words, "chunk string, part int, bucket int, words binary"), "words")
     # Words are much work for few shuffled bytes, so the number of tasks follows the batches.
     tasks = max(1, words.select("chunk").distinct().count())
     encoded = words.repartition(tasks, "part", "bucket").groupBy("part", "bucket").applyInArrow(
-        encode_words, "chunk string, bucket int, ids array<int>, lengths array<int>"
+        encode_words, "chunk string, bucket int, ids binary, lengths binary"
     )
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {column} array<int>"
     return encoded.repartition(tasks, "chunk").groupBy("chunk").applyInArrow(place_ids, schema)
@@ -163,11 +181,12 @@ def decode(encoded: DataFrame, tokenizer_json: str, column: str = "ids") -> Data
         tokenizer = load_tokenizer(tokenizer_json)
         size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
         pieces = pa.array([tokenizer.id_to_token(i) for i in range(size)])
-        for batch in batches:
-            ids = batch.column(column)
-            offsets = pc.subtract(ids.offsets, ids.offsets[0])
-            texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(ids.flatten())), " ")
-            yield batch.append_column("decoded", texts)
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                ids = batch.column(column)
+                texts = pc.binary_join(lists(pieces.take(ids.flatten()), bounds_of(ids)), " ")
+                yield batch.append_column("decoded", texts)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(join_pieces, f"{schema}, decoded string")
