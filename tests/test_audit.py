@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sellerlens.operators import audit, reports
 from sellerlens.plans import jobs
+from sellerlens.sources import landed
 from sellerlens.sources.store import TableStore
 from tests.test_reports import MONDAY, SATURDAY, SUNDAY, small_mart
 
@@ -85,3 +86,20 @@ def test_every_refused_record_has_one_row_and_a_reason(spark, folder, request):
     unreadable = feed.where("upd_time IS NULL OR NOT upd_time RLIKE '^ *[0-9]{4}-[0-9]{2}-[0-9]{2}'")
     assert {row.arrival_id for row in unreadable.select("arrival_id").collect()} <= bills
     assert any(line is None for source, _, line in keys if source == "funnel_archive")
+
+
+def test_landed_responses_are_parsed_on_all_cores(spark, scratch):
+    body = '{"stocks": [{"sku": "1", "amount": 2}]}'
+    rows = [(i, dt.datetime(2024, 9, 1), "fbs_stocks", "{}", body) for i in range(400)]
+    schema = "response_id long, loaded_at timestamp_ntz, feed string, request string, body string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/responses")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        # Many partitions, and all rows in the one that has the file's only row group.
+        responses = spark.read.parquet(f"{scratch}/responses")
+        assert responses.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        for parsed in (landed.read_feed_variant(responses, "fbs_stocks"), landed.read_feed(responses.union(responses))):
+            per_task = [row["count"] for row in parsed.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(per_task) == 400 and max(per_task) < 200
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
