@@ -148,16 +148,15 @@ def encode(docs: DataFrame, tokenizer_json: str, column: str = "ids") -> DataFra
             lengths.append(pack(length[positions]))
         return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "ids": ids, "lengths": lengths})
 
-    def place_ids(rows: pa.Table) -> pa.Table:
+    def place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
-        chunk = pq.read_table(f"{root}/{rows['chunk'][0].as_py()}", filesystem=files)
-        rows = rows.sort_by("bucket")
+        rows = pa.Table.from_batches(batches).sort_by("bucket")
         flat, length = (np.concatenate([unpack(data) for data in rows[name].to_pylist()]) for name in ("ids", "lengths"))
-        placed = []
-        for texts in chunk.to_batches(TEXTS_AT_ONCE):
-            ids, end = ids_at(texts["positions"].flatten().to_numpy(), flat, length)
-            placed.append(pa.RecordBatch.from_arrays([texts["doc_id"], lists(ids, end[bounds_of(texts["positions"])])], ["doc_id", column]))
-        return pa.Table.from_batches(placed)
+        with files.open_input_file(f"{root}/{rows['chunk'][0].as_py()}") as chunk:
+            # The ids of all texts at once would be the largest thing that a task holds.
+            for texts in pq.ParquetFile(chunk).iter_batches(TEXTS_AT_ONCE):
+                ids, end = ids_at(texts["positions"].flatten().to_numpy(), flat, length)
+                yield pa.RecordBatch.from_arrays([texts["doc_id"], lists(ids, end[bounds_of(texts["positions"])])], ["doc_id", column])
 
     split = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), WORD_GAP).alias("words"))
     words = stored(split.mapInArrow(send_words, "chunk string, part int, bucket int, words binary"), "words")
@@ -177,10 +176,12 @@ def decode(encoded: DataFrame, tokenizer_json: str, column: str = "ids") -> Data
     fixes. This is what a tokenizer without a decoder of its own returns.
     """
 
+    # Only this list goes to the tasks: it is far smaller than a loaded tokenizer.
+    tokenizer = load_tokenizer(tokenizer_json)
+    size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+    pieces = pa.array([tokenizer.id_to_token(i) for i in range(size)])
+
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_json)
-        size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-        pieces = pa.array([tokenizer.id_to_token(i) for i in range(size)])
         for whole in batches:
             for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
