@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,15 @@ PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 TO_SPACES = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEED_WORDS = 2
+TEXTS_AT_ONCE = 500
+COPY_TYPES = {"doc_id": pa.string(), "item_id": pa.string(), "score": pa.float64(), "first_word": pa.int32(), "end_word": pa.int32()}
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: texts take several times their size as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -121,7 +130,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6, m
     match nothing. Each pass over the corpus looks for
     ``items_per_pass`` items, which bounds what tasks hold; all items get their pass.
     """
-    # Ids travel as text: pandas would round large ones where others are null.
+    # Ids travel as text, whatever their type.
     texts = docs.select(F.col("doc_id").cast("string"), "text")
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text").distinct().orderBy("item_id", "text")
     columns = "doc_id string, item_id string, score double, first_word int, end_word int"
@@ -141,16 +150,16 @@ def _find_block(texts: DataFrame, items: list[tuple[object, str]], min_score: fl
                 schema: str) -> DataFrame:
     seeds = Seeds(items, min_score, min_words)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(seeds.grams), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
+        for batch in in_parts(batches):
+            for text in batch["text"].to_pylist():
                 total[np.unique(seeds.found(seeds.number(split_words(text)))[1])] += 1
         gram = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": gram, "n": total[gram]})
+        yield pa.RecordBatch.from_pydict({"gram": gram, "n": total[gram]})
 
     frequency = np.zeros(len(seeds.grams), np.int64)
-    for gram, n in texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
+    for gram, n in texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect():
         frequency[gram] = n
     seeded = seeds.rare(frequency)
     is_seed = np.zeros(len(seeds.grams), bool)
@@ -184,16 +193,17 @@ def _find_block(texts: DataFrame, items: list[tuple[object, str]], min_score: fl
             known.add(words)
             before += len(words)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
             rows = [
                 (doc_id, *copy)
-                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
                 for copy in chain(copies(seeds.number(split_words(text))), short_copies(text))
             ]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "first_word", "end_word"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), COPY_TYPES.values())], list(COPY_TYPES))
 
-    return texts.mapInPandas(search, schema)
+    return texts.mapInArrow(search, schema)
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
